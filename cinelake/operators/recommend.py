@@ -245,3 +245,101 @@ def follow_feed(t: Tables, k: int = K) -> DataFrame:
     titles = t.movie.select(F.col("id").alias("movie_id"), "title")
     return top.join(titles, "movie_id").select(
         "follower_id", F.col("rank").cast("int"), "followed_id", "movie_id", "title", "rating", "rated_date")
+
+
+# Favourite genre per user id: highest exact mean over valid distinct ratings, ties by name.
+FAVOURITE_GENRE_CTES = """
+vr AS (SELECT DISTINCT user_id, movie_id, rating FROM ratings WHERE rating <= 5.0),
+links AS (SELECT DISTINCT mg.movie_id, g.name FROM movie_genre mg JOIN genre g ON g.id = mg.genre_id),
+gavg AS (SELECT vr.user_id, l.name, count(*) AS n_ratings, CAST(sum(vr.rating * 10) AS BIGINT) AS s
+         FROM vr JOIN links l ON l.movie_id = vr.movie_id GROUP BY vr.user_id, l.name),
+best AS (SELECT user_id, name FROM (
+           SELECT user_id, name, row_number() OVER (
+             PARTITION BY user_id ORDER BY CAST(s AS DOUBLE) / n_ratings DESC, name) AS rn FROM gavg) x
+         WHERE rn = 1)
+"""
+
+GENRE_AVG_RATINGS_SQL = "WITH " + FAVOURITE_GENRE_CTES + """
+SELECT user_id, name, n_ratings, CAST(s AS DOUBLE) / (n_ratings * 10.0) AS avg_rating FROM gavg
+"""
+
+HIGHEST_RATED_GENRE_ALL_SQL = "WITH " + FAVOURITE_GENRE_CTES + """
+SELECT u.id AS user_id, b.name FROM users u LEFT JOIN best b ON b.user_id = u.id
+"""
+
+HIGHEST_RATED_GENRE_SQL = "WITH " + FAVOURITE_GENRE_CTES + """
+SELECT (SELECT name FROM best WHERE user_id = {user_id}) AS name
+"""
+
+# Every genre recommendation, by brute force: all candidates of every user, ranked.
+MOVIE_RECOMMEND_ALL_SQL = "WITH " + FAVOURITE_GENRE_CTES + """,
+cand AS (
+  SELECT b.user_id, m.id AS movie_id, m.title, m.release_year
+  FROM best b JOIN users u ON u.id = b.user_id
+  JOIN genre g ON g.name = b.name JOIN movie_genre mg ON mg.genre_id = g.id JOIN movie m ON m.id = mg.movie_id
+  WHERE m.release_year <= {as_of_year}
+    AND NOT EXISTS (SELECT 1 FROM watchlist w WHERE w.user_id = b.user_id AND w.movie_id = m.id)
+    AND NOT EXISTS (SELECT 1 FROM watch_history w WHERE w.user_id = b.user_id AND w.movie_id = m.id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY release_year DESC, movie_id) AS rk FROM cand)
+SELECT user_id, CAST(rk AS INTEGER) AS rank, movie_id, title, release_year FROM ranked WHERE rk <= {k}
+"""
+
+MOVIE_RECOMMEND_SQL = """
+SELECT rank, movie_id, title, release_year FROM (""" + MOVIE_RECOMMEND_ALL_SQL + """) a WHERE user_id = {user_id}
+"""
+
+FOLLOWED_CTES = """
+e AS (SELECT DISTINCT follower_id, followed_id FROM user_follows
+      WHERE follower_id IN (SELECT id FROM users) AND followed_id IN (SELECT id FROM users)),
+items AS (SELECT DISTINCT r.user_id, r.movie_id, r.rating FROM ratings r
+          WHERE r.rating <= 5.0 AND r.movie_id IN (SELECT id FROM movie)),
+c AS (SELECT e.follower_id, i.user_id, i.movie_id, i.rating FROM e JOIN items i ON i.user_id = e.followed_id
+      WHERE NOT EXISTS (SELECT 1 FROM watch_history w WHERE w.user_id = e.follower_id AND w.movie_id = i.movie_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY follower_id, user_id ORDER BY rating DESC, movie_id) AS rk
+           FROM c)
+"""
+
+RECOMMEND_BY_FOLLOWED_ALL_SQL = "WITH " + FOLLOWED_CTES + """
+SELECT r.follower_id, r.user_id, CAST(r.rk AS INTEGER) AS rank, r.movie_id, m.title, r.rating
+FROM ranked r JOIN movie m ON m.id = r.movie_id WHERE r.rk <= {k}
+"""
+
+RECOMMEND_BY_FOLLOWED_RATING_SQL = "WITH " + FOLLOWED_CTES + """
+SELECT CAST(r.rk AS INTEGER) AS rank, r.user_id, r.movie_id, m.title, r.rating
+FROM ranked r JOIN movie m ON m.id = r.movie_id
+WHERE r.rk <= {k} AND r.user_id = {user_id} AND r.follower_id = (
+  SELECT min(f.follower_id) FROM user_follows f
+  WHERE f.followed_id = {user_id} AND f.follower_id <> {user_id}
+    AND f.follower_id IN (SELECT id FROM users) AND {user_id} IN (SELECT id FROM users))
+"""
+
+COLD_START_USERS_SQL = "WITH " + FAVOURITE_GENRE_CTES + """
+SELECT u.id AS user_id, u.username,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, movie_id FROM ratings) r WHERE r.user_id = u.id) AS n_ratings
+FROM users u WHERE u.id NOT IN (SELECT user_id FROM best)
+"""
+
+RECOMMENDATION_COVERAGE_SQL = """
+WITH recs AS (""" + MOVIE_RECOMMEND_ALL_SQL + """),
+rel AS (SELECT count(*) AS n FROM movie m WHERE m.release_year <= {as_of_year}
+        AND m.id IN (SELECT mg.movie_id FROM movie_genre mg JOIN genre g ON g.id = mg.genre_id))
+SELECT (SELECT count(DISTINCT user_id) FROM recs) AS users_served,
+       (SELECT count(DISTINCT movie_id) FROM recs) AS movies_recommended,
+       rel.n AS released_movies,
+       CASE WHEN rel.n = 0 THEN NULL
+            ELSE CAST((SELECT count(DISTINCT movie_id) FROM recs) AS DOUBLE) / rel.n END AS coverage
+FROM rel
+"""
+
+FOLLOW_FEED_SQL = """
+WITH e AS (SELECT DISTINCT follower_id, followed_id FROM user_follows
+           WHERE follower_id <> followed_id
+             AND follower_id IN (SELECT id FROM users) AND followed_id IN (SELECT id FROM users)),
+items AS (SELECT DISTINCT r.user_id, r.movie_id, r.rating, r.rated_date FROM ratings r
+          WHERE r.rating <= 5.0 AND r.rated_date IS NOT NULL AND r.movie_id IN (SELECT id FROM movie)),
+f AS (SELECT e.follower_id, i.user_id AS followed_id, i.movie_id, i.rating, i.rated_date,
+             row_number() OVER (PARTITION BY e.follower_id ORDER BY i.rated_date DESC, i.user_id, i.movie_id) AS rk
+      FROM e JOIN items i ON i.user_id = e.followed_id)
+SELECT f.follower_id, CAST(f.rk AS INTEGER) AS rank, f.followed_id, f.movie_id, m.title, f.rating, f.rated_date
+FROM f JOIN movie m ON m.id = f.movie_id WHERE f.rk <= {k}
+"""

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import recommend, views
+from cinelake.operators import integrity, maintenance, recommend, views
 from cinelake.session import work_dir
 from cinelake.tables import load_tables
 
@@ -27,6 +27,10 @@ AS_OF = dt.date(2024, 12, 31)
 NOW = dt.datetime(2025, 1, 1, 0, 0, 0)
 # The user whose one-call results the lookup jobs show.
 USER_ID = 1
+# Default ids removed by the delete jobs.
+DELETE_USER_IDS = (1, 2, 3)
+DELETE_MOVIE_IDS = (1, 2, 3)
+DELETE_GENRE_IDS = (1, 2)
 
 
 def write_result(spark: SparkSession, df: DataFrame, name: str, out: str | None = None) -> DataFrame:
@@ -147,3 +151,86 @@ def recommendation_coverage(spark: SparkSession, path: str, as_of: dt.date = AS_
 
 def follow_feed(spark: SparkSession, path: str) -> DataFrame:
     return recommend.follow_feed(load_tables(spark, path))
+
+
+def sql_parameters() -> dict[str, object]:
+    """The job parameters, for filling in the reference SQL of each query."""
+    return {"as_of_year": AS_OF.year, "user_id": USER_ID, "k": recommend.K,
+            "now": NOW.isoformat(sep=" "),
+            "user_ids": ", ".join(map(str, DELETE_USER_IDS)),
+            "movie_ids": ", ".join(map(str, DELETE_MOVIE_IDS)),
+            "genre_ids": ", ".join(map(str, DELETE_GENRE_IDS))}
+
+
+# ---- integrity ----------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_not_null(load_tables(spark, path))
+
+
+def check_primary_key(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_primary_key(load_tables(spark, path))
+
+
+def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_unique(load_tables(spark, path))
+
+
+def check_foreign_key(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_foreign_key(load_tables(spark, path))
+
+
+def check_rating_range(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_rating_range(load_tables(spark, path))
+
+
+def ratings_missing_history(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.ratings_missing_history(load_tables(spark, path))
+
+
+def integrity_report(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the integrity report table: one violation count per check and target."""
+    return write_result(spark, integrity.integrity_report(load_tables(spark, path)), "integrity_report", out)
+
+
+# ---- maintenance --------------------------------------------------------------
+
+def dedupe_ratings(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write ratings with every stored row once to a new location."""
+    return write_result(spark, maintenance.dedupe_ratings(load_tables(spark, path)), "ratings_deduped", out)
+
+
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], name: str, out: str | None = None) -> str:
+    """Write each table to ``{out}/{table}`` and return ``out``."""
+    root = out or work_dir(spark, name)
+    for table, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{root}/{table}")
+    return root
+
+
+def delete_users(spark: SparkSession, path: str, ids=DELETE_USER_IDS, out: str | None = None) -> DataFrame:
+    """Delete users with cascades; write the five tables and return rows removed per table."""
+    kept, removed = maintenance.delete_users(load_tables(spark, path), ids)
+    write_tables(spark, kept, "delete_users", out)
+    return removed
+
+
+def delete_movies(spark: SparkSession, path: str, ids=DELETE_MOVIE_IDS, out: str | None = None) -> DataFrame:
+    """Delete movies with cascades; write the five tables and return rows removed per table."""
+    kept, removed = maintenance.delete_movies(load_tables(spark, path), ids)
+    write_tables(spark, kept, "delete_movies", out)
+    return removed
+
+
+def delete_genres(spark: SparkSession, path: str, ids=DELETE_GENRE_IDS, out: str | None = None) -> DataFrame:
+    """Delete genres and their links; write both tables and return rows removed per table."""
+    kept, removed = maintenance.delete_genres(load_tables(spark, path), ids)
+    write_tables(spark, kept, "delete_genres", out)
+    return removed
+
+
+def purge_orphans(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the child tables without dangling rows and return rows removed per reference."""
+    kept, removed = maintenance.purge_orphans(load_tables(spark, path))
+    write_tables(spark, kept, "purge_orphans", out)
+    return removed
