@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import integrity, maintenance, recommend, views
+from cinelake.operators import analytics, graph, integrity, maintenance, recommend, views
 from cinelake.session import work_dir
 from cinelake.tables import load_tables
 
@@ -31,6 +31,8 @@ USER_ID = 1
 DELETE_USER_IDS = (1, 2, 3)
 DELETE_MOVIE_IDS = (1, 2, 3)
 DELETE_GENRE_IDS = (1, 2)
+# Fewest valid ratings a movie needs to enter the top-rated list.
+MIN_RATINGS = 20
 
 
 def write_result(spark: SparkSession, df: DataFrame, name: str, out: str | None = None) -> DataFrame:
@@ -155,7 +157,7 @@ def follow_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def sql_parameters() -> dict[str, object]:
     """The job parameters, for filling in the reference SQL of each query."""
-    return {"as_of_year": AS_OF.year, "user_id": USER_ID, "k": recommend.K,
+    return {"as_of_year": AS_OF.year, "user_id": USER_ID, "k": recommend.K, "min_ratings": MIN_RATINGS,
             "now": NOW.isoformat(sep=" "),
             "user_ids": ", ".join(map(str, DELETE_USER_IDS)),
             "movie_ids": ", ".join(map(str, DELETE_MOVIE_IDS)),
@@ -234,3 +236,94 @@ def purge_orphans(spark: SparkSession, path: str, out: str | None = None) -> Dat
     kept, removed = maintenance.purge_orphans(load_tables(spark, path))
     write_tables(spark, kept, "purge_orphans", out)
     return removed
+
+
+# ---- analytics ------------------------------------------------------------------
+
+
+def movie_rating_stats(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.movie_rating_stats(load_tables(spark, path))
+
+
+def genre_popularity(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.genre_popularity(load_tables(spark, path))
+
+
+def user_activity_summary(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.user_activity_summary(load_tables(spark, path))
+
+
+def genre_cooccurrence(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.genre_cooccurrence(load_tables(spark, path))
+
+
+def runtime_stats_by_genre(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.runtime_stats_by_genre(load_tables(spark, path))
+
+
+def decade_genre_counts(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.decade_genre_counts(load_tables(spark, path))
+
+
+def watchlist_conversion(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.watchlist_conversion(load_tables(spark, path))
+
+
+def monthly_activity(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.monthly_activity(load_tables(spark, path))
+
+
+def daily_active_users(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.daily_active_users(load_tables(spark, path))
+
+
+def retention_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.retention_cohorts(load_tables(spark, path))
+
+
+def watch_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.watch_sessions(load_tables(spark, path))
+
+
+def user_rating_bias(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.user_rating_bias(load_tables(spark, path))
+
+
+def approx_distinct_watchers(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_distinct_watchers(load_tables(spark, path))
+
+
+def approx_rating_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_rating_quantiles(load_tables(spark, path))
+
+
+def sampled_watch_history(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.sampled_watch_history(load_tables(spark, path))
+
+
+def top_rated_movies(spark: SparkSession, path: str, k: int = 10, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    return analytics.top_rated_movies(load_tables(spark, path), k, min_ratings)
+
+
+# ---- follow graph -------------------------------------------------------------------
+
+def most_followed_users(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+    return graph.most_followed_users(load_tables(spark, path), k)
+
+
+def mutual_follows(spark: SparkSession, path: str) -> DataFrame:
+    return graph.mutual_follows(load_tables(spark, path))
+
+
+def follow_suggestions(spark: SparkSession, path: str) -> DataFrame:
+    return graph.follow_suggestions(load_tables(spark, path))
+
+
+def follow_components(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the component of every user."""
+    return write_result(spark, graph.follow_components(load_tables(spark, path)), "follow_components", out)
+
+
+def follow_influence_rank(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the PageRank of every user."""
+    return write_result(spark, graph.follow_influence_rank(load_tables(spark, path)), "follow_influence_rank", out)
