@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import analytics, graph, integrity, maintenance, recommend, views
+from cinelake.operators import analytics, graph, ingest, integrity, maintenance, ratings, recommend, views
+from cinelake.sources.files import read_title_dump, write_csv
 from cinelake.session import work_dir
 from cinelake.tables import load_tables
 
@@ -327,3 +328,119 @@ def follow_components(spark: SparkSession, path: str, out: str | None = None) ->
 def follow_influence_rank(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write the PageRank of every user."""
     return write_result(spark, graph.follow_influence_rank(load_tables(spark, path)), "follow_influence_rank", out)
+
+
+# ---- catalog ingest -----------------------------------------------------------------
+
+def _dump(spark: SparkSession, path: str) -> DataFrame:
+    return read_title_dump(spark, f"{path.rstrip('/')}/title_basics.parquet")
+
+
+def _append(df: DataFrame, folder: str) -> None:
+    """Append ``df`` to the table layer at ``folder``."""
+    df.write.mode("append").parquet(folder)
+
+
+def clean_titles(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Keep exact ``movie`` rows of the dump; write the cleaned movies file (title, year, runtime, genres)."""
+    clean = ingest.clean_titles(_dump(spark, path))
+    write_csv(clean.select("title", "year", "runtime", "genres"), out or work_dir(spark, "movies_csv"))
+    return clean
+
+
+def extract_genres(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Distinct genre names of the dump's movies; write them as a one-column file without header."""
+    names = ingest.extract_genres(ingest.clean_titles(_dump(spark, path)))
+    write_csv(names, out or work_dir(spark, "genres_csv"), header=False)
+    return names
+
+
+def title_dump_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.title_dump_rejects(ingest.clean_titles(_dump(spark, path)))
+
+
+def title_id_map(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.title_id_map(load_tables(spark, path).movie)
+
+
+def shared_titles(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.shared_titles(load_tables(spark, path).movie)
+
+
+def title_variants(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.title_variants(load_tables(spark, path).movie)
+
+
+def load_movies(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Append the dump's valid movie rows to ``movie`` with new ids; quarantine the rest."""
+    root = out or work_dir(spark, "load_movies")
+    clean = ingest.clean_titles(_dump(spark, path))
+    ingest.title_dump_rejects(clean).write.mode("overwrite").parquet(f"{root}/movie_quarantine")
+    new = ingest.load_movies(clean, load_tables(spark, path).movie)
+    _append(new.select("id", "title", "release_year", "runtime"), f"{root}/movie")
+    new.write.mode("overwrite").parquet(f"{root}/movie_source")
+    return spark.read.parquet(f"{root}/movie_source")
+
+
+def load_genres(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Append genre names not seen before, refusing to write a name twice."""
+    root = out or work_dir(spark, "load_genres")
+    t = load_tables(spark, path)
+    new = ingest.load_genres(ingest.clean_titles(_dump(spark, path)), t.genre)
+    repeated = t.genre.select("name").unionByName(new.select("name")).groupBy("name").count().where("count > 1")
+    if repeated.limit(1).count():
+        raise ValueError("genre names would repeat; nothing was written")
+    _append(new, f"{root}/genre")
+    return spark.read.parquet(f"{root}/genre")
+
+
+def link_movie_genres(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Append new title-resolved genre links to ``movie_genre``; report unmatched titles and tokens."""
+    root = out or work_dir(spark, "link_movie_genres")
+    t = load_tables(spark, path)
+    pairs, unmatched = ingest.link_movie_genres(ingest.clean_titles(_dump(spark, path)), t.movie, t.genre,
+                                                t.movie_genre)
+    unmatched.write.mode("overwrite").parquet(f"{root}/link_rejects")
+    _append(pairs, f"{root}/movie_genre")
+    return spark.read.parquet(f"{root}/movie_genre")
+
+
+def ingest_catalog(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Rebuild movie, genre and movie_genre from the dump; a rerun replaces them."""
+    root = out or work_dir(spark, "ingest_catalog")
+    built = ingest.ingest_catalog(_dump(spark, path))
+    for name in ("movie", "genre", "movie_genre", "quarantine"):
+        built[name].write.mode("overwrite").parquet(f"{root}/{name}")
+    return built["catalog"]
+
+
+# ---- ratings --------------------------------------------------------------------------
+
+def resolve_names(spark: SparkSession, path: str) -> DataFrame:
+    return ratings.resolve_names(load_tables(spark, path))
+
+
+def give_rating(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Apply the stored rating requests as one batch.
+
+    The outcomes are written first and everything else derives from the
+    written copy, so the appends cannot see themselves.  History is
+    appended before ratings: a retry after a failure between the two finds
+    the history rows present and adds only the ratings.
+    """
+    root = out or work_dir(spark, "give_rating")
+    t = load_tables(spark, path)
+    ratings.rating_outcomes(t).write.mode("overwrite").parquet(f"{root}/rating_outcomes")
+    parts = ratings.split_outcomes(t, spark.read.parquet(f"{root}/rating_outcomes"))
+    _append(parts["watch_history"], f"{root}/watch_history")
+    _append(parts["ratings"], f"{root}/ratings")
+    parts["rejects"].write.mode("overwrite").parquet(f"{root}/rating_rejects")
+    return parts["outcomes"]
+
+
+def add_to_watch_history(spark: SparkSession, path: str, now: dt.datetime = NOW, out: str | None = None) -> DataFrame:
+    """Append history rows for rated pairs that have none, stamped ``now``."""
+    root = out or work_dir(spark, "add_to_watch_history")
+    rows = ratings.add_to_watch_history(load_tables(spark, path), now)
+    _append(rows, f"{root}/watch_history")
+    return spark.read.parquet(f"{root}/watch_history")
