@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import analytics, graph, ingest, integrity, maintenance, ratings, recommend, views
+from cinelake.schemas import RATING_REQUESTS, RATINGS, SCHEMAS
 from cinelake.sources.files import read_title_dump, write_csv
+from cinelake.streaming import genres as genre_stream
+from cinelake.streaming import history as history_stream
+from cinelake.streaming import requests as request_stream
+from cinelake.streaming.common import read_batches, read_stream, run_to_end
 from cinelake.session import work_dir
 from cinelake.tables import load_tables
 
@@ -444,3 +449,53 @@ def add_to_watch_history(spark: SparkSession, path: str, now: dt.datetime = NOW,
     rows = ratings.add_to_watch_history(load_tables(spark, path), now)
     _append(rows, f"{root}/watch_history")
     return spark.read.parquet(f"{root}/watch_history")
+
+
+# ---- streams ----------------------------------------------------------------------------
+# Each stream job reads the stored table file as a stream source, runs until
+# everything available is processed, and returns the sink's final result.
+
+def _table_stream(spark: SparkSession, path: str, name: str):
+    return read_stream(spark, path.rstrip("/"), SCHEMAS[name], pattern=f"{name}.parquet")
+
+
+def stream_watch_history(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Run the rating trigger over the ratings feed; return the history rows it appended."""
+    root = out or work_dir(spark, "stream_watch_history")
+    run_to_end(history_stream.stream_watch_history(
+        load_tables(spark, path), _table_stream(spark, path, "ratings"), f"{root}/watch_history",
+        f"{root}/_checkpoint"))
+    return read_batches(spark, f"{root}/watch_history", SCHEMAS["watch_history"]).drop("batch_id")
+
+
+def stream_give_rating(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Apply the rating request feed as a stream; return every request's outcome."""
+    root = out or work_dir(spark, "stream_give_rating")
+    run_to_end(request_stream.stream_give_rating(
+        load_tables(spark, path), _table_stream(spark, path, "rating_requests"), root, f"{root}/_checkpoint"))
+    return request_stream.given_ratings(spark, root)
+
+
+def stream_requests_per_hour(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Count the request feed per hour as it streams; write and return the final counts."""
+    root = out or work_dir(spark, "stream_requests_per_hour")
+    run_to_end(request_stream.stream_requests_per_hour(
+        _table_stream(spark, path, "rating_requests"), f"{root}/increments", f"{root}/_checkpoint"))
+    return write_result(spark, request_stream.hourly_requests(spark, f"{root}/increments"), "hourly",
+                        f"{root}/hourly_requests")
+
+
+def stream_trending_titles(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Each day's five most-requested titles from the request feed."""
+    root = out or work_dir(spark, "stream_trending_titles")
+    run_to_end(request_stream.stream_trending_titles(
+        _table_stream(spark, path, "rating_requests"), f"{root}/increments", f"{root}/_checkpoint"))
+    return request_stream.trending_titles(spark, f"{root}/increments")
+
+
+def stream_favourite_genre(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Keep favourite genres current over the ratings feed; return the current favourites."""
+    root = out or work_dir(spark, "stream_favourite_genre")
+    run_to_end(genre_stream.stream_favourite_genre(
+        load_tables(spark, path), _table_stream(spark, path, "ratings"), root, f"{root}/_checkpoint"))
+    return genre_stream.current_favourites(spark, root)
