@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.facts import distinct_pairs, exact_mean, existing, tenths, valid_ratings
+from cinelake.functions.ids import dense_positions
 from cinelake.operators.views import _text, get_ids
 from cinelake.tables import Tables
 
@@ -120,9 +121,8 @@ def movie_recommend_all(t: Tables, as_of: dt.date, k: int = K) -> DataFrame:
         "user_id", "genre_id")
     released = _released(t, as_of)
     links = t.movie_genre.select("movie_id", "genre_id").distinct().join(genre.select("genre_id"), "genre_id")
-    order = Window.partitionBy("genre_id").orderBy(F.desc("release_year"), F.asc("movie_id"))
-    positions = (links.join(released, "movie_id")
-                 .withColumn("pos", F.row_number().over(order)))
+    positions = dense_positions(links.join(released, "movie_id"), ["genre_id"],
+                                [F.desc("release_year"), F.asc("movie_id")])
     seen = _seen(t)
     seen_in_fav = (seen.join(fav, "user_id")
                    .join(positions.select("genre_id", "movie_id"), ["genre_id", "movie_id"], "left_semi")

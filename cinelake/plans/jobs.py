@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import analytics, graph, ingest, integrity, maintenance, ratings, recommend, views
+from cinelake.operators import analytics, graph, ingest, integrity, learned, maintenance, ratings, recommend, \
+    similarity, views
 from cinelake.schemas import RATING_REQUESTS, RATINGS, SCHEMAS
 from cinelake.sources.files import read_title_dump, write_csv
 from cinelake.streaming import genres as genre_stream
@@ -499,3 +500,27 @@ def stream_favourite_genre(spark: SparkSession, path: str, out: str | None = Non
     run_to_end(genre_stream.stream_favourite_genre(
         load_tables(spark, path), _table_stream(spark, path, "ratings"), root, f"{root}/_checkpoint"))
     return genre_stream.current_favourites(spark, root)
+
+
+# ---- similarity and learned model ------------------------------------------------------
+
+def similar_movies(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write each movie's ten most similar movies."""
+    return write_result(spark, similarity.similar_movies(load_tables(spark, path)), "similar_movies", out)
+
+
+def learned_rating_model(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Train the rating model, save it, and return predictions for the held-out pairs."""
+    root = out or work_dir(spark, "learned_rating_model")
+    held, _ = learned.learned_rating_model(load_tables(spark, path), f"{root}/model")
+    return write_result(spark, held, "held_out_predictions", f"{root}/held_out_predictions")
+
+
+def learned_recommend_all(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Train the rating model on all valid ratings and write each user's top ten unseen movies."""
+    root = out or work_dir(spark, "learned_recommend_all")
+    t = load_tables(spark, path)
+    model = learned.fit(learned.model_ratings(t))
+    model.save(f"{root}/model")
+    model = learned.RatingModel.load(spark, f"{root}/model")
+    return write_result(spark, learned.learned_recommend_all(t, model), "recommendations", f"{root}/recommendations")
