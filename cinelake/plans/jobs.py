@@ -524,3 +524,19 @@ def learned_recommend_all(spark: SparkSession, path: str, out: str | None = None
     model.save(f"{root}/model")
     model = learned.RatingModel.load(spark, f"{root}/model")
     return write_result(spark, learned.learned_recommend_all(t, model), "recommendations", f"{root}/recommendations")
+
+
+# ---- SQL surface and the scheduled refresh ---------------------------------------------
+
+def register_sql(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """Register tables, views and functions; return every user's favourite genre through SQL."""
+    from cinelake.plans.sql import register_sql as register
+    register(spark, load_tables(spark, path), as_of, out or work_dir(spark, "sql_store"))
+    return spark.sql("SELECT u.id AS user_id, highest_rated_genre(u.id) AS name FROM users u")
+
+
+def nightly_refresh(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """Ingest the stored title dump, apply the stored requests and rebuild the recommendation tables."""
+    from cinelake.plans.nightly import nightly_refresh as refresh
+    t = load_tables(spark, path)
+    return refresh(spark, t, _dump(spark, path), t.rating_requests, as_of, out or work_dir(spark, "nightly"))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.functions.facts import exact_mean, tenths
-from cinelake.operators.recommend import genre_links
+from cinelake.operators.recommend import FAVOURITE_GENRE_CTES, genre_links
 from cinelake.schemas import MAX_RATING
 from cinelake.streaming.common import read_batches, write_batch
 from cinelake.tables import Tables
@@ -66,3 +66,6 @@ def current_favourites(spark: SparkSession, sink: str) -> DataFrame:
     fav = read_batches(spark, f"{sink}/favourites", FAVOURITES)
     latest = Window.partitionBy("user_id").orderBy(F.desc("batch_id"))
     return fav.withColumn("r", F.row_number().over(latest)).where(F.col("r") == 1).select("user_id", "name")
+
+
+STREAM_FAVOURITE_GENRE_SQL = "WITH " + FAVOURITE_GENRE_CTES + "SELECT user_id, name FROM best"

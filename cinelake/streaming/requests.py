@@ -133,3 +133,18 @@ def trending_titles(spark: SparkSession, sink: str, k: int = 5) -> DataFrame:
     order = Window.partitionBy("day").orderBy(F.desc("n_requests"), F.asc("title"))
     return (totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("day", F.col("rank").cast("int"), "title", "n_requests"))
+
+
+STREAM_REQUESTS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', requested_at) AS hour, count(DISTINCT request_id) AS n_requests,
+       count(DISTINCT username) AS n_users,
+       count(DISTINCT request_id) FILTER (WHERE rating IS NULL) AS n_no_rating
+FROM rating_requests GROUP BY 1
+"""
+
+STREAM_TRENDING_TITLES_SQL = """
+WITH c AS (SELECT CAST(requested_at AS DATE) AS day, title, count(DISTINCT request_id) AS n
+           FROM rating_requests GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, title) AS rk FROM c)
+SELECT day, CAST(rk AS INTEGER) AS rank, title, n AS n_requests FROM r WHERE rk <= 5
+"""

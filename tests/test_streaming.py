@@ -80,27 +80,12 @@ def test_stream_give_rating_equals_batch(spark, scratch_dir):
     assert appended == sum(1 for r in want if r["outcome"] == "accepted")
 
 
-HOURLY_SQL = """
-SELECT date_trunc('hour', requested_at) AS hour, count(DISTINCT request_id) AS n_requests,
-       count(DISTINCT username) AS n_users,
-       count(DISTINCT request_id) FILTER (WHERE rating IS NULL) AS n_no_rating
-FROM rating_requests GROUP BY 1
-"""
-
-TRENDING_SQL = """
-WITH c AS (SELECT CAST(requested_at AS DATE) AS day, title, count(DISTINCT request_id) AS n
-           FROM rating_requests GROUP BY 1, 2),
-r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, title) AS rk FROM c)
-SELECT day, CAST(rk AS INTEGER), title, n FROM r WHERE rk <= 5
-"""
-
-
 def test_stream_requests_per_hour(spark, scratch_dir):
     sink, ckpt = f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
     _run_twice(spark, "rating_requests", f"{scratch_dir}/in",
                lambda s: requests.stream_requests_per_hour(s, sink, ckpt))
     got = requests.hourly_requests(spark, sink).collect()
-    assert_same(got, duck(data_dir(SCALE)).execute(HOURLY_SQL).fetchall())
+    assert_same(got, duck(data_dir(SCALE)).execute(requests.STREAM_REQUESTS_PER_HOUR_SQL).fetchall())
 
 
 def test_stream_trending_titles(spark, scratch_dir):
@@ -108,7 +93,7 @@ def test_stream_trending_titles(spark, scratch_dir):
     _run_twice(spark, "rating_requests", f"{scratch_dir}/in",
                lambda s: requests.stream_trending_titles(s, sink, ckpt))
     got = requests.trending_titles(spark, sink).collect()
-    assert_same(got, duck(data_dir(SCALE)).execute(TRENDING_SQL).fetchall())
+    assert_same(got, duck(data_dir(SCALE)).execute(requests.STREAM_TRENDING_TITLES_SQL).fetchall())
 
 
 def test_stream_favourite_genre_equals_batch(spark, scratch_dir):
