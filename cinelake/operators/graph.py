@@ -96,15 +96,19 @@ def follow_components(t: Tables, max_iterations: int = 200) -> DataFrame:
         F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size")
 
 
-def follow_influence_rank(t: Tables, damping: float = 0.85, tolerance: float = 1e-7,
+def follow_influence_rank(t: Tables, damping: float = 0.85, max_error: float = 5e-5,
                           max_iterations: int = 500) -> DataFrame:
     """PageRank of stored users over distinct follow edges, self-follows excluded.
 
     The rank held by users without outgoing edges is spread evenly over all
-    users, so ranks sum to one.  Iteration stops when the largest change of
-    any rank, relative to that rank, falls below ``tolerance``; the
-    remaining error is then within a few times ``tolerance``.
+    users, so ranks sum to one.  The error left after an iteration is at
+    most about ``damping / (1 - damping)`` times the largest relative change
+    of that iteration, so the loop stops once that bound is below
+    ``max_error``.  Every iteration is checkpointed (the next one reads the
+    ranks twice, so an uncut plan would double each round) and one small
+    aggregate, the dangling mass and the largest change, reaches the driver.
     """
+    tolerance = max_error * (1.0 - damping) / damping
     users = t.users.select(F.col("id").alias("node")).distinct()
     e = _edges(t, self_follows=False)
     outdeg = e.groupBy(F.col("follower_id").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
@@ -118,11 +122,15 @@ def follow_influence_rank(t: Tables, damping: float = 0.85, tolerance: float = 1
     dangling = nodes.where(F.col("outdeg") == 0).count() / n
     for _ in range(max_iterations):
         share = ranks.where(F.col("outdeg") > 0).select("node", (F.col("rank") / F.col("outdeg")).alias("share"))
-        incoming = edges.join(share, "node").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow"))
-        fresh = F.lit((1.0 - damping) / n + damping * dangling / n) + F.lit(damping) * F.coalesce(
-            "inflow", F.lit(0.0))
-        new = cut_lineage(ranks.join(incoming, "node", "left").select(
-            "node", "outdeg", fresh.alias("rank"), (F.abs(F.col("rank") - fresh) / fresh).alias("delta")))
+        sent = edges.join(share, "node").select(
+            F.col("dst").alias("node"), F.lit(None).cast("bigint").alias("outdeg"),
+            F.lit(None).cast("double").alias("old"), F.col("share"))
+        kept = ranks.select("node", "outdeg", F.col("rank").alias("old"), F.lit(0.0).alias("share"))
+        summed = kept.unionByName(sent).groupBy("node").agg(
+            F.max("outdeg").alias("outdeg"), F.max("old").alias("old"), F.sum("share").alias("inflow"))
+        fresh = F.lit((1.0 - damping) / n + damping * dangling / n) + F.lit(damping) * F.col("inflow")
+        new = cut_lineage(summed.where(F.col("old").isNotNull()).select(
+            "node", "outdeg", fresh.alias("rank"), (F.abs(F.col("old") - fresh) / fresh).alias("delta")))
         dangling, worst = new.agg(F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0)),
                                   F.max("delta")).first()
         ranks = new.drop("delta")

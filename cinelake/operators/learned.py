@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.facts import distinct_pairs, existing, valid_ratings
 from cinelake.functions.ids import dense_positions
+from cinelake.session import cut_lineage
 from cinelake.tables import Tables
 
 
@@ -69,11 +70,11 @@ def fit(train: DataFrame, reg: float = 5.0, sweeps: int = 3) -> RatingModel:
         movie_bias = (train.join(user_bias, "user_id")
                       .groupBy("movie_id").agg((F.sum(F.col("y") - mean - F.col("user_bias"))
                                                 / (F.count(F.lit(1)) + reg)).alias("movie_bias")))
-        movie_bias = movie_bias.checkpoint()
+        movie_bias = cut_lineage(movie_bias)
         user_bias = (train.join(movie_bias, "movie_id")
                      .groupBy("user_id").agg((F.sum(F.col("y") - mean - F.col("movie_bias"))
                                               / (F.count(F.lit(1)) + reg)).alias("user_bias")))
-        user_bias = user_bias.checkpoint()
+        user_bias = cut_lineage(user_bias)
     return RatingModel(mean, movie_bias, user_bias)
 
 

@@ -36,9 +36,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and forget its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    One job writes the rows; the returned DataFrame scans the written
+    files, so its plan is flat, it carries size statistics for join
+    planning, and a lost executor re-reads files instead of recomputing
+    the lineage.  (``DataFrame.checkpoint`` would compute an unpersisted
+    plan twice: once to count it and once to write it.)
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/cinelake/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
