@@ -12,7 +12,9 @@ plan.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from cinelake.streaming import history as history_stream
 from cinelake.streaming import requests as request_stream
 from cinelake.streaming.common import read_batches, read_stream, run_to_end
 from cinelake.session import work_dir
-from cinelake.tables import load_tables
+from cinelake.tables import Tables, load_tables
 
 # Snapshot date of the catalog: the recommenders treat movies up to this
 # year as released.  Pass ``as_of=datetime.date.today()`` for live runs.
@@ -342,9 +344,26 @@ def _dump(spark: SparkSession, path: str) -> DataFrame:
     return read_title_dump(spark, f"{path.rstrip('/')}/title_basics.parquet")
 
 
-def _append(df: DataFrame, folder: str) -> None:
-    """Append ``df`` to the table layer at ``folder``."""
-    df.write.mode("append").parquet(folder)
+def _append(df: DataFrame, folder: str) -> DataFrame:
+    """Append ``df`` to the table layer at ``folder`` as one new run folder; return the appended rows."""
+    path = f"{folder}/run-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _layered(spark: SparkSession, path: str, out: str | None, names: tuple[str, ...]) -> Tables:
+    """The stored tables plus any rows earlier runs appended under ``out``."""
+    t = load_tables(spark, path)
+    if not out:
+        return t
+    for name in names:
+        try:
+            layer = (spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+                     .parquet(f"{out}/{name}"))
+        except AnalysisException:
+            continue
+        t = t.with_rows(name, layer)
+    return t
 
 
 def clean_titles(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -382,33 +401,30 @@ def load_movies(spark: SparkSession, path: str, out: str | None = None) -> DataF
     root = out or work_dir(spark, "load_movies")
     clean = ingest.clean_titles(_dump(spark, path))
     ingest.title_dump_rejects(clean).write.mode("overwrite").parquet(f"{root}/movie_quarantine")
-    new = ingest.load_movies(clean, load_tables(spark, path).movie)
+    new = _append(ingest.load_movies(clean, _layered(spark, path, out, ("movie",)).movie), f"{root}/movie_source")
     _append(new.select("id", "title", "release_year", "runtime"), f"{root}/movie")
-    new.write.mode("overwrite").parquet(f"{root}/movie_source")
-    return spark.read.parquet(f"{root}/movie_source")
+    return new
 
 
 def load_genres(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Append genre names not seen before, refusing to write a name twice."""
     root = out or work_dir(spark, "load_genres")
-    t = load_tables(spark, path)
+    t = _layered(spark, path, out, ("genre",))
     new = ingest.load_genres(ingest.clean_titles(_dump(spark, path)), t.genre)
     repeated = t.genre.select("name").unionByName(new.select("name")).groupBy("name").count().where("count > 1")
     if repeated.limit(1).count():
         raise ValueError("genre names would repeat; nothing was written")
-    _append(new, f"{root}/genre")
-    return spark.read.parquet(f"{root}/genre")
+    return _append(new, f"{root}/genre")
 
 
 def link_movie_genres(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Append new title-resolved genre links to ``movie_genre``; report unmatched titles and tokens."""
     root = out or work_dir(spark, "link_movie_genres")
-    t = load_tables(spark, path)
+    t = _layered(spark, path, out, ("movie", "genre", "movie_genre"))
     pairs, unmatched = ingest.link_movie_genres(ingest.clean_titles(_dump(spark, path)), t.movie, t.genre,
                                                 t.movie_genre)
     unmatched.write.mode("overwrite").parquet(f"{root}/link_rejects")
-    _append(pairs, f"{root}/movie_genre")
-    return spark.read.parquet(f"{root}/movie_genre")
+    return _append(pairs, f"{root}/movie_genre")
 
 
 def ingest_catalog(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -435,21 +451,20 @@ def give_rating(spark: SparkSession, path: str, out: str | None = None) -> DataF
     the history rows present and adds only the ratings.
     """
     root = out or work_dir(spark, "give_rating")
-    t = load_tables(spark, path)
-    ratings.rating_outcomes(t).write.mode("overwrite").parquet(f"{root}/rating_outcomes")
-    parts = ratings.split_outcomes(t, spark.read.parquet(f"{root}/rating_outcomes"))
+    t = _layered(spark, path, out, ("ratings", "watch_history"))
+    outcomes = _append(ratings.rating_outcomes(t), f"{root}/rating_outcomes")
+    parts = ratings.split_outcomes(t, outcomes)
     _append(parts["watch_history"], f"{root}/watch_history")
     _append(parts["ratings"], f"{root}/ratings")
-    parts["rejects"].write.mode("overwrite").parquet(f"{root}/rating_rejects")
+    _append(parts["rejects"], f"{root}/rating_rejects")
     return parts["outcomes"]
 
 
 def add_to_watch_history(spark: SparkSession, path: str, now: dt.datetime = NOW, out: str | None = None) -> DataFrame:
     """Append history rows for rated pairs that have none, stamped ``now``."""
     root = out or work_dir(spark, "add_to_watch_history")
-    rows = ratings.add_to_watch_history(load_tables(spark, path), now)
-    _append(rows, f"{root}/watch_history")
-    return spark.read.parquet(f"{root}/watch_history")
+    t = _layered(spark, path, out, ("watch_history",))
+    return _append(ratings.add_to_watch_history(t, now), f"{root}/watch_history")
 
 
 # ---- streams ----------------------------------------------------------------------------
