@@ -165,7 +165,7 @@ def follow_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sql_parameters() -> dict[str, object]:
-    """The job parameters, for filling in the reference SQL of each query."""
+    """The job parameters, for filling in the DuckDB check SQL of each query."""
     return {"as_of_year": AS_OF.year, "user_id": USER_ID, "k": recommend.K, "min_ratings": MIN_RATINGS,
             "now": NOW.isoformat(sep=" "),
             "user_ids": ", ".join(map(str, DELETE_USER_IDS)),

@@ -57,10 +57,10 @@ def assert_same(spark_rows, duck_rows, ordered: bool = False, columns=None):
     """Rows equal as multisets (or as sequences when ``ordered``), numbers within 1e-9."""
     left = [tuple(_norm(v) if v is not None else (None, None) for v in r) for r in spark_rows]
     right = [tuple(_norm(v) if v is not None else (None, None) for v in r) for r in duck_rows]
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs expected {len(right)}"
     if not ordered:
         left = sorted(left, key=lambda r: repr(_key(r)))
         right = sorted(right, key=lambda r: repr(_key(r)))
     for i, (a, b) in enumerate(zip(left, right)):
         assert len(a) == len(b), f"row {i}: widths differ"
-        assert all(_close(p, q) for p, q in zip(a, b)), f"row {i} differs:\n spark {a}\n reference {b}"
+        assert all(_close(p, q) for p, q in zip(a, b)), f"row {i} differs:\n spark {a}\n expected {b}"
