@@ -63,3 +63,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 # Dimension tables at or below this many rows are broadcast after a count.
 SMALL_DIMENSION_ROWS = 100_000
+
+
+# Key sets up to this many rows are broadcast when they restrict a large table.
+BROADCAST_KEY_ROWS = 2_000_000
+
+
+def restrict_to_keys(big: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``big`` whose ``cols`` occur in ``keys``.
+
+    A checked-small key set is broadcast, so ``big`` is only scanned and
+    filtered where it lies and never shuffled; a large key set falls back
+    to an ordinary semi join.
+    """
+    distinct = keys.select(*cols).distinct()
+    return big.join(broadcast_if_small(distinct, BROADCAST_KEY_ROWS), cols, "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinelake.functions.facts import exact_mean, tenths
 from cinelake.operators.recommend import FAVOURITE_GENRE_CTES, genre_links
 from cinelake.schemas import MAX_RATING
+from cinelake.session import cut_lineage, restrict_to_keys
 from cinelake.streaming.common import read_batches, write_batch
 from cinelake.tables import Tables
 
@@ -37,13 +38,14 @@ def stream_favourite_genre(t: Tables, ratings_stream: DataFrame, sink: str, chec
     and written under the batch id; the latest row per user is current.
     """
     spark = ratings_stream.sparkSession
-    links = genre_links(t).select("movie_id", "name")
+    links = cut_lineage(genre_links(t).select("movie_id", "name"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{sink}/pairs", PAIRS, before=batch_id).drop("batch_id")
-        valid = (batch.where(F.col("rating") <= F.lit(MAX_RATING).cast("decimal(2,1)"))
-                 .dropDuplicates(["user_id", "movie_id"])
-                 .join(seen, ["user_id", "movie_id"], "left_anti"))
+        fresh = (batch.where(F.col("rating") <= F.lit(MAX_RATING).cast("decimal(2,1)"))
+                 .dropDuplicates(["user_id", "movie_id"]))
+        seen = restrict_to_keys(read_batches(spark, f"{sink}/pairs", PAIRS, before=batch_id).drop("batch_id"),
+                                fresh, ["user_id", "movie_id"])
+        valid = fresh.join(seen, ["user_id", "movie_id"], "left_anti")
         write_batch(valid.select("user_id", "movie_id"), f"{sink}/pairs", batch_id)
         counted = read_batches(spark, f"{sink}/pairs", PAIRS).where(F.col("batch_id") == batch_id)
         rated = valid.join(counted.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi")
@@ -52,8 +54,8 @@ def stream_favourite_genre(t: Tables, ratings_stream: DataFrame, sink: str, chec
         write_batch(delta, f"{sink}/totals", batch_id)
         touched = read_batches(spark, f"{sink}/totals", TOTALS).where(F.col("batch_id") == batch_id).select(
             "user_id").distinct()
-        totals = read_batches(spark, f"{sink}/totals", TOTALS).where(F.col("batch_id") <= batch_id).join(
-            touched, "user_id", "left_semi")
+        totals = restrict_to_keys(
+            read_batches(spark, f"{sink}/totals", TOTALS).where(F.col("batch_id") <= batch_id), touched, ["user_id"])
         write_batch(_best(totals), f"{sink}/favourites", batch_id)
 
     writer = ratings_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

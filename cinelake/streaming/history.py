@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.operators.ratings import add_to_watch_history
 from cinelake.schemas import WATCH_HISTORY
+from cinelake.session import restrict_to_keys
 from cinelake.streaming.common import read_batches, write_batch
 from cinelake.tables import Tables
 
@@ -24,7 +25,8 @@ def stream_watch_history(t: Tables, ratings_stream: DataFrame, sink: str, checkp
 
     def process(batch: DataFrame, batch_id: int) -> None:
         added = read_batches(spark, sink, WATCH_HISTORY, before=batch_id).drop("batch_id")
-        current = t.replace(watch_history=t.watch_history.unionByName(added))
+        history = restrict_to_keys(t.watch_history.unionByName(added), batch, ["user_id", "movie_id"])
+        current = t.replace(watch_history=history)
         rows = add_to_watch_history(current, now=None, ratings=batch)
         write_batch(rows.withColumn("watched_at", F.localtimestamp()), sink, batch_id)
 

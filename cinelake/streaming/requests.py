@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelake.operators.ratings import rating_outcomes, split_outcomes
+from cinelake.operators.ratings import name_lookups, rating_outcomes, split_outcomes
 from cinelake.schemas import RATINGS, WATCH_HISTORY
+from cinelake.session import cut_lineage, restrict_to_keys
 from cinelake.streaming.common import read_batches, write_batch
 from cinelake.tables import Tables
 
@@ -33,20 +34,30 @@ def stream_give_rating(t: Tables, requests_stream: DataFrame, sink: str, checkpo
     Each batch drops request ids already decided by earlier batches, sees
     the ratings and history rows earlier batches appended, and writes its
     outcomes, new history, new ratings and rejects under its batch id.
+    The name lookups are built once per stream, and the large tables are
+    only filtered by the batch's keys (broadcast when checked small), so a
+    batch shuffles its own rows, not the catalog.
     Request ids grow with arrival, so deciding batches in order gives the
     same outcome as one batch over the whole feed.  No watermark is used:
     late requests are never dropped.
     """
     spark = requests_stream.sparkSession
+    names, titles = (cut_lineage(df) for df in name_lookups(t))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        requests = batch.dropDuplicates(["request_id"])
         decided = read_batches(spark, f"{sink}/rating_outcomes", OUTCOME_SCHEMA, before=batch_id)
-        fresh = batch.dropDuplicates(["request_id"]).join(decided.select("request_id"), "request_id", "left_anti")
-        current = t.replace(
-            ratings=t.ratings.unionByName(read_batches(spark, f"{sink}/ratings", RATINGS, batch_id).drop("batch_id")),
-            watch_history=t.watch_history.unionByName(
-                read_batches(spark, f"{sink}/watch_history", WATCH_HISTORY, batch_id).drop("batch_id")))
-        write_batch(rating_outcomes(current, fresh), f"{sink}/rating_outcomes", batch_id)
+        fresh = requests.join(restrict_to_keys(decided, requests, ["request_id"]).select("request_id"),
+                              "request_id", "left_anti")
+        pairs = (fresh.join(names, "username").join(titles, "title")
+                 .select("user_id", F.col("_mid").alias("movie_id")))
+        rated = t.ratings.select("user_id", "movie_id").unionByName(
+            read_batches(spark, f"{sink}/ratings", RATINGS, batch_id).select("user_id", "movie_id"))
+        watched = t.watch_history.select("user_id", "movie_id").unionByName(
+            read_batches(spark, f"{sink}/watch_history", WATCH_HISTORY, batch_id).select("user_id", "movie_id"))
+        current = t.replace(ratings=restrict_to_keys(rated, pairs, ["user_id", "movie_id"]),
+                            watch_history=restrict_to_keys(watched, pairs, ["user_id", "movie_id"]))
+        write_batch(rating_outcomes(current, fresh, (names, titles)), f"{sink}/rating_outcomes", batch_id)
         outcomes = read_batches(spark, f"{sink}/rating_outcomes", OUTCOME_SCHEMA).where(
             F.col("batch_id") == batch_id).drop("batch_id")
         parts = split_outcomes(current, outcomes)
