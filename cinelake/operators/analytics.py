@@ -235,6 +235,28 @@ def sampled_watch_history(t: Tables, fraction: float = 0.01, seed: int = 42) ->
     return distinct_pairs(t.watch_history.where(u < F.lit(fraction))).select(*cols)
 
 
+def user_watch_time(t: Tables) -> DataFrame:
+    """Per user and calendar month: distinct movies watched and the minutes they run.
+
+    Watches of movies that no longer exist or have no runtime count as
+    watched but add no minutes.
+    """
+    w = distinct_pairs(t.watch_history.where(F.col("watched_at").isNotNull()))
+    runtimes = t.movie.select(F.col("id").alias("movie_id"), "runtime")
+    return (w.join(runtimes, "movie_id", "left")
+            .groupBy("user_id", F.trunc("watched_at", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_watched"), F.sum("runtime").cast("bigint").alias("minutes_watched")))
+
+
+def genre_rating_trends(t: Tables) -> DataFrame:
+    """Per genre name and month of rating: valid distinct ratings and their exact mean."""
+    rated = (valid_ratings(t.ratings.where(F.col("rated_date").isNotNull()))
+             .select("movie_id", F.trunc("rated_date", "month").alias("month"), tenths("rating").alias("t"))
+             .join(genre_links(t).select("movie_id", "name"), "movie_id"))
+    return rated.groupBy("name", "month").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("t").alias("s")).select(
+        "name", "month", "n_ratings", exact_mean(F.col("s"), F.col("n_ratings")).alias("avg_rating"))
+
+
 MOVIE_RATING_STATS_SQL = """
 WITH vr AS (SELECT DISTINCT user_id, movie_id, rating FROM ratings WHERE rating <= 5.0)
 SELECT m.id AS movie_id, m.title, count(*) AS n_ratings, CAST(sum(vr.rating) AS DOUBLE) / count(*) AS avg_rating,
@@ -352,3 +374,19 @@ SELECT user_id, count(*) AS n_ratings, CAST(sum(rating) AS DOUBLE) / count(*) AS
        CAST(sum(rating) AS DOUBLE) / count(*) - (SELECT m FROM g) AS bias
 FROM vr GROUP BY user_id
 """
+
+USER_WATCH_TIME_SQL = """
+WITH w AS (SELECT DISTINCT user_id, movie_id, watched_at FROM watch_history WHERE watched_at IS NOT NULL)
+SELECT w.user_id, CAST(date_trunc('month', w.watched_at) AS DATE) AS month, count(*) AS n_watched,
+       sum(m.runtime) AS minutes_watched
+FROM w LEFT JOIN movie m ON m.id = w.movie_id GROUP BY 1, 2
+"""
+
+GENRE_RATING_TRENDS_SQL = """
+WITH vr AS (SELECT DISTINCT user_id, movie_id, rating, rated_date FROM ratings
+            WHERE rating <= 5.0 AND rated_date IS NOT NULL),
+l AS (SELECT DISTINCT mg.movie_id, g.name FROM movie_genre mg JOIN genre g ON g.id = mg.genre_id)
+SELECT l.name, CAST(date_trunc('month', vr.rated_date) AS DATE) AS month, count(*) AS n_ratings,
+       CAST(sum(vr.rating) AS DOUBLE) / count(*) AS avg_rating
+FROM vr JOIN l ON l.movie_id = vr.movie_id GROUP BY 1, 2
+"""

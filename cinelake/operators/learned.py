@@ -60,7 +60,7 @@ def is_held_out() -> F.Column:
     return (F.col("user_id") + F.col("movie_id")) % 10 == 0
 
 
-def fit(train: DataFrame, reg: float = 5.0, sweeps: int = 3) -> RatingModel:
+def fit(train: DataFrame, reg: float = 5.0, sweeps: int = 2) -> RatingModel:
     """Fit the offsets by alternating regularised means of the residuals."""
     train = train.select("user_id", "movie_id", "y")
     mean = train.agg(F.avg("y")).first()[0] or 0.0

@@ -310,6 +310,14 @@ def sampled_watch_history(spark: SparkSession, path: str) -> DataFrame:
     return analytics.sampled_watch_history(load_tables(spark, path))
 
 
+def user_watch_time(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.user_watch_time(load_tables(spark, path))
+
+
+def genre_rating_trends(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.genre_rating_trends(load_tables(spark, path))
+
+
 def top_rated_movies(spark: SparkSession, path: str, k: int = 10, min_ratings: int = MIN_RATINGS) -> DataFrame:
     return analytics.top_rated_movies(load_tables(spark, path), k, min_ratings)
 
