@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +40,18 @@ def existing(df: DataFrame, col: str, parent: DataFrame, parent_col: str = "id")
     """Rows of ``df`` whose ``col`` has a parent row (a semi join)."""
     keys = parent.select(F.col(parent_col).alias("_parent_key"))
     return df.join(keys, F.col(col) == F.col("_parent_key"), "left_semi")
+
+
+def exclude_seen(candidates: DataFrame, *seen: DataFrame, key: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
+    """Candidates whose (user, movie) has no row in any of the ``seen`` tables (NOT EXISTS)."""
+    out = candidates
+    for table in seen:
+        out = out.join(table.select(*key), list(key), "left_anti")
+    return out
+
+
+def default_timestamp(df: DataFrame, name: str, now: dt.datetime) -> DataFrame:
+    """Fill an omitted timestamp column with ``now``; an explicit NULL stays NULL."""
+    if name in df.columns:
+        return df
+    return df.withColumn(name, F.lit(now).cast("timestamp_ntz"))

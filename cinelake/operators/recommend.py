@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.facts import distinct_pairs, exact_mean, existing, tenths, valid_ratings
+from cinelake.functions.facts import distinct_pairs, exact_mean, exclude_seen, existing, tenths, valid_ratings
 from cinelake.functions.ids import dense_positions
 from cinelake.operators.views import _text, get_ids
 from cinelake.tables import Tables
@@ -130,8 +130,7 @@ def movie_recommend_all(t: Tables, as_of: dt.date, k: int = K) -> DataFrame:
     wanted = (fav.join(seen_in_fav, "user_id", "left")
               .select("user_id", "genre_id",
                       F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("x", F.lit(0)))).alias("pos")))
-    cands = (wanted.join(positions, ["genre_id", "pos"])
-             .join(seen, ["user_id", "movie_id"], "left_anti"))
+    cands = exclude_seen(wanted.join(positions, ["genre_id", "pos"]), seen)
     per_user = Window.partitionBy("user_id").orderBy("pos")
     return (cands.withColumn("rank", F.row_number().over(per_user))
             .where(F.col("rank") <= k)

@@ -137,3 +137,24 @@ def test_link_movie_genres_by_title_goes_to_largest_id(spark, t):
     assert sorted(tuple(r) for r in pairs.collect()) == [(7, 1)]
     assert sorted((r["tconst"], r["reason"]) for r in unmatched.collect()) == [
         ("t3", "unknown_title"), ("t5", "unknown_genre")]
+
+
+def test_append_table_validates_before_writing(spark, t, scratch_dir):
+    from cinelake.sources.tables_io import append_table
+    new = spark.createDataFrame([(1, 8, Decimal("4.0"), jan(9)), (1, 1, Decimal("3.0"), jan(9)),
+                                 (2, 9, Decimal("6.0"), jan(9)), (3, 9, Decimal("2.0"), None)], schemas.RATINGS)
+    with pytest.raises(ValueError):
+        append_table(new, f"{scratch_dir}/ratings", "ratings", existing=t.ratings)
+    rejected = append_table(new, f"{scratch_dir}/ratings", "ratings", existing=t.ratings, on_error="reject")
+    assert sorted((r["user_id"], r["movie_id"], r["reason"]) for r in rejected.collect()) == [
+        (1, 1, "duplicate_key"), (2, 9, "rating_range")]
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/ratings")
+    assert sorted((r["user_id"], r["movie_id"]) for r in written.collect()) == [(1, 8), (3, 9)]
+
+
+def test_default_timestamp_keeps_explicit_nulls(spark):
+    from cinelake.functions.facts import default_timestamp
+    df = spark.createDataFrame([(1, 2, None)], schemas.WATCH_HISTORY)
+    assert default_timestamp(df, "watched_at", jan(9)).first()["watched_at"] is None
+    filled = default_timestamp(df.drop("watched_at"), "watched_at", jan(9))
+    assert filled.first()["watched_at"] == jan(9)
