@@ -259,7 +259,7 @@ def genre_rating_trends(t: Tables) -> DataFrame:
 
 MOVIE_RATING_STATS_SQL = """
 WITH vr AS (SELECT DISTINCT user_id, movie_id, rating FROM ratings WHERE rating <= 5.0)
-SELECT m.id AS movie_id, m.title, count(*) AS n_ratings, CAST(sum(vr.rating) AS DOUBLE) / count(*) AS avg_rating,
+SELECT m.id AS movie_id, m.title, count(*) AS n_ratings, CAST(CAST(sum(vr.rating * 10) AS BIGINT) AS DOUBLE) / (count(*) * 10.0) AS avg_rating,
        min(vr.rating) AS min_rating, max(vr.rating) AS max_rating
 FROM vr JOIN movie m ON m.id = vr.movie_id GROUP BY m.id, m.title
 """
@@ -276,7 +276,7 @@ WITH l AS (SELECT DISTINCT mg.movie_id, mg.genre_id FROM movie_genre mg
            WHERE mg.movie_id IN (SELECT id FROM movie) AND mg.genre_id IN (SELECT id FROM genre)),
 vr AS (SELECT DISTINCT user_id, movie_id, rating FROM ratings WHERE rating <= 5.0),
 r AS (SELECT l.genre_id, count(*) AS n_ratings, count(DISTINCT vr.user_id) AS n_raters,
-             CAST(sum(vr.rating) AS DOUBLE) / count(*) AS avg_rating
+             CAST(CAST(sum(vr.rating * 10) AS BIGINT) AS DOUBLE) / (count(*) * 10.0) AS avg_rating
       FROM vr JOIN l ON l.movie_id = vr.movie_id GROUP BY l.genre_id),
 w AS (SELECT l.genre_id, count(DISTINCT wh.user_id) AS n_watchers FROM watch_history wh
       JOIN l ON l.movie_id = wh.movie_id GROUP BY l.genre_id),
@@ -369,9 +369,9 @@ FROM s GROUP BY user_id, session
 
 USER_RATING_BIAS_SQL = """
 WITH vr AS (SELECT DISTINCT user_id, movie_id, rating FROM ratings WHERE rating <= 5.0),
-g AS (SELECT CAST(sum(rating) AS DOUBLE) / count(*) AS m FROM vr)
-SELECT user_id, count(*) AS n_ratings, CAST(sum(rating) AS DOUBLE) / count(*) AS user_mean,
-       CAST(sum(rating) AS DOUBLE) / count(*) - (SELECT m FROM g) AS bias
+g AS (SELECT CAST(CAST(sum(rating * 10) AS BIGINT) AS DOUBLE) / (count(*) * 10.0) AS m FROM vr)
+SELECT user_id, count(*) AS n_ratings, CAST(CAST(sum(rating * 10) AS BIGINT) AS DOUBLE) / (count(*) * 10.0) AS user_mean,
+       CAST(CAST(sum(rating * 10) AS BIGINT) AS DOUBLE) / (count(*) * 10.0) - (SELECT m FROM g) AS bias
 FROM vr GROUP BY user_id
 """
 
@@ -387,6 +387,6 @@ WITH vr AS (SELECT DISTINCT user_id, movie_id, rating, rated_date FROM ratings
             WHERE rating <= 5.0 AND rated_date IS NOT NULL),
 l AS (SELECT DISTINCT mg.movie_id, g.name FROM movie_genre mg JOIN genre g ON g.id = mg.genre_id)
 SELECT l.name, CAST(date_trunc('month', vr.rated_date) AS DATE) AS month, count(*) AS n_ratings,
-       CAST(sum(vr.rating) AS DOUBLE) / count(*) AS avg_rating
+       CAST(CAST(sum(vr.rating * 10) AS BIGINT) AS DOUBLE) / (count(*) * 10.0) AS avg_rating
 FROM vr JOIN l ON l.movie_id = vr.movie_id GROUP BY 1, 2
 """
