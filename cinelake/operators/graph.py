@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.recommend import _edges
+from cinelake.operators.recommend import follow_edges
 from cinelake.session import cut_lineage
 from cinelake.tables import Tables
 
@@ -52,7 +52,7 @@ def follow_suggestions(t: Tables, k: int = 10) -> DataFrame:
     candidate) right after the join, and the adaptive skew join splits the
     path join for heavily followed middle users.
     """
-    e = _edges(t, self_follows=False)
+    e = follow_edges(t, self_follows=False)
     first = e.select(F.col("follower_id").alias("user_id"), F.col("followed_id").alias("via"))
     second = e.select(F.col("follower_id").alias("via"), F.col("followed_id").alias("suggested_id"))
     scores = (first.join(second, "via").where(F.col("user_id") != F.col("suggested_id"))
@@ -73,7 +73,7 @@ def follow_components(t: Tables, max_iterations: int = 200) -> DataFrame:
     loop stops when no label changes.
     """
     users = t.users.select(F.col("id").alias("node")).distinct()
-    e = _edges(t, self_follows=False)
+    e = follow_edges(t, self_follows=False)
     und = (e.select(F.col("follower_id").alias("src"), F.col("followed_id").alias("dst"))
            .unionByName(e.select(F.col("followed_id").alias("src"), F.col("follower_id").alias("dst")))
            .distinct())
@@ -110,7 +110,7 @@ def follow_influence_rank(t: Tables, damping: float = 0.85, max_error: float = 5
     """
     tolerance = max_error * (1.0 - damping) / damping
     users = t.users.select(F.col("id").alias("node")).distinct()
-    e = _edges(t, self_follows=False)
+    e = follow_edges(t, self_follows=False)
     outdeg = e.groupBy(F.col("follower_id").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
     nodes = cut_lineage(users.join(outdeg, "node", "left").select(
         "node", F.coalesce("outdeg", F.lit(0)).alias("outdeg")))

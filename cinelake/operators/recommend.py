@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.facts import distinct_pairs, exact_mean, exclude_seen, existing, tenths, valid_ratings
 from cinelake.functions.ids import dense_positions
-from cinelake.operators.views import _text, get_ids
+from cinelake.operators.views import as_text, get_ids
 from cinelake.tables import Tables
 
 K = 10  # rows per recommendation call
@@ -149,7 +149,7 @@ def recommend_by_followed_rating(t: Tables, follower: str | Column | None, follo
     Only when the directed edge exists.  Listing, release year and low
     ratings exclude nothing; ``user_id`` is the followed user.
     """
-    edge = get_ids(t, _text(follower), _text(followed))
+    edge = get_ids(t, as_text(follower), as_text(followed))
     items = _valid_items(t).join(edge.withColumnRenamed("followed_id", "user_id"), "user_id")
     watched = t.watch_history.select(F.col("user_id").alias("follower_id"), "movie_id")
     cands = items.join(watched, ["follower_id", "movie_id"], "left_anti")
@@ -158,7 +158,7 @@ def recommend_by_followed_rating(t: Tables, follower: str | Column | None, follo
     return ranked.select(F.col("rank").cast("int"), "user_id", "movie_id", "title", "rating")
 
 
-def _edges(t: Tables, self_follows: bool) -> DataFrame:
+def follow_edges(t: Tables, self_follows: bool) -> DataFrame:
     """Distinct follow edges with both ends stored."""
     e = t.user_follows.select("follower_id", "followed_id").distinct()
     if not self_follows:
@@ -181,7 +181,7 @@ def recommend_by_followed_all(t: Tables, k: int = K) -> DataFrame:
     n_items = items.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_items"))
     watched = distinct_pairs(t.watch_history.select("user_id", "movie_id"))
     n_watched = watched.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_watched"))
-    edges = _edges(t, self_follows=True)
+    edges = follow_edges(t, self_follows=True)
     bound = F.least(F.lit(k) + F.coalesce("n_watched", F.lit(0)), F.col("n_items"))
     wanted = (edges
               .join(n_items.withColumnRenamed("user_id", "followed_id"), "followed_id")
@@ -233,7 +233,7 @@ def follow_feed(t: Tables, k: int = K) -> DataFrame:
     they are cut per followed user (partially, before the shuffle) before
     the edges fan them out.
     """
-    edges = _edges(t, self_follows=False)
+    edges = follow_edges(t, self_follows=False)
     items = (existing(valid_ratings(t.ratings.where(F.col("rated_date").isNotNull())), "movie_id", t.movie)
              .select(F.col("user_id").alias("followed_id"), "movie_id", "rating", "rated_date"))
     own = Window.partitionBy("followed_id").orderBy(F.desc("rated_date"), F.asc("movie_id"))

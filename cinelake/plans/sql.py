@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import recommend, views
-from cinelake.operators.recommend import _edges
+from cinelake.operators.recommend import follow_edges
 from cinelake.tables import Tables
 
 TABLES = ("users", "user_follows", "movie", "ratings", "genre", "movie_genre", "watch_history", "watchlist")
@@ -56,7 +56,7 @@ def register_sql(spark: SparkSession, t: Tables, as_of: dt.date, store: str | No
     views.recent_watches(t).createOrReplaceTempView("recent_watches")
     views.movie_genre_view(t).createOrReplaceTempView("movie_genre_view")
     views.user_rated_movies(t).createOrReplaceTempView("user_rated_movies")
-    edges = _named(_named(_edges(t, self_follows=True), t, "follower_id", "follower_name"),
+    edges = _named(_named(follow_edges(t, self_follows=True), t, "follower_id", "follower_name"),
                    t, "followed_id", "followed_name")
     followed = _named(_named(recommend.recommend_by_followed_all(t), t, "follower_id", "follower_name"),
                       t, "user_id", "followed_name")
