@@ -46,7 +46,13 @@ def stream_give_rating(t: Tables, requests_stream: DataFrame, sink: str, checkpo
 
     def process(batch: DataFrame, batch_id: int) -> None:
         requests = batch.dropDuplicates(["request_id"])
-        decided = read_batches(spark, f"{sink}/rating_outcomes", OUTCOME_SCHEMA, before=batch_id)
+        lowest = requests.agg(F.min("request_id")).first()[0]
+        if lowest is None:
+            return
+        # Ids grow with arrival: only outcomes at or above this batch's smallest id can repeat it,
+        # and the literal bound lets Parquet statistics skip older files.
+        decided = read_batches(spark, f"{sink}/rating_outcomes", OUTCOME_SCHEMA, before=batch_id).where(
+            F.col("request_id") >= F.lit(lowest))
         fresh = requests.join(restrict_to_keys(decided, requests, ["request_id"]).select("request_id"),
                               "request_id", "left_anti")
         pairs = (fresh.join(names, "username").join(titles, "title")
