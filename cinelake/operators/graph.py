@@ -97,16 +97,21 @@ def follow_components(t: Tables, max_iterations: int = 200) -> DataFrame:
 
 
 def follow_influence_rank(t: Tables, damping: float = 0.85, max_error: float = 5e-5,
-                          max_iterations: int = 500) -> DataFrame:
+                          max_iterations: int = 500, cut_every: int = 10) -> DataFrame:
     """PageRank of stored users over distinct follow edges, self-follows excluded.
 
     The rank held by users without outgoing edges is spread evenly over all
     users, so ranks sum to one.  The error left after an iteration is at
     most about ``damping / (1 - damping)`` times the largest relative change
     of that iteration, so the loop stops once that bound is below
-    ``max_error``.  Every iteration is checkpointed (the next one reads the
-    ranks twice, so an uncut plan would double each round) and one small
-    aggregate, the dangling mass and the largest change, reaches the driver.
+    ``max_error``.
+
+    An iteration reads the previous ranks once: each (node, out-edge) row
+    emits the node's own state and one share for the followed user, and a
+    single aggregation by key produces the new ranks.  Iterations are
+    cached, one small aggregate (dangling mass and largest change) reaches
+    the driver, and every ``cut_every`` iterations the ranks are written to
+    the shared checkpoint folder so lineage stays short.
     """
     tolerance = max_error * (1.0 - damping) / damping
     users = t.users.select(F.col("id").alias("node")).distinct()
@@ -120,19 +125,24 @@ def follow_influence_rank(t: Tables, damping: float = 0.85, max_error: float = 5
     edges = cut_lineage(e.select(F.col("follower_id").alias("node"), F.col("followed_id").alias("dst")))
     ranks = nodes.select("node", "outdeg", F.lit(1.0 / n).alias("rank"))
     dangling = nodes.where(F.col("outdeg") == 0).count() / n
-    for _ in range(max_iterations):
-        share = ranks.where(F.col("outdeg") > 0).select("node", (F.col("rank") / F.col("outdeg")).alias("share"))
-        sent = edges.join(share, "node").select(
-            F.col("dst").alias("node"), F.lit(None).cast("bigint").alias("outdeg"),
-            F.lit(None).cast("double").alias("old"), F.col("share"))
-        kept = ranks.select("node", "outdeg", F.col("rank").alias("old"), F.lit(0.0).alias("share"))
-        summed = kept.unionByName(sent).groupBy("node").agg(
+    cached = None
+    for i in range(1, max_iterations + 1):
+        rows = ranks.join(edges, "node", "left")
+        own = F.struct(F.col("node").alias("key"), F.col("outdeg").alias("outdeg"), F.col("rank").alias("old"),
+                       F.lit(0.0).alias("share"))
+        sent = F.struct(F.col("dst").alias("key"), F.lit(None).cast("bigint").alias("outdeg"),
+                        F.lit(None).cast("double").alias("old"), (F.col("rank") / F.col("outdeg")).alias("share"))
+        messages = rows.select(F.inline(F.when(F.col("dst").isNull(), F.array(own)).otherwise(F.array(own, sent))))
+        summed = messages.groupBy(F.col("key").alias("node")).agg(
             F.max("outdeg").alias("outdeg"), F.max("old").alias("old"), F.sum("share").alias("inflow"))
         fresh = F.lit((1.0 - damping) / n + damping * dangling / n) + F.lit(damping) * F.col("inflow")
-        new = cut_lineage(summed.where(F.col("old").isNotNull()).select(
-            "node", "outdeg", fresh.alias("rank"), (F.abs(F.col("old") - fresh) / fresh).alias("delta")))
+        new = summed.select("node", "outdeg", fresh.alias("rank"), (F.abs(F.col("old") - fresh) / fresh).alias("delta"))
+        new = cut_lineage(new) if i % cut_every == 0 else new.cache()
         dangling, worst = new.agg(F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0)),
                                   F.max("delta")).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new if i % cut_every else None
         ranks = new.drop("delta")
         if worst is None or worst < tolerance:
             break
