@@ -158,3 +158,17 @@ def test_default_timestamp_keeps_explicit_nulls(spark):
     assert default_timestamp(df, "watched_at", jan(9)).first()["watched_at"] is None
     filled = default_timestamp(df.drop("watched_at"), "watched_at", jan(9))
     assert filled.first()["watched_at"] == jan(9)
+
+
+def test_link_movie_genres_by_row_uses_each_rows_movie(spark, t):
+    # Made-up dump rows loaded as new movies 11 and 12, both titled Twin.
+    dump = spark.createDataFrame([
+        ("t1", "movie", "Twin", "Twin", "0", "1990", "\\N", "80", "Action"),
+        ("t2", "movie", "Twin", "Twin", "0", "2015", "\\N", "110", "Comedy,Drama"),
+    ], schemas.TITLE_BASICS)
+    clean = ingest.clean_titles(dump)
+    source = ingest.load_movies(clean, t.movie)
+    pairs, unmatched = ingest.link_movie_genres(clean, t.movie.unionByName(source.drop("tconst")), t.genre,
+                                                t.movie_genre, by="row", movie_source=source)
+    assert sorted(tuple(r) for r in pairs.collect()) == [(11, 1), (12, 2), (12, 3)]
+    assert unmatched.count() == 0
