@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.facts import distinct_pairs, exact_mean, existing, tenths, valid_ratings
+from cinelake.functions.facts import distinct_pairs, exact_mean, tenths, valid_ratings
 from cinelake.operators.recommend import genre_links
 from cinelake.tables import Tables
 

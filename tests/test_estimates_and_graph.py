@@ -6,7 +6,6 @@ import math
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from cinelake.plans import jobs
 from tests.conftest import data_dir

@@ -6,8 +6,6 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from cinelake.operators import ratings as rating_ops
 from cinelake.operators import recommend
