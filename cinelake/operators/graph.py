@@ -74,21 +74,22 @@ def follow_components(t: Tables, max_iterations: int = 200) -> DataFrame:
     """
     users = t.users.select(F.col("id").alias("node")).distinct()
     e = follow_edges(t, self_follows=False)
-    und = (e.select(F.col("follower_id").alias("src"), F.col("followed_id").alias("dst"))
-           .unionByName(e.select(F.col("followed_id").alias("src"), F.col("follower_id").alias("dst")))
-           .distinct())
-    und = cut_lineage(und)
+    und = cut_lineage(
+        e.select(F.col("follower_id").alias("src"), F.col("followed_id").alias("dst"))
+        .unionByName(e.select(F.col("followed_id").alias("src"), F.col("follower_id").alias("dst")))
+        .distinct())
     labels = cut_lineage(users.select("node", F.col("node").alias("label")))
     for _ in range(max_iterations):
-        from_neighbours = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        step = (labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label")))
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        new = cut_lineage(jumped)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        heard = und.join(labels.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast("bigint").alias("old"))
+        step = own.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        step = step.where(F.col("old").isNotNull())
+        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        new = cut_lineage(step.join(parent, "label", "left").select(
+            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.drop("old")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

@@ -45,7 +45,7 @@ def genre_avg_ratings(t: Tables, ratings: DataFrame | None = None) -> DataFrame:
                       exact_mean(F.col("sum_tenths"), F.col("n_ratings")).alias("avg_rating"))
 
 
-def _best_genre(avg: DataFrame) -> Column:
+def _best_genre() -> Column:
     """Highest mean first, then the smallest name: the minimum of (-mean, name)."""
     return F.min(F.struct(F.negative("avg_rating").alias("neg"), F.col("name").alias("name")))
 
@@ -55,13 +55,13 @@ def highest_rated_genre(t: Tables, user_id: int | Column | None) -> DataFrame:
     uid = user_id if isinstance(user_id, Column) else F.lit(user_id).cast("bigint")
     mine = t.ratings.where(F.col("user_id") == uid)
     avg = genre_avg_ratings(t, mine)
-    return avg.agg(_best_genre(avg).alias("best")).select(F.col("best.name").alias("name"))
+    return avg.agg(_best_genre().alias("best")).select(F.col("best.name").alias("name"))
 
 
 def favourite_genres(t: Tables) -> DataFrame:
     """(user_id, name) for every user id that has a favourite genre, stored user or not."""
     avg = genre_avg_ratings(t)
-    return avg.groupBy("user_id").agg(_best_genre(avg).alias("best")).select(
+    return avg.groupBy("user_id").agg(_best_genre().alias("best")).select(
         "user_id", F.col("best.name").alias("name"))
 
 
