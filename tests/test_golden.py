@@ -172,3 +172,25 @@ def test_link_movie_genres_by_row_uses_each_rows_movie(spark, t):
                                                 t.movie_genre, by="row", movie_source=source)
     assert sorted(tuple(r) for r in pairs.collect()) == [(11, 1), (12, 2), (12, 3)]
     assert unmatched.count() == 0
+
+
+def test_near_tie_means_are_ranked_exactly(spark):
+    # Made-up ratings: genre B's mean is higher only in the fifth decimal place; rounded means would tie.
+    genre = spark.createDataFrame([(1, "A"), (2, "B")], schemas.GENRE)
+    links = [(m, 1) for m in range(1, 202)] + [(m, 2) for m in range(301, 501)]
+    rows = [(9, m, Decimal("4.1") if m == 1 else Decimal("4.0"), jan(1)) for m in range(1, 202)]
+    rows += [(9, m, Decimal("4.1") if m == 301 else Decimal("4.0"), jan(1)) for m in range(301, 501)]
+    t = Tables(users=spark.createDataFrame([(9, "zed", "z@x", "h")], schemas.USERS), genre=genre,
+               movie_genre=spark.createDataFrame(links, schemas.MOVIE_GENRE),
+               ratings=spark.createDataFrame(rows, schemas.RATINGS))
+    assert recommend.highest_rated_genre(t, 9).first()["name"] == "B"
+    assert dict(recommend.highest_rated_genre_all(t).collect()) == {9: "B"}
+
+
+def test_csv_round_trip_keeps_commas_quotes_line_breaks_and_padding(spark, scratch_dir):
+    from cinelake.sources.files import scan_csv, write_csv
+    values = [("a,b", ' "quoted" ', "line\nbreak"), ("", "  ", "\\N")]
+    df = spark.createDataFrame(values, "x string, y string, z string")
+    write_csv(df, f"{scratch_dir}/csv")
+    back = scan_csv(spark, f"{scratch_dir}/csv", ["x", "y", "z"]).collect()
+    assert sorted(tuple(r) for r in back) == sorted(values)
