@@ -26,7 +26,9 @@ def stream_watch_history(t: Tables, ratings_stream: DataFrame, sink: str, checkp
     def process(batch: DataFrame, batch_id: int) -> None:
         added = read_batches(spark, sink, WATCH_HISTORY, before=batch_id).drop("batch_id")
         history = restrict_to_keys(t.watch_history.unionByName(added), batch, ["user_id", "movie_id"])
-        current = t.replace(watch_history=history)
+        users = restrict_to_keys(t.users.select("id"), batch.select(F.col("user_id").alias("id")), ["id"])
+        movies = restrict_to_keys(t.movie.select("id"), batch.select(F.col("movie_id").alias("id")), ["id"])
+        current = t.replace(watch_history=history, users=users, movie=movies)
         rows = add_to_watch_history(current, now=None, ratings=batch)
         write_batch(rows.withColumn("watched_at", F.localtimestamp()), sink, batch_id)
 

@@ -55,7 +55,9 @@ def stream_give_rating(t: Tables, requests_stream: DataFrame, sink: str, checkpo
             F.col("request_id") >= F.lit(lowest))
         fresh = requests.join(restrict_to_keys(decided, requests, ["request_id"]).select("request_id"),
                               "request_id", "left_anti")
-        pairs = (fresh.join(names, "username").join(titles, "title")
+        batch_names = restrict_to_keys(names, fresh, ["username"])
+        batch_titles = restrict_to_keys(titles, fresh, ["title"])
+        pairs = (fresh.join(batch_names, "username").join(batch_titles, "title")
                  .select("user_id", F.col("_mid").alias("movie_id")))
         rated = t.ratings.select("user_id", "movie_id").unionByName(
             read_batches(spark, f"{sink}/ratings", RATINGS, batch_id).select("user_id", "movie_id"))
@@ -63,7 +65,8 @@ def stream_give_rating(t: Tables, requests_stream: DataFrame, sink: str, checkpo
             read_batches(spark, f"{sink}/watch_history", WATCH_HISTORY, batch_id).select("user_id", "movie_id"))
         current = t.replace(ratings=restrict_to_keys(rated, pairs, ["user_id", "movie_id"]),
                             watch_history=restrict_to_keys(watched, pairs, ["user_id", "movie_id"]))
-        write_batch(rating_outcomes(current, fresh, (names, titles)), f"{sink}/rating_outcomes", batch_id)
+        write_batch(rating_outcomes(current, fresh, (batch_names, batch_titles)), f"{sink}/rating_outcomes",
+                    batch_id)
         outcomes = read_batches(spark, f"{sink}/rating_outcomes", OUTCOME_SCHEMA).where(
             F.col("batch_id") == batch_id).drop("batch_id")
         parts = split_outcomes(current, outcomes)
