@@ -1,7 +1,7 @@
 """Make the catalog callable from Spark SQL.
 
-Registers the stored tables, the three views and four read-only functions
-under their names:
+Registers the stored tables (users without the password column), the three
+views and four read-only functions under their names:
 
 * ``highest_rated_genre(user_id)`` returns a genre name;
 * ``movie_recommend(user_id)`` and ``get_ids(follower, followed)`` and
@@ -52,7 +52,8 @@ def _named(df: DataFrame, t: Tables, id_col: str, name_col: str) -> DataFrame:
 def register_sql(spark: SparkSession, t: Tables, as_of: dt.date, store: str | None = None) -> list[str]:
     """Register tables, views and functions; returns the registered names."""
     for name in TABLES:
-        t[name].createOrReplaceTempView(name)
+        df = t[name].drop("password") if name == "users" else t[name]
+        df.createOrReplaceTempView(name)
     views.recent_watches(t).createOrReplaceTempView("recent_watches")
     views.movie_genre_view(t).createOrReplaceTempView("movie_genre_view")
     views.user_rated_movies(t).createOrReplaceTempView("user_rated_movies")
