@@ -169,19 +169,21 @@ def follow_edges(t: Tables, self_follows: bool) -> DataFrame:
 def recommend_by_followed_all(t: Tables, k: int = K) -> DataFrame:
     """``recommend_by_followed_rating`` for every stored edge, self-follows included.
 
-    Each followed user's items are ranked once.  An edge can lose at most
+    Each followed user's items are ranked once (users nobody follows are
+    skipped).  An edge can lose at most
     as many items as the follower has watches, so only the first
     ``k + watches`` positions (capped at the item count) are generated for
     it; a heavily followed user is therefore never multiplied by their
     whole rating list.
     """
-    items = _valid_items(t)
+    edges = follow_edges(t, self_follows=True)
+    followed = edges.select(F.col("followed_id").alias("user_id")).distinct()
+    items = _valid_items(t).join(followed, "user_id", "left_semi")
     order = Window.partitionBy("user_id").orderBy(F.desc("rating"), F.asc("movie_id"))
     ranked = items.withColumn("pos", F.row_number().over(order))
     n_items = items.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_items"))
     watched = distinct_pairs(t.watch_history.select("user_id", "movie_id"))
     n_watched = watched.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_watched"))
-    edges = follow_edges(t, self_follows=True)
     bound = F.least(F.lit(k) + F.coalesce("n_watched", F.lit(0)), F.col("n_items"))
     wanted = (edges
               .join(n_items.withColumnRenamed("user_id", "followed_id"), "followed_id")
