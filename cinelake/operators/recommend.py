@@ -237,7 +237,8 @@ def follow_feed(t: Tables, k: int = K) -> DataFrame:
     """
     edges = follow_edges(t, self_follows=False)
     items = (existing(valid_ratings(t.ratings.where(F.col("rated_date").isNotNull())), "movie_id", t.movie)
-             .select(F.col("user_id").alias("followed_id"), "movie_id", "rating", "rated_date"))
+             .select(F.col("user_id").alias("followed_id"), "movie_id", "rating", "rated_date")
+             .join(edges.select("followed_id").distinct(), "followed_id", "left_semi"))
     own = Window.partitionBy("followed_id").orderBy(F.desc("rated_date"), F.asc("movie_id"))
     latest = items.withColumn("r", F.row_number().over(own)).where(F.col("r") <= k).drop("r")
     feed = edges.join(latest, "followed_id")
