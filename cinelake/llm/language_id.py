@@ -9,7 +9,7 @@ its letters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -208,16 +208,18 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
     return LanguageModel(languages, table[:, :BUCKETS], table[:, BUCKETS:])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text",
+             keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``spans``.
 
     ``score`` is the share of the text's letters in spans of its language.
     ``spans`` holds start and end (exclusive, in code points) and language
     of each span.  A text that is null or has no letter is ``und`` with
     score 0 and no spans, as is every text when nothing was learned.
-    Columns of these names in the input are replaced.
+    Columns of these names in the input are replaced; ``keep`` names the
+    input columns to return, all by default.
     """
-    return map_texts(docs, text, LABELS, model.label)
+    return map_texts(docs, text, LABELS, model.label, keep)
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,5 +227,6 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = train(docs.where(~F.coalesce(held_out, F.lit(False))))
-    found = identify(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")), model)
+    found = identify(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")), model,
+                     keep=["doc_id", "held_out"])
     return found.select("doc_id", "held_out", "lang_pred", "score")

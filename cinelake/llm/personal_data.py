@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -266,19 +266,21 @@ def train(docs: DataFrame, text: str = "text") -> SkipChainField:
                           pairs["next"], pairs["repeat"])
 
 
-def find_personal_data(docs: DataFrame, field: SkipChainField, text: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, field: SkipChainField, text: str = "text",
+                       keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``pii``: kind, start and end (exclusive, in code points) of all personal data.
 
     Spans are ordered by start, then by the order of ``KINDS``.  ``added``
     marks those that the field found and the patterns missed.  A null or
-    empty text has no span.  An input column of the name ``pii`` is replaced.
+    empty text has no span.  An input column of the name ``pii`` is replaced;
+    ``keep`` names the input columns to return, all by default.
     """
     def find(texts: pa.Array) -> list[pa.Array]:
         rows = [[{"kind": KINDS[k], "start": s, "end": e, "added": added} for s, e, k, added in spans]
                 for spans in field.spans(texts)]
         return [pa.array(rows, _ARROW_SPANS)]
 
-    return map_texts(docs, text, SPANS, find)
+    return map_texts(docs, text, SPANS, find, keep)
 
 
 def redact(docs: DataFrame, field: SkipChainField, text: str = "text") -> DataFrame:
@@ -303,7 +305,7 @@ def redact(docs: DataFrame, field: SkipChainField, text: str = "text") -> DataFr
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of all documents: counts and a digest of the patterns' spans, and all spans as text."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    found = find_personal_data(docs, train(docs))
+    found = find_personal_data(docs, train(docs), keep=["doc_id"])
     base = F.filter("pii", lambda s: ~s["added"])
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])),
                                         ",")

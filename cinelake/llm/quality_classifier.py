@@ -10,6 +10,8 @@ text is scored whole, in the tasks that hold it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -169,12 +171,15 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
     return network.train([r["_text"] for r in rows], values, (importance / importance.mean()).astype(np.float32))
 
 
-def score_quality(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, network: ByteNetwork, text: str = "text",
+                  keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1, of each whole text; null counts as empty.
 
-    An input column of the name ``score`` is replaced.
+    An input column of the name ``score`` is replaced; ``keep`` names the
+    input columns to return, all by default.
     """
-    return map_texts(docs, text, SCORE, lambda texts: [pa.array(network.score(*utf8(texts)))], slice_bytes=1 << 20)
+    return map_texts(docs, text, SCORE, lambda texts: [pa.array(network.score(*utf8(texts)))], keep,
+                     slice_bytes=1 << 20)
 
 
 def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
@@ -183,5 +188,6 @@ def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     network = train(docs, labels.where(~held_out))
-    scored = score_quality(docs.select("doc_id", "text", held_out.alias("held_out")), network)
+    scored = score_quality(docs.select("doc_id", "text", held_out.alias("held_out")), network,
+                           keep=["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

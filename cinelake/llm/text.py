@@ -7,7 +7,7 @@ slices of bounded size; only a single longer text makes a slice larger.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +32,16 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def map_texts(docs: DataFrame, text: str, added: StructType,
-              compute: Callable[[pa.Array], list[pa.Array]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
+              compute: Callable[[pa.Array], list[pa.Array]], keep: Sequence[str] | None = None,
+              slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``docs`` with the ``added`` columns, which ``compute`` derives from slices of the text column.
 
     A null text is handed over as an empty one.  An input column whose name
-    equals an added one (in any case) is replaced.
+    equals an added one (in any case) is replaced.  ``keep`` names the input
+    columns to return, all by default; long texts are worth leaving out.
     """
     new = {f.name.lower() for f in added}
-    kept = [c for c in docs.columns if c.lower() not in new]
+    kept = [c for c in docs.columns if c.lower() not in new and (keep is None or c in keep)]
     source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias("_text"))
     schema = StructType([*source.schema.fields[:-1], *added.fields])
     arrow = to_arrow_schema(StructType(added.fields))

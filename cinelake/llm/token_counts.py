@@ -9,7 +9,7 @@ thus costs one table step per byte, however its pieces overlap.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -105,12 +105,14 @@ def read_pieces(model_file: str) -> list[bytes]:
             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
 
 
-def count_tokens(docs: DataFrame, matcher: LongestMatch, text: str = "text") -> DataFrame:
+def count_tokens(docs: DataFrame, matcher: LongestMatch, text: str = "text",
+                 keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``n_tokens``: pieces of the text's words, 0 if it is null or has none.
 
     Words are what white space separates.  The automaton is broadcast; its
     size depends on the vocabulary alone.  An input column of the name
-    ``n_tokens`` is replaced.
+    ``n_tokens`` is replaced; ``keep`` names the input columns to return, all
+    by default.
     """
     shared = docs.sparkSession.sparkContext.broadcast(matcher)
 
@@ -120,7 +122,7 @@ def count_tokens(docs: DataFrame, matcher: LongestMatch, text: str = "text") ->
         total = np.concatenate([[0], np.cumsum(shared.value.count(data, starts, ends))])
         return [pa.array(total[first[1:]] - total[first[:-1]])]
 
-    return map_texts(docs, text, COUNTS, count)
+    return map_texts(docs, text, COUNTS, count, keep)
 
 
 def document_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -128,4 +130,4 @@ def document_token_counts(spark: SparkSession, folder: str, vocabulary: str | No
     model_file = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     matcher = LongestMatch(read_pieces(model_file), WORD_START.encode())
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return count_tokens(docs, matcher).select("doc_id", "n_tokens")
+    return count_tokens(docs, matcher, keep=["doc_id"])
