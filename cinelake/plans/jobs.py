@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from cinelake.sources.files import read_title_dump, write_csv
 from cinelake.streaming import genres as genre_stream
 from cinelake.streaming import history as history_stream
 from cinelake.streaming import requests as request_stream
-from cinelake.streaming.common import read_batches, read_stream, run_to_end
+from cinelake.streaming.common import read_batches, read_if_present, run_to_end, stream_table
 from cinelake.session import work_dir
 from cinelake.tables import Tables, load_tables
 
@@ -365,12 +364,7 @@ def _layered(spark: SparkSession, path: str, out: str | None, names: tuple[str,
     if not out:
         return t
     for name in names:
-        try:
-            layer = (spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
-                     .parquet(f"{out}/{name}"))
-        except AnalysisException:
-            continue
-        t = t.with_rows(name, layer)
+        t = t.with_rows(name, read_if_present(spark, f"{out}/{name}", SCHEMAS[name], recursiveFileLookup="true"))
     return t
 
 
@@ -476,11 +470,11 @@ def add_to_watch_history(spark: SparkSession, path: str, now: dt.datetime = NOW,
 
 
 # ---- streams ----------------------------------------------------------------------------
-# Each stream job reads the stored table file as a stream source, runs until
-# everything available is processed, and returns the sink's final result.
+# Each stream job reads a stored table as a stream source, runs until
+# everything available is processed, and returns the final result.
 
-def _table_stream(spark: SparkSession, path: str, name: str):
-    return read_stream(spark, path.rstrip("/"), SCHEMAS[name], pattern=f"{name}.parquet")
+def _table_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return stream_table(spark, path, name, SCHEMAS[name])
 
 
 def stream_watch_history(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -492,29 +486,29 @@ def stream_watch_history(spark: SparkSession, path: str, out: str | None = None)
     return read_batches(spark, f"{root}/watch_history", SCHEMAS["watch_history"]).drop("batch_id")
 
 
+def _logged_feed(spark: SparkSession, path: str, root: str) -> str:
+    """Log the request feed from where the last run stopped; return the log's folder."""
+    run_to_end(request_stream.stream_requests(_table_stream(spark, path, "rating_requests"), f"{root}/requests",
+                                              f"{root}/_checkpoint"))
+    return f"{root}/requests"
+
+
 def stream_give_rating(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Apply the rating request feed as a stream; return every request's outcome."""
     root = out or work_dir(spark, "stream_give_rating")
-    run_to_end(request_stream.stream_give_rating(
-        load_tables(spark, path), _table_stream(spark, path, "rating_requests"), root, f"{root}/_checkpoint"))
-    return request_stream.given_ratings(spark, root)
+    return request_stream.settle_ratings(load_tables(spark, path), _logged_feed(spark, path, root), f"{root}/settled")
 
 
 def stream_requests_per_hour(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Count the request feed per hour as it streams; write and return the final counts."""
     root = out or work_dir(spark, "stream_requests_per_hour")
-    run_to_end(request_stream.stream_requests_per_hour(
-        _table_stream(spark, path, "rating_requests"), f"{root}/increments", f"{root}/_checkpoint"))
-    return write_result(spark, request_stream.hourly_requests(spark, f"{root}/increments"), "hourly",
-                        f"{root}/hourly_requests")
+    return write_result(spark, request_stream.hourly_requests(spark, _logged_feed(spark, path, root)), "hourly_requests")
 
 
 def stream_trending_titles(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Each day's five most-requested titles from the request feed."""
     root = out or work_dir(spark, "stream_trending_titles")
-    run_to_end(request_stream.stream_trending_titles(
-        _table_stream(spark, path, "rating_requests"), f"{root}/increments", f"{root}/_checkpoint"))
-    return request_stream.trending_titles(spark, f"{root}/increments")
+    return request_stream.trending_titles(spark, _logged_feed(spark, path, root))
 
 
 def stream_favourite_genre(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

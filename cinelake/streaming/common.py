@@ -17,6 +17,26 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """Parquet rows under ``path``, or none if nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """The files of a stored table as a stream; the table is a folder of files or a single file."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.getFileStatus(path).isDirectory():
+        return read_stream(spark, path.toString(), schema)
+    return read_stream(spark, folder.rstrip("/"), schema, pattern=f"{name}.parquet")
+
+
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` (optionally only names matching ``pattern``), oldest first."""
@@ -36,10 +56,7 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows written to ``sink`` by earlier batches (all batches when ``before`` is None)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).option("basePath", sink).parquet(f"{sink}/batch_id=*")
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    df = read_if_present(spark, f"{sink}/batch_id=*", full, basePath=sink)
     return df if before is None else df.where(F.col("batch_id") < before)
 
 

@@ -1,155 +1,74 @@
-"""Streams over the rating request feed: applying requests, hourly counts and trending titles."""
+"""Streams over the rating request feed: applying requests, hourly counts and trending titles.
+
+All three keep the feed itself as their state: each micro-batch appends its
+distinct requests to a log, and the results follow from the whole log.  So
+requests may arrive in any order, however late and however often, and a batch
+that Spark repeats after a failure changes nothing.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelake.operators.ratings import name_lookups, rating_outcomes, split_outcomes
-from cinelake.schemas import RATINGS, WATCH_HISTORY
-from cinelake.session import cut_lineage, restrict_to_keys
-from cinelake.streaming.common import read_batches, write_batch
+from cinelake.operators.ratings import rating_outcomes, split_outcomes
+from cinelake.schemas import SCHEMAS
+from cinelake.streaming.common import read_if_present
 from cinelake.tables import Tables
 
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("user_id", T.LongType()),
-    T.StructField("movie_id", T.LongType()), T.StructField("rating", T.DecimalType(2, 1)),
-    T.StructField("rated_at", T.TimestampNTZType()), T.StructField("outcome", T.StringType()),
-    T.StructField("username", T.StringType()), T.StructField("title", T.StringType()),
-    T.StructField("requested_at", T.TimestampNTZType())])
 
+def stream_requests(requests_stream: DataFrame, log: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Append each micro-batch's distinct requests to ``log``.
 
-def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def stream_give_rating(t: Tables, requests_stream: DataFrame, sink: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Apply rating requests batch by batch with the batch rules, exactly once.
-
-    Each batch drops request ids already decided by earlier batches, sees
-    the ratings and history rows earlier batches appended, and writes its
-    outcomes, new history, new ratings and rejects under its batch id.
-    The name lookups are built once per stream, and the large tables are
-    only filtered by the batch's keys (broadcast when checked small), so a
-    batch shuffles its own rows, not the catalog.
-    Request ids grow with arrival, so deciding batches in order gives the
-    same outcome as one batch over the whole feed.  No watermark is used:
-    late requests are never dropped.
+    Batches neither read earlier ones nor hold any state, so their cost does
+    not grow with the feed's age.
     """
-    spark = requests_stream.sparkSession
-    names, titles = (cut_lineage(df) for df in name_lookups(t))
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.dropDuplicates(["request_id"])
-        lowest = requests.agg(F.min("request_id")).first()[0]
-        if lowest is None:
-            return
-        # Ids grow with arrival: only outcomes at or above this batch's smallest id can repeat it,
-        # and the literal bound lets Parquet statistics skip older files.
-        decided = read_batches(spark, f"{sink}/rating_outcomes", OUTCOME_SCHEMA, before=batch_id).where(
-            F.col("request_id") >= F.lit(lowest))
-        fresh = requests.join(restrict_to_keys(decided, requests, ["request_id"]).select("request_id"),
-                              "request_id", "left_anti")
-        batch_names = restrict_to_keys(names, fresh, ["username"])
-        batch_titles = restrict_to_keys(titles, fresh, ["title"])
-        pairs = (fresh.join(batch_names, "username").join(batch_titles, "title")
-                 .select("user_id", F.col("_mid").alias("movie_id")))
-        rated = t.ratings.select("user_id", "movie_id").unionByName(
-            read_batches(spark, f"{sink}/ratings", RATINGS, batch_id).select("user_id", "movie_id"))
-        watched = t.watch_history.select("user_id", "movie_id").unionByName(
-            read_batches(spark, f"{sink}/watch_history", WATCH_HISTORY, batch_id).select("user_id", "movie_id"))
-        current = t.replace(ratings=restrict_to_keys(rated, pairs, ["user_id", "movie_id"]),
-                            watch_history=restrict_to_keys(watched, pairs, ["user_id", "movie_id"]))
-        write_batch(rating_outcomes(current, fresh, (batch_names, batch_titles)), f"{sink}/rating_outcomes",
-                    batch_id)
-        outcomes = read_batches(spark, f"{sink}/rating_outcomes", OUTCOME_SCHEMA).where(
-            F.col("batch_id") == batch_id).drop("batch_id")
-        parts = split_outcomes(current, outcomes)
-        write_batch(parts["watch_history"], f"{sink}/watch_history", batch_id)
-        write_batch(parts["ratings"], f"{sink}/ratings", batch_id)
-        write_batch(parts["rejects"], f"{sink}/rejects", batch_id)
-
-    return _start(requests_stream, process, checkpoint, available_now)
-
-
-def given_ratings(spark: SparkSession, sink: str) -> DataFrame:
-    """Every request decided by ``stream_give_rating`` so far, one row per request id."""
-    return read_batches(spark, f"{sink}/rating_outcomes", OUTCOME_SCHEMA).select(
-        "request_id", "user_id", "movie_id", "rating", "rated_at", "outcome")
-
-
-def _with_event_time(requests_stream: DataFrame, lateness: str) -> DataFrame:
-    """Event time for watermarks (which need TIMESTAMP, not TIMESTAMP_NTZ)."""
-    return (requests_stream.withColumn("_event_time", F.col("requested_at").cast("timestamp"))
-            .withWatermark("_event_time", lateness))
-
-
-HOURLY_DELTA = T.StructType([
-    T.StructField("hour", T.TimestampNTZType()), T.StructField("n_requests", T.LongType()),
-    T.StructField("n_users", T.LongType()), T.StructField("n_no_rating", T.LongType())])
-
-
-def stream_requests_per_hour(requests_stream: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days",
-                             available_now: bool = True) -> StreamingQuery:
-    """Per-hour request counts, each distinct request and (hour, user) counted once.
-
-    Two de-duplications keep their keys in the state store until the
-    watermark (the latest request time minus ``lateness``) passes, so a
-    redelivered request or a repeat user in the same hour is never counted
-    twice, and a request up to ``lateness`` late still counts in its own
-    hour.  Each batch writes only its increments; ``hourly_requests`` sums
-    them.
-    """
-    timed = _with_event_time(requests_stream, lateness).withColumn("hour", F.date_trunc("hour", "requested_at"))
-    requests = timed.dropDuplicatesWithinWatermark(["request_id"]).select(
-        "hour", F.lit(1).alias("req"), F.when(F.col("rating").isNull(), 1).otherwise(0).alias("no_rating"),
-        F.lit(0).alias("usr"))
-    users = timed.dropDuplicatesWithinWatermark(["hour", "username"]).select(
-        "hour", F.lit(0).alias("req"), F.lit(0).alias("no_rating"), F.lit(1).alias("usr"))
+        batch.dropDuplicates(["request_id"]).write.mode("append").parquet(log)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(F.col("hour").cast("timestamp_ntz").alias("hour")).agg(
-            F.sum("req").cast("bigint").alias("n_requests"), F.sum("usr").cast("bigint").alias("n_users"),
-            F.sum("no_rating").cast("bigint").alias("n_no_rating"))
-        write_batch(delta, sink, batch_id)
-
-    return _start(requests.unionByName(users), process, checkpoint, available_now)
-
-
-def hourly_requests(spark: SparkSession, sink: str) -> DataFrame:
-    """Final per-hour counts: the sum of every batch's increments."""
-    return read_batches(spark, sink, HOURLY_DELTA).groupBy("hour").agg(
-        F.sum("n_requests").cast("bigint").alias("n_requests"), F.sum("n_users").cast("bigint").alias("n_users"),
-        F.sum("n_no_rating").cast("bigint").alias("n_no_rating"))
-
-
-DAILY_TITLE_DELTA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("title", T.StringType()),
-    T.StructField("n_requests", T.LongType())])
+    writer = requests_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
-def stream_trending_titles(requests_stream: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days",
-                           available_now: bool = True) -> StreamingQuery:
-    """Per-day request counts per title, each distinct request once; see ``trending_titles``."""
-    unique = _with_event_time(requests_stream, lateness).dropDuplicatesWithinWatermark(["request_id"])
+def logged_requests(spark: SparkSession, log: str) -> DataFrame:
+    """Every request received so far, once, in the columns of ``rating_requests``."""
+    return read_if_present(spark, log, SCHEMAS["rating_requests"]).dropDuplicates(["request_id"])
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(F.to_date("requested_at").alias("day"), "title").agg(
-            F.count(F.lit(1)).alias("n_requests"))
-        write_batch(delta, sink, batch_id)
 
-    return _start(unique.select("requested_at", "title"), process, checkpoint, available_now)
+def settle_ratings(t: Tables, log: str, out: str) -> DataFrame:
+    """Apply all logged requests with the batch rules; return one outcome per request.
 
-
-def trending_titles(spark: SparkSession, sink: str, k: int = 5) -> DataFrame:
-    """Each day's ``k`` most-requested titles from the summed increments, ties by title."""
-    totals = read_batches(spark, sink, DAILY_TITLE_DELTA).groupBy("day", "title").agg(
-        F.sum("n_requests").cast("bigint").alias("n_requests"))
+    A request that arrives late can have a lower id than one already received
+    for the same pair, and the lowest id wins.  So decisions are made for the
+    log as a whole, against the ratings and history that the feed started
+    from, and written to a new run folder under ``out``: ``ratings`` and
+    ``watch_history`` rows to append, and ``rejects`` with their reason.
+    """
+    spark = t.ratings.sparkSession
+    run = f"{out}/run-{uuid.uuid4().hex[:12]}"
+    rating_outcomes(t, logged_requests(spark, log)).write.parquet(f"{run}/rating_outcomes")
+    parts = split_outcomes(t, spark.read.parquet(f"{run}/rating_outcomes"))
+    for name in ("watch_history", "ratings", "rejects"):
+        parts[name].write.parquet(f"{run}/{name}")
+    return parts["outcomes"]
+
+
+def hourly_requests(spark: SparkSession, log: str) -> DataFrame:
+    """Requests, distinct usernames and requests without a rating per hour of request time."""
+    return logged_requests(spark, log).groupBy(F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_distinct("username").alias("n_users"),
+        F.count_if(F.col("rating").isNull()).alias("n_no_rating"))
+
+
+def trending_titles(spark: SparkSession, log: str, k: int = 5) -> DataFrame:
+    """Each day's ``k`` most-requested titles, ties by title."""
+    totals = logged_requests(spark, log).groupBy(F.to_date("requested_at").alias("day"), "title").agg(
+        F.count(F.lit(1)).alias("n_requests"))
     order = Window.partitionBy("day").orderBy(F.desc("n_requests"), F.asc("title"))
     return (totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("day", F.col("rank").cast("int"), "title", "n_requests"))

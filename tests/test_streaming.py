@@ -6,12 +6,14 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from cinelake.operators import ratings as rating_ops
 from cinelake.operators import recommend
 from cinelake.schemas import SCHEMAS
 from cinelake.streaming import genres, history, requests
-from cinelake.streaming.common import read_batches, read_stream, run_to_end
+from cinelake.plans import jobs
+from cinelake.streaming.common import read_batches, read_if_present, read_stream, run_to_end
 from cinelake.tables import load_tables
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -23,9 +25,6 @@ PARTS = 5
 def _split(table: str, landing: str) -> list[str]:
     """Write the stored table as PARTS files in stored order, with increasing times."""
     data = pq.read_table(os.path.join(data_dir(SCALE), f"{table}.parquet"))
-    if table == "rating_requests":
-        # The feed delivers request ids in arrival order; the odd copy stores them shuffled.
-        data = data.sort_by("request_id")
     step = -(-data.num_rows // PARTS)
     files = []
     staging = landing + "-staging"
@@ -66,32 +65,39 @@ def test_stream_watch_history_equals_batch_trigger(spark, scratch_dir):
     assert_same(got, want)
 
 
-def test_stream_give_rating_equals_batch(spark, scratch_dir):
+def test_request_streams_equal_the_batch_results(spark, scratch_dir):
     t = load_tables(spark, data_dir(SCALE))
-    sink, ckpt = f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
+    log = f"{scratch_dir}/log"
     _run_twice(spark, "rating_requests", f"{scratch_dir}/in",
-               lambda s: requests.stream_give_rating(t, s, sink, ckpt))
-    got = requests.given_ratings(spark, sink).collect()
+               lambda s: requests.stream_requests(s, log, f"{scratch_dir}/ckpt"))
     want = rating_ops.give_rating(t)["outcomes"].collect()
-    assert_same(got, want)
-    appended = read_batches(spark, f"{sink}/ratings", SCHEMAS["ratings"]).count()
+    assert_same(requests.settle_ratings(t, log, f"{scratch_dir}/settled").collect(), want)
+    appended = spark.read.parquet(f"{scratch_dir}/settled/*/ratings").count()
     assert appended == sum(1 for r in want if r["outcome"] == "accepted")
-
-
-def test_stream_requests_per_hour(spark, scratch_dir):
-    sink, ckpt = f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
-    _run_twice(spark, "rating_requests", f"{scratch_dir}/in",
-               lambda s: requests.stream_requests_per_hour(s, sink, ckpt))
-    got = requests.hourly_requests(spark, sink).collect()
-    assert_same(got, duck(data_dir(SCALE)).execute(requests.STREAM_REQUESTS_PER_HOUR_SQL).fetchall())
-
-
-def test_stream_trending_titles(spark, scratch_dir):
-    sink, ckpt = f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
-    _run_twice(spark, "rating_requests", f"{scratch_dir}/in",
-               lambda s: requests.stream_trending_titles(s, sink, ckpt))
-    got = requests.trending_titles(spark, sink).collect()
-    assert_same(got, duck(data_dir(SCALE)).execute(requests.STREAM_TRENDING_TITLES_SQL).fetchall())
+    batch = duck(data_dir(SCALE))
+    assert_same(requests.hourly_requests(spark, log).collect(),
+                batch.execute(requests.STREAM_REQUESTS_PER_HOUR_SQL).fetchall())
+    assert_same(requests.trending_titles(spark, log).collect(),
+                batch.execute(requests.STREAM_TRENDING_TITLES_SQL).fetchall())
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, scratch_dir):
+    names = ["users", "movie", "genre", "movie_genre", "ratings", "watch_history", "rating_requests"]
+    for name in names:
+        table = load_tables(spark, data_dir(SCALE))[name]
+        table.repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.stream_watch_history, jobs.stream_give_rating, jobs.stream_requests_per_hour,
+                jobs.stream_trending_titles, jobs.stream_favourite_genre):
+        rows = [r.asDict() for r in job(spark, scratch_dir).drop("watched_at").collect()]
+        want = [r.asDict() for r in job(spark, data_dir(SCALE)).drop("watched_at").collect()]
+        assert rows and sorted(map(str, rows)) == sorted(map(str, want)), job.__name__
+
+
+def test_only_a_missing_path_counts_as_no_rows(spark, scratch_dir):
+    schema = SCHEMAS["ratings"]
+    assert read_if_present(spark, f"{scratch_dir}/none", schema).count() == 0
+    with pytest.raises(Exception):
+        read_if_present(spark, "nosuchscheme://x/y", schema).count()
 
 
 def test_stream_favourite_genre_equals_batch(spark, scratch_dir):
