@@ -1,30 +1,34 @@
 """Exact n-gram Jaccard join: link texts that share most of their word n-grams.
 
 Each text is a set of n-gram hashes in one global order, frequent ones last.
-Two sets that are similar enough have one of their first members in common,
-so only these are compared between texts.  Texts that share one form a group
-around its smallest id, and a group's sets are joined in a prefix tree: a
-probe walks down it, carries the overlap along shared paths and leaves a
-subtree as soon as what is left can't reach the threshold.
-
-Equal sets are one class from the start, and within a group only links
-between sets that aren't connected yet are looked for.  So neither copies nor
-near copies are ever expanded into all pairs.
+Two sets that are similar enough have one of their first members in common.
+So these members make groups, each around its smallest id, and only sets of
+one group are compared:
+
+1. by outlines, which count a set's members in a few bins and so bound what
+   two sets can share;
+2. in a prefix tree of whole sets, for the few that outlines leave together.
+   A probe walks down the tree, carries the overlap along shared paths and
+   leaves a subtree as soon as what is left can't reach the threshold.
+
+Equal sets are one from the start, and within a group only links between sets
+that aren't connected yet are looked for.  So neither copies nor near copies
+are ever expanded into all pairs.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from cinelake.functions.components import connected_components
+from cinelake.llm.packed import packed, parts_of, unpacked
 from cinelake.llm.text import hashes, map_texts, slices, utf8, word_ngrams, words
 from cinelake.session import cut_lineage
 
@@ -38,8 +42,12 @@ STANDS_OUT = 4
 LEAST_REPORTED = 16
 # The high bits of an ordered n-gram hold its frequency class.
 CLASS_BITS = 6
-# N-grams of the sets that one task joins at once.
-GROUP_NGRAMS = 2_000_000
+# First members of the sets that one task groups.
+BLOCK_NGRAMS = 500_000
+# Numbers (n-grams or outlines) of the sets that one task compares.
+GROUP_NUMBERS = 2_000_000
+# An outline has two to the power of this many bins at least.
+LEAST_BITS = 5
 # Tree nodes hold at most so many n-grams, so that a hopeless path ends soon.
 SEGMENT = 64
 # Sets of a group that are compared with all others before its largest component is set apart.
@@ -47,9 +55,7 @@ FULL_PROBES = 8
 # Ids up to this number (16 MB) are broadcast to pick rows; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
-SET = StructType([StructField("n_shingles", LongType()), StructField("_set_a", LongType()),
-                  StructField("_set_b", LongType()), StructField("_first", ArrayType(LongType()))])
-FULL = StructType([StructField("_set", ArrayType(LongType()))])
+REQUESTS = "_part bigint, _block bigint, grams binary, low binary, more binary"
 LINKS = "src bigint, dst bigint"
 
 
@@ -149,12 +155,68 @@ class PrefixTree:
                     work.append((child, shared, end, 0))
 
 
-def link_sets(ids: list[int], sets: list[np.ndarray], targets: list[int], probes: list[int],
-              percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets of a group which similar pairs of a probe and a target connect.
+def tree_matches(sets: list[np.ndarray], targets: list[int], percent: int) -> Callable:
+    """Matches of whole sets, by a prefix tree over the targets."""
+    tree = PrefixTree([sets[i] for i in targets])
+    return lambda i, skip: tree.similar(sets[i], percent, skip)
+
+
+def outlines(grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's size and its members' counts in bins of one byte, and where each outline begins.
+
+    The number of bins is a power of two and at least a quarter of the size,
+    so that a bin holds few members.  Eight bins make a number.  If a bin
+    had 255 members or more, all bins of the set are full.
+    """
+    size = np.diff(first)
+    bits = np.maximum(np.ceil(np.log2(np.maximum(size, 1) / 4)).astype(np.int64), LEAST_BITS)
+    begin = np.concatenate([[0], np.cumsum(8 + (1 << bits))])
+    spread = grams * np.uint64(0xD6E8FEB86659FD93)
+    bin_ = (spread >> np.repeat(64 - bits, size).astype(np.uint64)).astype(np.int64)
+    count = np.bincount(np.repeat(begin[:-1] + 8, size) + bin_, minlength=begin[-1])
+    for i in np.unique(np.searchsorted(begin, np.flatnonzero(count >= 255), side="right") - 1):
+        count[begin[i] + 8:begin[i + 1]] = 255
+    out = count.astype(np.uint8).view(np.int64)
+    out[begin[:-1] // 8] = size
+    return out, begin // 8
+
+
+def outline_matches(sets: list[np.ndarray], targets: list[int], percent: int) -> Callable:
+    """Sets that may be similar: at best, they share the smaller count of every bin.
+
+    Neighbouring bins add up to one of an outline with half as many.  Similar
+    sets differ by one halving at most.
+    """
+    size = np.array([int(x[0]) for x in sets])
+    bins = [x[1:].view(np.uint8).astype(np.int16) for x in sets]
+    half = lambda x: x.reshape(*x.shape[:-1], -1, 2).sum(axis=-1, dtype=np.int16)
+    by_length: dict[int, list[int]] = {}
+    for k, i in enumerate(targets):
+        by_length.setdefault(len(bins[i]), []).append(k)
+    tables = {n: (np.array(ks), np.array([bins[targets[k]] for k in ks])) for n, ks in by_length.items()}
+    halves = {n: half(table) for n, (_, table) in tables.items()}
+
+    def matches(i: int, skip: Callable[[int], bool]) -> Iterator[int]:
+        n = len(bins[i])
+        for m, table, own in ((n, tables, bins[i]), (n // 2, tables, half(bins[i])), (2 * n, halves, bins[i])):
+            if m in tables:
+                ks = tables[m][0]
+                counts = table[m][1] if table is tables else table[m]
+                other = size[np.array(targets)[ks]]
+                shared = np.minimum(counts, own).sum(axis=1, dtype=np.int64)
+                full = (tables[m][1][:, 0] == 255) | (bins[i][0] == 255)
+                shared = np.where(full, np.minimum(other, size[i]), np.minimum(shared, np.minimum(other, size[i])))
+                for k in ks[100 * shared >= percent * (other + size[i] - shared)].tolist():
+                    if not skip(k):
+                        yield k
+    return matches
+
+
+def link_group(ids: list[int], targets: list[int], probes: list[int], matches: Callable) -> Iterable[tuple[int, int]]:
+    """Links that connect all sets of a group which matching pairs of a probe and a target connect.
 
     If all sets are both, the first few probes mostly connect nearly all of
-    them.  Members of that one component needn't be probed against each
+    them.  Members of that one component needn't be compared with each
     other, so only the others go on.
     """
     root = list(range(len(ids)))
@@ -165,21 +227,18 @@ def link_sets(ids: list[int], sets: list[np.ndarray], targets: list[int], probes
             i = root[i]
         return i
 
-    tree = PrefixTree([sets[i] for i in targets])
-    links = []
-    whole = set(targets) == set(probes)
+    whole = targets == probes
     settled = None
     for count, i in enumerate(probes):
         if whole and count == FULL_PROBES:
             settled = Counter(map(find, targets)).most_common(1)[0][0]
         if settled is not None and find(i) == find(settled):
             continue
-        for k in tree.similar(sets[i], percent, lambda k: find(targets[k]) == find(i)):
+        for k in matches(i, lambda k: find(targets[k]) == find(i)):
             j = targets[k]
             if find(i) != find(j):
                 root[find(j)] = find(i)
-                links.append((ids[i], ids[j]))
-    return links
+                yield ids[i], ids[j]
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = WORDS,
@@ -194,107 +253,198 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     of equal texts, or to none (null), and links nothing itself.  Different
     texts under one key may count as linked.
     """
-    spark = docs.sparkSession
-    source = docs.select(F.col(key).cast("bigint").alias("_key"), F.col(text).alias("_body"))
-    classes = spark.sparkContext.broadcast(frequency_classes(docs, text, n))
-
-    def describe(texts: pa.Array) -> list[pa.Array]:
-        grams, first = ngram_sets(texts, n, classes.value)
-        size = np.diff(first)
-        total = [np.concatenate([[np.uint64(0)], np.cumsum(g)]) for g in
-                 (grams * np.uint64(0x9E3779B97F4A7C15), (grams ^ (grams >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93))]
-        # Similar sets share one of so many first members.
-        lead = np.where(size > 0, size - -(-size * percent // 100) + 1, 0)
-        begin = np.concatenate([[0], np.cumsum(lead)])
-        at = np.repeat(first[:-1] - begin[:-1], lead) + np.arange(begin[-1])
-        return [pa.array(size), *(pa.array((t[first[1:]] - t[first[:-1]]).view(np.int64)) for t in total),
-                pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(grams[at].view(np.int64)))]
-
-    described = cut_lineage(map_texts(source, "_body", SET, describe, keep=["_key"]))
+    source = docs.select(F.col(key).cast("bigint").alias("_key"), F.col(text).cast("string").alias("_text"))
+    classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(source, "_text", n))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int, int]] = set()
+        for batch in batches:
+            for part in slices(batch, "_text"):
+                grams, first = ngram_sets(part.column(1), n, classes.value)
+                size = np.diff(first)
+                prints = [np.diff(np.concatenate([[np.uint64(0)], np.cumsum(g)])[first]).view(np.int64) for g in
+                          (grams * np.uint64(0x9E3779B97F4A7C15),
+                           (grams ^ (grams >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93))]
+                # Of equal sets, a task hands on the members of one alone.
+                new = np.zeros(len(size), bool)
+                for i, mark in enumerate(zip(size.tolist(), prints[0].tolist(), prints[1].tolist())):
+                    if mark[0] and part.column(0)[i].is_valid and mark not in seen:
+                        seen.add(mark)
+                        new[i] = True
+                # Similar sets share one of so many first members.
+                lead = np.where(new, size - -(-size * percent // 100) + 1, 0)
+                begin = np.concatenate([[0], np.cumsum(lead)])
+                at = np.repeat(first[:-1] - begin[:-1], lead) + np.arange(begin[-1])
+                drawn, at_outline = outlines(grams, first)
+                width = np.diff(at_outline)
+                drawn = drawn[np.repeat(new, width)]
+                at_outline = np.concatenate([[0], np.cumsum(width * new)])
+                listed = lambda offsets, x: pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(x))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(size), *map(pa.array, prints), listed(begin, grams[at].view(np.int64)),
+                     listed(at_outline, drawn)],
+                    names=["_key", "n_shingles", "_set_a", "_set_b", "_first", "_outline"])
+
+    described = cut_lineage(source.mapInArrow(
+        describe, "_key bigint, n_shingles bigint, _set_a bigint, _set_b bigint, _first array<bigint>, _outline array<bigint>"))
     same = ["n_shingles", "_set_a", "_set_b"]
-    filled = described.where((F.col("n_shingles") > 0) & F.col("_key").isNotNull())
-    classes_of = cut_lineage(filled.groupBy(*same).agg(F.min("_key").alias("_class")))
-
-    # One text stands for each class; the first members it shares with others make groups.
-    alone = filled.join(classes_of, same).where("_key = _class")
-    first = alone.select("_key", F.explode("_first").alias("_gram"))
-    shared = first.groupBy("_gram").agg(F.min("_key").alias("_leader"), F.max("_key").alias("_other")).where(
-        "_leader != _other").select("_gram", "_leader")
-    grouped = cut_lineage(first.join(shared, "_gram").select("_leader", "_key").distinct())
-    picked = cut_lineage(grouped.select("_key").distinct())
-    if picked.count() <= BROADCAST_IDS:
-        picked = F.broadcast(picked)
+    classes_of = cut_lineage(described.where("n_shingles > 0 AND _key IS NOT NULL").groupBy(*same).agg(
+        F.min("_key").alias("_class")))
+    distinct = described.where(F.size("_first") > 0)
+
+    grouped = cut_lineage(_share_first(distinct))
+    near = connected_components(_join_groups(grouped, _pick(distinct.select("_key", F.col("_outline").alias("_set")), grouped),
+                                             outline_matches, percent))
+    near = cut_lineage(near.select(F.col("component").alias("_leader"), F.col("node").alias("_key")))
 
     def whole(texts: pa.Array) -> list[pa.Array]:
         grams, begin = ngram_sets(texts, n, classes.value)
         return [pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(grams.view(np.int64)))]
 
-    sets = cut_lineage(map_texts(source.join(picked, "_key", "left_semi"), "_body", FULL, whole, keep=["_key"]))
-    sizes = alone.select("_key", "n_shingles").distinct()
-    found = connected_components(_join_groups(grouped.join(sizes, "_key"), sets, percent))
+    sets = map_texts(_pick(source, near), "_text", StructType([StructField("_set", ArrayType(LongType()))]), whole,
+                     keep=["_key"])
+    links = _join_groups(near, sets, tree_matches, percent).unionByName(
+        distinct.join(classes_of, same).where("_key != _class").select(F.col("_key").alias("src"), F.col("_class").alias("dst")))
+    found = connected_components(links)
     return (described.select("_key", *same).join(classes_of, same, "left")
             .join(found, F.col("_class") == F.col("node"), "left")
             .select(F.col("_key").alias(key), "n_shingles", F.coalesce("component", "_class", "_key").alias("component_id")))
 
 
-def _join_groups(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within each group (_leader, _key, n_shingles), whose sets are joined in bounded parts.
+def small_keys(keys: DataFrame) -> DataFrame:
+    """Written-out rows of single ids, marked for broadcast if there are few enough."""
+    keys = cut_lineage(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys
+
+
+def _pick(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows whose _key is among ``members``."""
+    return rows.join(small_keys(members.select("_key").distinct()), "_key", "left_semi")
+
+
+def _share_first(distinct: DataFrame) -> DataFrame:
+    """(_leader, _key) for each set and each of its first members that another set has too.
+
+    The leader is the smallest key that has the member.  Blocks of sets ask
+    for their members with the smallest key of their own, so even a member
+    that very many sets share reaches its partition once for each block.
+    """
+    parts = int((distinct.agg(F.sum(F.size("_first"))).first()[0] or 0) // BLOCK_NGRAMS) + 1
+    blocks = distinct.select("_key", "_set_a", "_set_b", "_first", F.pmod("_set_a", F.lit(parts)).alias("_block")).repartition(
+        "_block")
+
+    def members(table: pa.Table) -> tuple[np.ndarray, ...]:
+        """Distinct members in order, the keys that have them, and where each member's keys begin."""
+        table = table.combine_chunks().sort_by([(c, "ascending") for c in ("_set_a", "_set_b", "_key")])
+        a, b = (np.asarray(table[c]) for c in ("_set_a", "_set_b"))
+        new = np.ones(len(a), bool)  # several tasks may have handed on the same set
+        new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+        table = table.filter(pa.array(new)).combine_chunks()
+        lists = table["_first"].combine_chunks()
+        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+        grams = np.asarray(lists.flatten()).view(np.uint64)
+        grams = (grams << np.uint64(CLASS_BITS)) | (grams >> np.uint64(64 - CLASS_BITS))  # spreads over the partitions
+        keys = np.repeat(np.asarray(table["_key"]), np.diff(np.asarray(lists.offsets)))
+        order = np.lexsort((keys, grams))
+        grams, keys = grams[order], keys[order]
+        first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        return grams[first], keys, first
+
+    def ask(table: pa.Table) -> pa.Table:
+        grams, keys, first = members(table)
+        low, high = keys[first], keys[np.append(first[1:], len(keys)) - 1]
+        at = np.searchsorted(parts_of(grams, parts), np.arange(parts + 1))
+        cut = lambda x: pa.array([packed(x[a:b]) for a, b in zip(at, at[1:])], pa.binary())
+        return pa.table([pa.array(range(parts), pa.int64()), pa.array([table["_block"][0].as_py()] * parts, pa.int64()),
+                         cut(grams), cut(low), cut(high != low)], names=["_part", "_block", "grams", "low", "more"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        """Whether another set has the member, and the smallest key of all that have it."""
+        rows = table.to_pylist()
+        grams, low, more = (np.concatenate([unpacked(r[c]) for r in rows]) for c in ("grams", "low", "more"))
+        found, where, count = np.unique(grams, return_inverse=True, return_counts=True)
+        least = np.full(len(found), np.iinfo(np.int64).max)
+        np.minimum.at(least, where, low.view(np.int64))
+        shared = ((count > 1)[where]) | (more > 0)
+        at = np.concatenate([[0], np.cumsum([len(r["grams"]) // 8 for r in rows])])
+        leaders = [packed(least[where[a:b]][shared[a:b]]) for a, b in zip(at, at[1:])]
+        return pa.table([table["_part"], table["_block"], pa.array([np.packbits(shared[a:b]).tobytes() for a, b in zip(at, at[1:])]),
+                         pa.array(leaders, pa.binary()), pa.array([b""] * len(rows), pa.binary())], names=table.column_names)
+
+    def group(table: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, keys, first = members(table)
+        at = np.searchsorted(parts_of(grams, parts), np.arange(parts + 1))
+        leader, shared = np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
+        for row in answers.to_pylist():
+            a, b = at[row["_part"]], at[row["_part"] + 1]
+            shared[a:b] = np.unpackbits(np.frombuffer(row["grams"], np.uint8), count=b - a)
+            leader[a:b][shared[a:b]] = unpacked(row["low"]).view(np.int64)
+        count = np.diff(np.append(first, len(keys)))
+        keep = np.repeat(shared, count)
+        pairs = np.unique(np.stack([np.repeat(leader, count)[keep], keys[keep]]), axis=1)
+        return pa.table([pa.array(pairs[0]), pa.array(pairs[1])], names=["_leader", "_key"])
+
+    answers = blocks.groupBy("_block").applyInArrow(ask, REQUESTS).groupBy("_part").applyInArrow(answer, REQUESTS)
+    return blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(group, "_leader bigint, _key bigint").distinct()
+
+
+def _join_groups(grouped: DataFrame, sets: DataFrame, matcher: Callable, percent: int) -> DataFrame:
+    """Links within each group (_leader, _key), whose sets (_key, _set) are compared in bounded parts.
 
     A group that fits into one part is joined whole.  A larger one is split
     into blocks, and its leader's set is compared with each.  Only members
     not linked to the leader are then compared with all blocks.
     """
-    sizes = grouped.groupBy("_leader").agg(F.ceil(F.sum("n_shingles") / GROUP_NGRAMS).alias("_blocks"))
-    total = grouped.agg(F.sum("n_shingles")).first()[0] or 0
-    tasks = int(total // GROUP_NGRAMS) + 1
-    placed = cut_lineage(grouped.join(sizes, "_leader").withColumn(
-        "_block", F.pmod(F.xxhash64("_key"), F.col("_blocks"))))
+    sets = cut_lineage(sets)
+    sized = grouped.join(sets.select("_key", F.size("_set").alias("_size")), "_key")
+    blocks = sized.groupBy("_leader").agg(F.ceil(F.sum("_size") / GROUP_NUMBERS).alias("_blocks"), F.sum("_size").alias("_n"))
+    blocks = cut_lineage(blocks)
+    tasks = int((blocks.agg(F.sum("_n")).first()[0] or 0) // GROUP_NUMBERS) + 1
+    placed = grouped.join(blocks, "_leader").withColumn("_block", F.pmod(F.xxhash64("_key"), F.col("_blocks")))
+    columns = ["_leader", "_block", "_probes", "_key", "_target", "_probe"]
+
+    def join(table: pa.Table) -> pa.Table:
+        """Join the sets of equal (_leader, _block, _probes); a row is a target, a probe or both."""
+        table = table.sort_by([(c, "ascending") for c in columns[:4]]).combine_chunks()
+        codes = np.array([np.asarray(table[c]) for c in columns[:3]])
+        bounds = np.flatnonzero(np.any(np.diff(codes, axis=1, prepend=codes[:, :1] - 1), axis=0))
+        keys = np.asarray(table["_key"]).tolist()
+        target, probe = (np.asarray(table[c].combine_chunks().cast(pa.uint8())) for c in ("_target", "_probe"))
+        lists = table["_set"].combine_chunks()
+        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+        numbers, at = np.asarray(lists.flatten()).view(np.uint64), np.asarray(lists.offsets)
+        at = at - at[0]
+        links = []
+        for lo, hi in zip(bounds, [*bounds[1:], len(keys)]):
+            targets, probes = (np.flatnonzero(x[lo:hi]).tolist() for x in (target, probe))
+            if targets and probes and hi > lo + 1:
+                own = [numbers[at[i]:at[i + 1]] for i in range(lo, hi)]
+                links += link_group(keys[lo:hi], targets, probes, matcher(own, targets, percent))
+        src, dst = zip(*links) if links else ((), ())
+        return pa.table([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
     def run(rows: DataFrame) -> DataFrame:
-        """Join the sets of equal (_leader, _block, _probes); a row may be a target, a probe or both."""
-        schema = "_part int, _leader bigint, _block bigint, _probes bigint, _key bigint, _target boolean, _probe boolean, " \
-                 "_set array<bigint>"
-
-        def join(table: pa.Table) -> pa.Table:
-            table = table.combine_chunks().sort_by([(c, "ascending") for c in ("_leader", "_block", "_probes", "_key")])
-            codes = np.array([np.asarray(table[c]) for c in ("_leader", "_block", "_probes")])
-            bounds = np.flatnonzero(np.any(np.diff(codes, axis=1, prepend=codes[:, :1] - 1), axis=0))
-            keys = np.asarray(table["_key"]).tolist()
-            target, probe = (np.asarray(table[c].combine_chunks().cast(pa.uint8())) for c in ("_target", "_probe"))
-            column = table["_set"].combine_chunks()
-            flat, at = np.asarray(column.flatten()).view(np.uint64), np.asarray(column.offsets)
-            at = at - at[0]
-            links = []
-            for lo, hi in zip(bounds, [*bounds[1:], len(keys)]):
-                links += link_sets(keys[lo:hi], [flat[at[i]:at[i + 1]] for i in range(lo, hi)],
-                                   np.flatnonzero(target[lo:hi]).tolist(), np.flatnonzero(probe[lo:hi]).tolist(), percent)
-            src, dst = zip(*links) if links else ((), ())
-            return pa.table([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
-
-        part = F.pmod(F.xxhash64("_leader", "_block", "_probes"), F.lit(tasks)).cast("int")
-        full = rows.join(sets, "_key").select(part.alias("_part"), *[c.split()[0] for c in schema.split(", ")[1:]])
-        return full.groupBy("_part").applyInArrow(join, LINKS)
-
-    yes, no = F.lit(True), F.lit(False)
-    small = placed.where("_blocks = 1").select("_leader", "_block", F.lit(0).cast("bigint").alias("_probes"), "_key",
-                                               yes.alias("_target"), yes.alias("_probe"))
-    large = cut_lineage(placed.where("_blocks > 1"))
-    if large.isEmpty():
-        return cut_lineage(run(small))
-    blocks = large.select("_leader", "_blocks").distinct().select(
-        "_leader", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)).alias("_block"))
-    leaders = blocks.select("_leader", "_block", F.lit(-1).cast("bigint").alias("_probes"), F.col("_leader").alias("_key"),
-                            no.alias("_target"), yes.alias("_probe"))
-    around = large.where("_key != _leader").select("_leader", "_block", F.lit(-1).cast("bigint").alias("_probes"), "_key",
-                                                   yes.alias("_target"), no.alias("_probe"))
-    near = cut_lineage(run(small.unionByName(leaders).unionByName(around)))
-    linked = near.select(F.col("src").alias("_leader"), F.col("dst").alias("_key")).distinct()
-    apart = cut_lineage(large.where("_key != _leader").join(linked, ["_leader", "_key"], "left_anti"))
-    probes = apart.select("_leader", F.col("_block").alias("_probes"), "_key").join(blocks, "_leader").select(
-        "_leader", "_block", "_probes", "_key", no.alias("_target"), yes.alias("_probe"))
-    facing = apart.select("_leader", F.col("_block").alias("_probes")).distinct()
-    others = large.join(facing, "_leader").select("_leader", "_block", "_probes", "_key", yes.alias("_target"), no.alias("_probe"))
-    return near.unionByName(cut_lineage(run(probes.unionByName(others))))
+        part = F.pmod(F.xxhash64("_leader", "_block", "_probes"), F.lit(tasks)).alias("_part")
+        return cut_lineage(rows.join(sets, "_key").select(part, *columns, "_set").groupBy("_part").applyInArrow(join, LINKS))
+
+    def role(rows: DataFrame, target: bool, probe: bool, probes="_probes", key="_key") -> DataFrame:
+        number = F.lit(probes).cast("bigint") if isinstance(probes, int) else F.col(probes)
+        return rows.select("_leader", "_block", number.alias("_probes"), F.col(key).alias("_key"),
+                           F.lit(target).alias("_target"), F.lit(probe).alias("_probe"))
+
+    small = role(placed.where("_blocks = 1"), True, True, probes=0)
+    split = blocks.where("_blocks > 1")
+    if split.isEmpty():
+        return run(small)
+    large = cut_lineage(placed.where("_blocks > 1 AND _key != _leader"))
+    all_blocks = split.select("_leader", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)).alias("_block"))
+    near = run(small.unionByName(role(all_blocks, False, True, probes=-1, key="_leader"))
+               .unionByName(role(large, True, False, probes=-1)))
+    linked = near.select(F.col("src").alias("_leader"), F.col("dst").alias("_key"))
+    apart = cut_lineage(large.join(linked, ["_leader", "_key"], "left_anti").withColumnRenamed("_block", "_probes"))
+    probes = role(apart.select("_leader", "_probes", "_key").join(all_blocks, "_leader"), False, True)
+    facing = apart.select("_leader", "_probes").distinct()
+    return near.unionByName(run(probes.unionByName(role(large.join(facing, "_leader"), True, False))))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
