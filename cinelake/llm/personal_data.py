@@ -59,13 +59,13 @@ def luhn(digits: str) -> bool:
 
 
 def valid(kind: str, found: str) -> bool:
-    """The condition that a match of a kind's pattern must meet."""
+    """The condition that text of a kind's form must meet."""
     digits = _NOT_DIGIT.sub("", found)
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return bool(IP.fullmatch(found)) and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
     if kind == "card":
         return 12 <= len(digits) <= 19 and luhn(digits)
-    return kind == "email" or 9 <= len(digits) <= 15
+    return bool(EMAIL.fullmatch(found)) if kind == "email" else 9 <= len(digits) <= 15
 
 
 def pattern_spans(text: str, at_words: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -125,7 +125,7 @@ class Nodes:
             elif re.search("[^0-9+().-]", core):
                 shape, key = "word", None
             else:
-                shape = "ip" if IP.fullmatch(core) and valid("ip", core) else _DIGIT.sub("9", core[:24])
+                shape = "ip" if valid("ip", core) else _DIGIT.sub("9", core[:24])
                 shape += "*" * (len(digits) >= 12 and luhn(digits))
                 key = digits if len(digits) >= KEY_DIGITS else None
             self.doc.append(doc)
@@ -157,7 +157,7 @@ class SkipChainField:
         prior = labels / labels.sum()
         self.shapes = {s: np.log((n + SMOOTHING * prior) / (n.sum() + SMOOTHING))
                        for s, n in table.items() if n.sum() >= LEAST_SHAPES}
-        self.unseen = np.log(prior)
+        self.unseen = np.log((prior + np.eye(k)[0]) / 2)  # a rare shape is no evidence of an entity
         self.neighbours = _attraction(neighbours)
         self.repeats = _attraction(repeats + repeats.T)
 
@@ -208,15 +208,11 @@ class SkipChainField:
                 open_span = (nodes.doc[i], nodes.start[i], nodes.end[i], kind)
             found.append(open_span)
         for doc, start, end, kind in found:
-            if valid(KINDS[kind], texts[doc].as_py()[start:end] if kind != 1 else _ip(texts[doc].as_py()[start:end])):
+            if valid(KINDS[kind], texts[doc].as_py()[start:end]):
                 out[doc].append((start, end, kind, True))
         return [sorted(s, key=lambda x: (x[0], x[2])) for s in out]
 
 
-def _ip(found: str) -> str:
-    return found if IP.fullmatch(found) else "999"
-
-
 def _attraction(pairs: np.ndarray) -> np.ndarray:
     """How much more often two labels meet than by chance, in logarithms."""
     p = (pairs + SMOOTHING) / (pairs + SMOOTHING).sum()
