@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.packed import packed, parts_of, unpacked
 from cinelake.llm.text import hashes, mixed, utf8, words
 from cinelake.session import cut_lineage
 
 # Text of one block, and so of what a task holds.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 # Blocks of a small corpus; with one alone, there would be no others to judge it by.
 LEAST_BLOCKS = 8
 # Ends each text, and stands before its first word.
@@ -55,11 +56,6 @@ def pair_hashes(own: np.ndarray, before: np.ndarray) -> np.ndarray:
     return mixed(mixed(before) + own * np.uint64(3))
 
 
-def parts_of(hashed: np.ndarray, parts: int) -> np.ndarray:
-    """The partition of each hash, which rises with the hash."""
-    return ((hashed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-
-
 def count_distinct(hashed: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct hashes in order, how often each occurs where ``learned`` is true, and each token's place among them."""
     order = np.argsort(hashed)
@@ -115,17 +111,6 @@ def _level(ratio: np.ndarray) -> np.ndarray:
     return np.where(ratio > 0, np.rint(STEPS * np.log2(np.maximum(ratio, 1))), LEVELS).astype(np.int64)
 
 
-def _packed(values: np.ndarray, size: int = 8) -> bytes:
-    """The low ``size`` bytes of each value, byte by byte of all values, which compresses well when sorted."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
-
-
-def _unpacked(data: bytes, size: int = 8) -> np.ndarray:
-    out = np.zeros((len(data) // size, 8), np.uint8)
-    out[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
-    return out.view("<u8").ravel().astype(np.uint64)
-
-
 def add_up(table: pa.Table) -> pa.Table:
     """Total one partition's counts, and tell every block where they differ from its own.
 
@@ -135,14 +120,14 @@ def add_up(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     columns = {}
     for name, count, size in (("words", "word_counts", 8), ("pairs", "pair_counts", PAIR_BYTES)):
-        keys = [_unpacked(r[name], size) for r in rows]
-        own = np.concatenate([_unpacked(r[count]) for r in rows]).astype(np.int64)
+        keys = [unpacked(r[name], size) for r in rows]
+        own = np.concatenate([unpacked(r[count]) for r in rows]).astype(np.int64)
         distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(where, own, len(distinct)).astype(np.int64)[where]
         at = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
         changed = [total[a:b] != own[a:b] for a, b in zip(at, at[1:])]
         columns[name] = [np.packbits(c).tobytes() for c in changed]
-        columns[count] = [_packed(total[a:b][c]) for a, b, c in zip(at, at[1:], changed)]
+        columns[count] = [packed(total[a:b][c]) for a, b, c in zip(at, at[1:], changed)]
     return _requests([r["_part"] for r in rows], [r["_block"] for r in rows], columns)
 
 
@@ -170,7 +155,7 @@ class Block:
         for row in answers:
             a, b = at[row["_part"]], at[row["_part"] + 1]
             changed = np.unpackbits(np.frombuffer(row[name], np.uint8), count=b - a).astype(bool)
-            total[a:b][changed] = _unpacked(row[counts])
+            total[a:b][changed] = unpacked(row[counts])
         return total[place], (total - own)[place]
 
 
@@ -195,8 +180,8 @@ def score_texts(docs: DataFrame, learned: str, key: str = "doc_id", text: str =
         columns = {}
         for name, count, width in (("words", "word_counts", 8), ("pairs", "pair_counts", PAIR_BYTES)):
             distinct, counts, _, at = block.grams[name]
-            columns[name] = [_packed(distinct[a:b], width) for a, b in zip(at, at[1:])]
-            columns[count] = [_packed(counts[a:b]) for a, b in zip(at, at[1:])]
+            columns[name] = [packed(distinct[a:b], width) for a, b in zip(at, at[1:])]
+            columns[count] = [packed(counts[a:b]) for a, b in zip(at, at[1:])]
         return _requests(list(range(parts)), [table["_block"][0].as_py()] * parts, columns)
 
     key_type = source.schema["_key"].dataType.simpleString()

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 # Bytes of text handled at once by a task.
 SLICE_BYTES = 1 << 21
+# Bytes that are hashed at once.
+HASHED_BYTES = 1 << 19
 # Words are runs of bytes other than these; UTF-8 never uses them inside a character.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -106,21 +108,31 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
-    """A 64-bit hash of each byte range, with A-Z read as a-z by default.
+    """A 64-bit hash of each byte range, with A-Z read as a-z by default; ranges must be in order.
 
     Differences of one running polynomial sum give every range's value, and
-    the inverse power moves it to the range's own start.
+    the inverse power moves it to the range's own start.  Sums run over
+    ``HASHED_BYTES`` at a time.
     """
-    while len(_powers[0]) < len(data) + 1:
-        size = max(len(data) + 1, 2 * len(_powers[0]))
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    values = (_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values * _powers[0][:len(data)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * _powers[1][starts])
+    out = np.empty(len(starts), np.uint64)
+    cuts = np.append(np.unique(np.searchsorted(starts, np.arange(0, len(data), HASHED_BYTES))), len(starts))
+    for a, b in zip(cuts, cuts[1:]):
+        if a == b:
+            continue
+        base = starts[a]
+        part = data[base:ends[b - 1]]
+        if len(_powers[0]) < len(part) + 1:
+            for i, factor in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+                steps = np.full(len(part) + 1024, factor, np.uint64)
+                steps[0] = 1
+                _powers[i] = np.multiply.accumulate(steps)
+        values = (_LOWER[part] if lower else part).astype(np.uint64)
+        values += np.uint64(1)
+        values *= _powers[0][:len(part)]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(values, out=total[1:])
+        out[a:b] = (total[ends[a:b] - base] - total[starts[a:b] - base]) * _powers[1][starts[a:b] - base]
+    return mixed(out)
 
 
 def word_ngrams(hashed: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
