@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from cinelake.functions.components import connected_components
 from cinelake.operators.recommend import follow_edges
 from cinelake.session import cut_lineage
 from cinelake.tables import Tables
 
+# Followed ids that one row of the ranking's edges holds.
+EDGE_BLOCK = 10_000
+
 
 def most_followed_users(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` stored users with the most distinct followers (self-follows excluded)."""
@@ -64,90 +69,62 @@ def follow_suggestions(t: Tables, k: int = 10) -> DataFrame:
             .select("user_id", F.col("rank").cast("int"), "suggested_id", "score"))
 
 
-def follow_components(t: Tables, max_iterations: int = 200) -> DataFrame:
-    """Connected components of the undirected follow graph over stored users.
-
-    Min-label propagation with pointer jumping: every round a node takes
-    the smallest label among itself and its neighbours, then the label of
-    its label.  Labels only decrease and stay inside the component, and the
-    loop stops when no label changes.
-    """
-    users = t.users.select(F.col("id").alias("node")).distinct()
-    e = follow_edges(t, self_follows=False)
-    und = cut_lineage(
-        e.select(F.col("follower_id").alias("src"), F.col("followed_id").alias("dst"))
-        .unionByName(e.select(F.col("followed_id").alias("src"), F.col("follower_id").alias("dst")))
-        .distinct())
-    labels = cut_lineage(users.select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        heard = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("bigint").alias("old"))
-        step = own.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        step = step.where(F.col("old").isNotNull())
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        new = cut_lineage(step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.drop("old")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size")
+def follow_components(t: Tables) -> DataFrame:
+    """Connected components of the undirected follow graph over stored users, named by their smallest id."""
+    users = t.users.select(F.col("id").alias("user_id")).distinct()
+    found = connected_components(follow_edges(t, self_follows=False), "follower_id", "followed_id")
+    labels = cut_lineage(users.join(found.withColumnRenamed("node", "user_id"), "user_id", "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("user_id", "component_id", "component_size")
 
 
 def follow_influence_rank(t: Tables, damping: float = 0.85, max_error: float = 5e-5,
-                          max_iterations: int = 500, cut_every: int = 10) -> DataFrame:
+                          max_iterations: int = 500, check_every: int = 10) -> DataFrame:
     """PageRank of stored users over distinct follow edges, self-follows excluded.
 
     The rank held by users without outgoing edges is spread evenly over all
-    users, so ranks sum to one.  The error left after an iteration is at
-    most about ``damping / (1 - damping)`` times the largest relative change
-    of that iteration, so the loop stops once that bound is below
-    ``max_error``.
-
-    An iteration reads the previous ranks once: each (node, out-edge) row
-    emits the node's own state and one share for the followed user, and a
-    single aggregation by key produces the new ranks.  Iterations are
-    cached, one small aggregate (dangling mass and largest change) reaches
-    the driver, and every ``cut_every`` iterations the ranks are written to
-    the shared checkpoint folder so lineage stays short.
+    users, so ranks sum to one.  That only scales all ranks alike, so the
+    loop computes ``x = 1 + damping * inflow(x)``, in which nothing global
+    appears, and the end divides by the sum.  The state is what each
+    followed user receives; everyone else has ``x = 1``.
+
+    Each user's followed ids lie in blocks of bounded size, in the partition
+    of the user's state, so an iteration shuffles one partial sum per task
+    and followed user, and the edges never move.  Every ``check_every``
+    iterations, the last two states are written out and the largest relative
+    change reaches the driver.  The error left is about ``damping / (1 -
+    damping)`` times that change.  Raises if it stays above ``max_error``.
     """
     tolerance = max_error * (1.0 - damping) / damping
-    users = t.users.select(F.col("id").alias("node")).distinct()
+    spark = t.users.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = follow_edges(t, self_follows=False)
-    outdeg = e.groupBy(F.col("follower_id").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
-    nodes = cut_lineage(users.join(outdeg, "node", "left").select(
-        "node", F.coalesce("outdeg", F.lit(0)).alias("outdeg")))
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("rank"))
-    edges = cut_lineage(e.select(F.col("follower_id").alias("node"), F.col("followed_id").alias("dst")))
-    ranks = nodes.select("node", "outdeg", F.lit(1.0 / n).alias("rank"))
-    dangling = nodes.where(F.col("outdeg") == 0).count() / n
-    cached = None
-    for i in range(1, max_iterations + 1):
-        rows = ranks.join(edges, "node", "left")
-        own = F.struct(F.col("node").alias("key"), F.col("outdeg").alias("outdeg"), F.col("rank").alias("old"),
-                       F.lit(0.0).alias("share"))
-        sent = F.struct(F.col("dst").alias("key"), F.lit(None).cast("bigint").alias("outdeg"),
-                        F.lit(None).cast("double").alias("old"), (F.col("rank") / F.col("outdeg")).alias("share"))
-        messages = rows.select(F.inline(F.when(F.col("dst").isNull(), F.array(own)).otherwise(F.array(own, sent))))
-        summed = messages.groupBy(F.col("key").alias("node")).agg(
-            F.max("outdeg").alias("outdeg"), F.max("old").alias("old"), F.sum("share").alias("inflow"))
-        fresh = F.lit((1.0 - damping) / n + damping * dangling / n) + F.lit(damping) * F.col("inflow")
-        new = summed.select("node", "outdeg", fresh.alias("rank"), (F.abs(F.col("old") - fresh) / fresh).alias("delta"))
-        new = cut_lineage(new) if i % cut_every == 0 else new.cache()
-        dangling, worst = new.agg(F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0)),
-                                  F.max("delta")).first()
-        if cached is not None:
-            cached.unpersist()
-        cached = new if i % cut_every else None
-        ranks = new.drop("delta")
-        if worst is None or worst < tolerance:
-            break
-    return ranks.select(F.col("node").alias("user_id"), "rank")
+    out = e.groupBy(F.col("follower_id").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
+    block = F.pmod(F.xxhash64("followed_id"), F.ceil(F.col("degree") / EDGE_BLOCK))
+    blocks = (e.withColumnRenamed("follower_id", "node").join(out, "node").groupBy("node", "degree", block.alias("_block"))
+              .agg(F.collect_list("followed_id").alias("to")).select("node", "degree", "to"))
+    edges = blocks.repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
+    users = t.users.select(F.col("id").alias("node")).distinct()
+    received = lambda: 1.0 + damping * F.coalesce("inflow", F.lit(0.0))
+    state = spark.createDataFrame([], "node bigint, inflow double")
+    try:
+        for i in range(1, max_iterations + 1):
+            new = (edges.join(state, "node", "left").select(F.explode("to").alias("node"), (received() / F.col("degree")).alias("share"))
+                   .groupBy("node").agg(F.sum("share").alias("inflow")))
+            if i % check_every in (0, check_every - 1):
+                new = cut_lineage(new)
+            if i % check_every == 0:
+                change = F.abs(F.col("inflow") - F.coalesce("old", F.lit(0.0))) * damping / received()
+                worst = new.join(state.withColumnRenamed("inflow", "old"), "node", "left").agg(F.max(change)).first()[0]
+                if worst is None or worst < tolerance:
+                    ranks = users.join(new, "node", "left").select(F.col("node").alias("user_id"), received().alias("rank"))
+                    total = ranks.agg(F.sum("rank")).first()[0] or 1.0
+                    return ranks.withColumn("rank", F.col("rank") / F.lit(total))
+            state = new
+    finally:
+        edges.unpersist()
+    raise RuntimeError(f"ranks did not settle in {max_iterations} iterations")
 
 
 MOST_FOLLOWED_USERS_SQL = """

@@ -1,9 +1,9 @@
 """Checked appends to stored tables.
 
 Parquet tables enforce no keys or checks, so ``append_table`` validates the
-new rows before anything is written: required columns must be filled, a
-new key must not repeat a stored or another new key, and ratings must not
-exceed 5.0.  With ``on_error="raise"`` a violation stops the append;
+new rows before anything is written: required columns must be filled, keys
+and unique values must not repeat stored or other new ones, referenced users,
+movies and genres must exist, and ratings must not exceed 5.0.  With ``on_error="raise"`` a violation stops the append;
 with ``on_error="reject"`` the violating rows are returned with a reason
 and only the clean rows are written.
 """
@@ -11,12 +11,13 @@ and only the clean rows are written.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.schemas import MAX_RATING, PRIMARY_KEYS, REQUIRED_COLUMNS, SCHEMAS
+from cinelake.schemas import FOREIGN_KEYS, MAX_RATING, PRIMARY_KEYS, REQUIRED_COLUMNS, SCHEMAS, UNIQUE_COLUMNS
+from cinelake.session import cut_lineage
+from cinelake.tables import Tables
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -25,51 +26,40 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def violations(new: DataFrame, name: str, existing: DataFrame | None = None) -> DataFrame:
-    """New rows that would break a declared constraint, with the first reason found."""
-    required = [c for t, c in REQUIRED_COLUMNS if t == name]
-    key = list(PRIMARY_KEYS.get(name, ()))
-    reason = F.lit(None).cast("string")
-    if required:
-        reason = F.when(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required]), F.lit("null_required"))
-    checked = new.withColumn("_reason", reason)
+def with_violations(new: DataFrame, name: str, t: Tables) -> DataFrame:
+    """``new`` with ``reason``: the first declared constraint that a row would break in ``t``, or null."""
+    other = lambda cols, source: (source.join(new.select(*cols), cols, "left_semi").select(*cols).distinct())
+    checks = [(F.col(c).isNull(), "null_required") for table, c in REQUIRED_COLUMNS if table == name]
     if name == "ratings":
-        checked = checked.withColumn("_reason", F.coalesce(
-            "_reason", F.when(F.col("rating") > F.lit(MAX_RATING).cast("decimal(2,1)"), F.lit("rating_range"))))
-    if key:
-        repeats = new.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-        checked = checked.join(repeats, key, "left")
-        stored = (existing.select(*key).join(new.select(*key), key, "left_semi").distinct()
-                  .withColumn("_stored", F.lit(True))) if existing is not None else None
-        if stored is not None:
-            checked = checked.join(stored, key, "left")
-        else:
-            checked = checked.withColumn("_stored", F.lit(None).cast("boolean"))
-        checked = checked.withColumn("_reason", F.coalesce(
-            "_reason", F.when(F.col("_stored") | (F.col("_copies") > 1), F.lit("duplicate_key")))).drop(
-            "_copies", "_stored")
-    return checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+        checks.append((F.col("rating") > F.lit(MAX_RATING).cast("decimal(2,1)"), "rating_range"))
+    checked = new
+    uniques = [(list(PRIMARY_KEYS[name]), "duplicate_key")]
+    uniques += [([c], f"duplicate_{c}") for table, c in UNIQUE_COLUMNS if table == name]
+    for i, (cols, reason) in enumerate(uniques):
+        repeated = new.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*cols)
+        taken = repeated.unionByName(other(cols, t[name].select(*cols))).distinct().withColumn(f"_taken_{i}", F.lit(True))
+        checked = checked.join(taken, cols, "left")
+        checks.append((F.col(f"_taken_{i}"), reason))
+    for i, (_, col, parent) in enumerate(k for k in FOREIGN_KEYS if k[0] == name):
+        found = other([col], t[parent].select(F.col("id").alias(col))).withColumn(f"_found_{i}", F.lit(True))
+        checked = checked.join(found, col, "left")
+        checks.append((F.col(f"_found_{i}").isNull(), f"unknown_{col}"))
+    reason = F.coalesce(*[F.when(broken, F.lit(text)) for broken, text in checks])
+    return checked.select(*new.columns, reason.alias("reason"))
 
 
-def append_table(df: DataFrame, folder: str, name: str, existing: DataFrame | None = None,
-                 on_error: str = "raise") -> DataFrame:
-    """Validate ``df`` as rows of table ``name`` and append them under ``folder``.
+def append_table(df: DataFrame, folder: str, name: str, t: Tables, on_error: str = "raise") -> DataFrame:
+    """Validate ``df`` as rows of table ``name`` in ``t`` and append them under ``folder``.
 
-    Returns the rejected rows (empty when everything was written).  Each
-    append lands in its own run folder, so a reader of ``folder`` sees it
-    whole or not at all.
+    Returns the rejected rows with their reason, none if everything was
+    written.  Each append lands in its own run folder, so a reader of
+    ``folder`` sees it whole or not at all.
     """
-    new = conform(df, name)
-    bad = violations(new, name, existing)
-    spark = df.sparkSession
-    if on_error == "raise":
-        if bad.limit(1).count():
-            raise ValueError(f"rows for {name} break a declared constraint; nothing was written")
-        clean = new
-    elif on_error == "reject":
-        bad = bad.cache()
-        clean = new.join(bad.select(*new.columns), new.columns, "left_anti")
-    else:
+    if on_error not in ("raise", "reject"):
         raise ValueError(f"unknown on_error {on_error!r}")
-    clean.write.mode("overwrite").parquet(f"{folder}/run-{uuid.uuid4().hex[:12]}")
-    return bad if on_error == "reject" else spark.createDataFrame([], bad.schema)
+    checked = cut_lineage(with_violations(conform(df, name), name, t))
+    bad = checked.where(F.col("reason").isNotNull())
+    if on_error == "raise" and not bad.isEmpty():
+        raise ValueError(f"rows for {name} break a declared constraint ({bad.first()['reason']}); nothing was written")
+    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{folder}/run-{uuid.uuid4().hex[:12]}")
+    return bad

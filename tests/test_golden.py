@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.operators import ingest, maintenance, ratings, recommend, views
@@ -142,14 +143,43 @@ def test_link_movie_genres_by_title_goes_to_largest_id(spark, t):
 def test_append_table_validates_before_writing(spark, t, scratch_dir):
     from cinelake.sources.tables_io import append_table
     new = spark.createDataFrame([(1, 8, Decimal("4.0"), jan(9)), (1, 1, Decimal("3.0"), jan(9)),
-                                 (2, 9, Decimal("6.0"), jan(9)), (3, 9, Decimal("2.0"), None)], schemas.RATINGS)
+                                 (2, 9, Decimal("6.0"), None), (3, 9, Decimal("2.0"), None),
+                                 (99, 9, Decimal("2.0"), None), (2, None, Decimal("2.0"), None)],
+                                "user_id long, movie_id long, rating decimal(2,1), rated_date timestamp_ntz")
     with pytest.raises(ValueError):
-        append_table(new, f"{scratch_dir}/ratings", "ratings", existing=t.ratings)
-    rejected = append_table(new, f"{scratch_dir}/ratings", "ratings", existing=t.ratings, on_error="reject")
-    assert sorted((r["user_id"], r["movie_id"], r["reason"]) for r in rejected.collect()) == [
-        (1, 1, "duplicate_key"), (2, 9, "rating_range")]
+        append_table(new, f"{scratch_dir}/ratings", "ratings", t)
+    rejected = append_table(new, f"{scratch_dir}/ratings", "ratings", t, on_error="reject")
+    assert {(r["user_id"], r["movie_id"]): r["reason"] for r in rejected.collect()} == {
+        (1, 1): "duplicate_key", (2, 9): "rating_range", (99, 9): "unknown_user_id", (2, None): "null_required"}
     written = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/ratings")
     assert sorted((r["user_id"], r["movie_id"]) for r in written.collect()) == [(1, 8), (3, 9)]
+    genres = spark.createDataFrame([(7, "Drama"), (8, "New")], schemas.GENRE)
+    assert [r["reason"] for r in append_table(genres, f"{scratch_dir}/genre", "genre", t, "reject").collect()] == ["duplicate_name"]
+
+
+def test_checks_find_planted_violations(spark, t):
+    from cinelake.operators import integrity
+    users = spark.createDataFrame([(1, "ana", "a@x", None), (2, "ana", None, "h"), (3, "Ana", "a@x", "h")],
+                                  "id long, username string, email string, password string")
+    broken = t.replace(users=users, **{n: spark.createDataFrame([], schemas.SCHEMAS[n])
+                                       for n in ("user_follows", "watch_history", "watchlist")})
+    nulls = {(r["table_name"], r["column_name"]): r["null_rows"] for r in integrity.check_not_null(broken).collect()}
+    assert {k for k, n in nulls.items() if n} == {("users", "email"), ("users", "password")}
+    assert sorted(tuple(r) for r in integrity.check_unique(broken).collect()) == [
+        ("users", "email", "a@x", 2), ("users", "username", "ana", 2)]
+
+
+def test_components_of_a_long_shuffled_chain(spark, t):
+    import random
+
+    from cinelake.operators import graph
+    ids = list(range(1, 10_001))
+    random.Random(5).shuffle(ids)
+    users = spark.range(1, 10_003).select("id", *[F.lit("x").alias(c) for c in ("username", "email", "password")])
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "follower_id long, followed_id long").withColumn(
+        "followed_at", F.lit(None).cast("timestamp_ntz"))
+    found = graph.follow_components(Tables(users=users, user_follows=edges)).groupBy("component_id", "component_size").count()
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 10_000, 10_000), (10_001, 1, 1), (10_002, 1, 1)]
 
 
 def test_default_timestamp_keeps_explicit_nulls(spark):
@@ -194,3 +224,10 @@ def test_csv_round_trip_keeps_commas_quotes_line_breaks_and_padding(spark, scrat
     write_csv(df, f"{scratch_dir}/csv")
     back = scan_csv(spark, f"{scratch_dir}/csv", ["x", "y", "z"]).collect()
     assert sorted(tuple(r) for r in back) == sorted(values)
+
+
+def test_one_column_file_keeps_the_empty_name(spark, scratch_dir):
+    from cinelake.sources.files import scan_csv, write_csv
+    write_csv(spark.createDataFrame([("Drama",), ("",), ("Film-Noir",)], "name string"), f"{scratch_dir}/names", header=False)
+    back = scan_csv(spark, f"{scratch_dir}/names", ["name"], header=False).collect()
+    assert sorted(r["name"] for r in back) == ["", "Drama", "Film-Noir"]
