@@ -250,6 +250,14 @@ def follow_feed(t: Tables, k: int = K) -> DataFrame:
 
 
 # Favourite genre per user id: highest exact mean over valid distinct ratings, ties by name.
+def followed_recommendation_coverage(t: Tables) -> DataFrame:
+    """Per follower, their edges and how many of them still yield an unwatched recommendation."""
+    useful = recommend_by_followed_all(t, k=1).select("follower_id", F.col("user_id").alias("followed_id"),
+                                                      F.lit(True).alias("useful"))
+    return (follow_edges(t, self_follows=True).join(useful, ["follower_id", "followed_id"], "left").groupBy("follower_id")
+            .agg(F.count(F.lit(1)).alias("n_followed"), F.count("useful").alias("n_with_recommendations")))
+
+
 FAVOURITE_GENRE_CTES = """
 vr AS (SELECT DISTINCT user_id, movie_id, rating FROM ratings WHERE rating <= 5.0),
 links AS (SELECT DISTINCT mg.movie_id, g.name FROM movie_genre mg JOIN genre g ON g.id = mg.genre_id),
@@ -315,6 +323,14 @@ WHERE r.rk <= {k} AND r.user_id = {user_id} AND r.follower_id = (
     AND f.follower_id IN (SELECT id FROM users) AND {user_id} IN (SELECT id FROM users))
 """
 
+FOLLOWED_RECOMMENDATION_COVERAGE_SQL = "WITH recs AS (" + RECOMMEND_BY_FOLLOWED_ALL_SQL + """),
+e AS (SELECT DISTINCT follower_id, followed_id FROM user_follows
+      WHERE follower_id IN (SELECT id FROM users) AND followed_id IN (SELECT id FROM users))
+SELECT e.follower_id, count(*) AS n_followed,
+       count(*) FILTER (WHERE (e.follower_id, e.followed_id) IN (SELECT (follower_id, user_id) FROM recs)) AS n_with_recommendations
+FROM e GROUP BY 1
+"""
+
 COLD_START_USERS_SQL = "WITH " + FAVOURITE_GENRE_CTES + """
 SELECT u.id AS user_id, u.username,
        (SELECT count(*) FROM (SELECT DISTINCT user_id, movie_id FROM ratings) r WHERE r.user_id = u.id) AS n_ratings

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import analytics, graph, ingest, integrity, learned, maintenance, ratings, recommend, \
     similarity, views
+from cinelake.plans import nightly
 from cinelake.schemas import SCHEMAS
 from cinelake.sources.files import read_title_dump, write_csv
 from cinelake.streaming import genres as genre_stream
 from cinelake.streaming import history as history_stream
 from cinelake.streaming import requests as request_stream
 from cinelake.streaming.common import read_batches, read_if_present, run_to_end, stream_table
-from cinelake.session import work_dir
+from cinelake.session import cut_lineage, work_dir
+from cinelake.sources.tables_io import append_table
 from cinelake.tables import Tables, load_tables
 
 # Snapshot date of the catalog: the recommenders treat movies up to this
@@ -39,6 +41,8 @@ USER_ID = 1
 DELETE_USER_IDS = (1, 2, 3)
 DELETE_MOVIE_IDS = (1, 2, 3)
 DELETE_GENRE_IDS = (1, 2)
+# First day whose rating requests the second of two nights applies.
+SPLIT = dt.date(2024, 1, 1)
 # Fewest valid ratings a movie needs to enter the top-rated list.
 MIN_RATINGS = 20
 
@@ -159,6 +163,10 @@ def recommendation_coverage(spark: SparkSession, path: str, as_of: dt.date = AS_
     return recommend.recommendation_coverage(load_tables(spark, path), as_of)
 
 
+def followed_recommendation_coverage(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.followed_recommendation_coverage(load_tables(spark, path))
+
+
 def follow_feed(spark: SparkSession, path: str) -> DataFrame:
     return recommend.follow_feed(load_tables(spark, path))
 
@@ -403,8 +411,9 @@ def load_movies(spark: SparkSession, path: str, out: str | None = None) -> DataF
     root = out or work_dir(spark, "load_movies")
     clean = ingest.clean_titles(_dump(spark, path))
     ingest.title_dump_rejects(clean).write.mode("overwrite").parquet(f"{root}/movie_quarantine")
-    new = _append(ingest.load_movies(clean, _layered(spark, path, out, ("movie",)).movie), f"{root}/movie_source")
-    _append(new.select("id", "title", "release_year", "runtime"), f"{root}/movie")
+    t = _layered(spark, path, out, ("movie",))
+    new = _append(ingest.load_movies(clean, t.movie), f"{root}/movie_source")
+    append_table(new, f"{root}/movie", "movie", t)
     return new
 
 
@@ -412,11 +421,9 @@ def load_genres(spark: SparkSession, path: str, out: str | None = None) -> DataF
     """Append genre names not seen before, refusing to write a name twice."""
     root = out or work_dir(spark, "load_genres")
     t = _layered(spark, path, out, ("genre",))
-    new = ingest.load_genres(ingest.clean_titles(_dump(spark, path)), t.genre)
-    repeated = t.genre.select("name").unionByName(new.select("name")).groupBy("name").count().where("count > 1")
-    if repeated.limit(1).count():
-        raise ValueError("genre names would repeat; nothing was written")
-    return _append(new, f"{root}/genre")
+    new = cut_lineage(ingest.load_genres(ingest.clean_titles(_dump(spark, path)), t.genre))
+    append_table(new, f"{root}/genre", "genre", t)
+    return new
 
 
 def link_movie_genres(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -426,7 +433,9 @@ def link_movie_genres(spark: SparkSession, path: str, out: str | None = None) ->
     pairs, unmatched = ingest.link_movie_genres(ingest.clean_titles(_dump(spark, path)), t.movie, t.genre,
                                                 t.movie_genre)
     unmatched.write.mode("overwrite").parquet(f"{root}/link_rejects")
-    return _append(pairs, f"{root}/movie_genre")
+    pairs = cut_lineage(pairs)
+    append_table(pairs, f"{root}/movie_genre", "movie_genre", t)
+    return pairs
 
 
 def ingest_catalog(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -456,8 +465,8 @@ def give_rating(spark: SparkSession, path: str, out: str | None = None) -> DataF
     t = _layered(spark, path, out, ("ratings", "watch_history"))
     outcomes = _append(ratings.rating_outcomes(t), f"{root}/rating_outcomes")
     parts = ratings.split_outcomes(t, outcomes)
-    _append(parts["watch_history"], f"{root}/watch_history")
-    _append(parts["ratings"], f"{root}/ratings")
+    append_table(parts["watch_history"], f"{root}/watch_history", "watch_history", t)
+    append_table(parts["ratings"], f"{root}/ratings", "ratings", t)
     _append(parts["rejects"], f"{root}/rating_rejects")
     return parts["outcomes"]
 
@@ -552,8 +561,33 @@ def register_sql(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: st
     return spark.sql("SELECT u.id AS user_id, highest_rated_genre(u.id) AS name FROM users u")
 
 
-def nightly_refresh(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
-    """Ingest the stored title dump, apply the stored requests and rebuild the recommendation tables."""
-    from cinelake.plans.nightly import nightly_refresh as refresh
+def nightly_refresh(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None,
+                    earlier: tuple[str, ...] = ()) -> DataFrame:
+    """Ingest the stored title dump, apply the stored requests and rebuild the recommendation tables.
+
+    ``earlier`` names the ``out`` folders of the nights before, whose rows count as stored.
+    """
+    t = load_tables(spark, path)
+    for night in earlier:
+        t = nightly.with_night(t, night)
+    return nightly.nightly_refresh(spark, t, _dump(spark, path), t.rating_requests, as_of,
+                                   out or work_dir(spark, "nightly"))
+
+
+def consecutive_nights(spark: SparkSession, path: str, split: dt.date = SPLIT, as_of: dt.date = AS_OF,
+                       out: str | None = None) -> DataFrame:
+    """Refresh on two nights in a row; return the recommendations after the second.
+
+    The first night takes the title dump and the requests made before
+    ``split``, the second the titles that are new in the next dump and all
+    other requests.
+    """
+    root = out or work_dir(spark, "nights")
     t = load_tables(spark, path)
-    return refresh(spark, t, _dump(spark, path), t.rating_requests, as_of, out or work_dir(spark, "nightly"))
+    dump = _dump(spark, path)
+    new_titles = read_title_dump(spark, f"{path.rstrip('/')}/title_basics_next.parquet").join(dump, "tconst", "left_anti")
+    early = F.col("requested_at") < F.lit(split).cast("timestamp_ntz")
+    nightly.nightly_refresh(spark, t, dump, t.rating_requests.where(early), as_of, f"{root}/night_1")
+    nightly.nightly_refresh(spark, nightly.with_night(t, f"{root}/night_1"), new_titles, t.rating_requests.where(~early),
+                            as_of, f"{root}/night_2")
+    return spark.read.parquet(f"{root}/night_2/movie_recommendations")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators import integrity, maintenance, recommend
-from cinelake.plans import jobs
+from cinelake.plans import jobs, nightly
 from cinelake.tables import load_tables
 from tests.conftest import data_dir
 
@@ -126,3 +126,16 @@ def test_no_recommendation_is_already_seen(spark):
     followed = recommend.recommend_by_followed_all(t).withColumnRenamed("follower_id", "watcher")
     watched = t.watch_history.select(F.col("user_id").alias("watcher"), "movie_id")
     assert followed.join(watched, ["watcher", "movie_id"], "left_semi").count() == 0
+
+
+def test_second_night_builds_on_the_first(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    shown = jobs.consecutive_nights(spark, folder, out=scratch_dir)
+    stored = load_tables(spark, folder)
+    first = nightly.with_night(stored, f"{scratch_dir}/night_1")
+    both = nightly.with_night(first, f"{scratch_dir}/night_2")
+    for name in ("movie", "genre"):
+        assert both[name].count() == both[name].select("id").distinct().count() > stored[name].count()
+    new = [spark.read.parquet(f"{scratch_dir}/night_{n}/ratings").select("user_id", "movie_id") for n in (1, 2)]
+    assert all(n.count() for n in new) and new[0].intersect(new[1]).count() == 0
+    assert sorted(map(tuple, shown.collect())) == sorted(map(tuple, recommend.movie_recommend_all(both, jobs.AS_OF).collect()))
