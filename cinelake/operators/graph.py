@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from cinelake.functions.blocks import join_in_blocks
 from cinelake.functions.components import connected_components
 from cinelake.operators.recommend import follow_edges
 from cinelake.session import cut_lineage
@@ -54,13 +55,13 @@ def follow_suggestions(t: Tables, k: int = 10) -> DataFrame:
     """Per user, the ``k`` users most followed by the people they follow, not yet followed.
 
     The two-step paths are counted with a partial aggregation on (user,
-    candidate) right after the join, and the adaptive skew join splits the
-    path join for heavily followed middle users.
+    candidate) right after the join, and the paths through a heavily followed
+    user are spread over tasks in blocks.
     """
     e = follow_edges(t, self_follows=False)
     first = e.select(F.col("follower_id").alias("user_id"), F.col("followed_id").alias("via"))
     second = e.select(F.col("follower_id").alias("via"), F.col("followed_id").alias("suggested_id"))
-    scores = (first.join(second, "via").where(F.col("user_id") != F.col("suggested_id"))
+    scores = (join_in_blocks(first, second, "via", "user_id", "suggested_id").where(F.col("user_id") != F.col("suggested_id"))
               .groupBy("user_id", "suggested_id").agg(F.count(F.lit(1)).alias("score")))
     known = e.select(F.col("follower_id").alias("user_id"), F.col("followed_id").alias("suggested_id"))
     fresh = scores.join(known, ["user_id", "suggested_id"], "left_anti")

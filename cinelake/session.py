@@ -1,4 +1,4 @@
-"""Session-level helpers: shared output folders, lineage cuts and checked broadcasts."""
+"""Session-level helpers: shared output folders, lineage cuts and key filters."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,31 +49,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged so that the planner picks a
-    shuffle join (or adaptive execution converts it at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-# Dimension tables at or below this many rows are broadcast after a count.
-SMALL_DIMENSION_ROWS = 100_000
-
-
-# Key sets up to this many rows are broadcast when they restrict a large table.
-BROADCAST_KEY_ROWS = 2_000_000
-
-
 def restrict_to_keys(big: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows of ``big`` whose ``cols`` occur in ``keys``.
-
-    A checked-small key set is broadcast, so ``big`` is only scanned and
-    filtered where it lies and never shuffled; a large key set falls back
-    to an ordinary semi join.
-    """
-    distinct = keys.select(*cols).distinct()
-    return big.join(broadcast_if_small(distinct, BROADCAST_KEY_ROWS), cols, "left_semi")
+    """Rows of ``big`` whose ``cols`` occur in ``keys``; Spark broadcasts the keys if their bytes allow it."""
+    return big.join(keys.select(*cols).distinct(), cols, "left_semi")

@@ -15,6 +15,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.operators import graph, recommend, similarity
@@ -182,3 +183,14 @@ def test_similar_movies_brute_force(spark, seed):
         want |= {(a, i + 1, b, s, c) for i, (s, c, b) in enumerate(scored[:10])}
     got = {tuple(r) for r in similarity.similar_movies(tables(spark, rows)).collect()}
     assert got == want
+
+
+def test_joins_in_blocks_equal_plain_joins(spark, monkeypatch):
+    from cinelake.functions import blocks
+
+    left = spark.range(300).select((F.col("id") * F.col("id") % 7).alias("k"), F.col("id").alias("a"))
+    right = spark.range(200).select((F.col("id") % 5).alias("k"), F.col("id").alias("b"))
+    plain = sorted(map(tuple, left.join(right, "k").collect()))
+    for rows in (5_000, 9):
+        monkeypatch.setattr(blocks, "BLOCK_ROWS", rows)
+        assert sorted(map(tuple, blocks.join_in_blocks(left, right, "k", "a", "b").collect())) == plain
