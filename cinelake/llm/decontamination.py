@@ -1,12 +1,12 @@
 """Find benchmark items inside documents, also when some of their words were changed.
 
 Documents and items are compared as sequences of words.  Every window of a
-document that has an item's size, and enough word pairs of items, is embedded by
-a random walk: each step outputs the current word, and a hash of it decides
-whether to move on.  Sequences a few edits apart soon walk in step again, so
-most of their outputs agree.  Sampling a few steps gives a signature, and
-enough repetitions make a match of close sequences nearly certain.  An exact
-alignment then decides.
+document that has an item's size, or is cut short by the document's end, and
+has enough word pairs of items, is embedded by a random walk: each step outputs
+the current word, and a hash of it decides whether to move on.  Sequences a few
+edits apart soon walk in step again, so most of their outputs agree.  Sampling
+a few steps gives a signature, and enough repetitions make a match of close
+sequences nearly certain.  An exact alignment then decides.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ EDIT_SHARE = 0.2
 LEAST_WORDS = 8
 # Outputs that make up a signature, and the share of outputs that differ after the allowed edits.
 SAMPLED = 5
-DIFFERING = 0.4
+DIFFERING = 0.5
 RECALL = 0.95
 # Signatures taken from one random walk.
 PER_WALK = 4
@@ -54,8 +54,11 @@ def repetitions(recall: float = RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - (1 - DIFFERING) ** SAMPLED))
 
 
-def signatures(words: np.ndarray, at: np.ndarray, size: int, repeats: int) -> np.ndarray:
-    """Signatures [window, repetition] of the windows of ``size`` words that begin at ``at``."""
+def signatures(words: np.ndarray, at: np.ndarray, size: int, repeats: int, held: np.ndarray | int) -> np.ndarray:
+    """Signatures [window, repetition] of the windows of ``size`` words that begin at ``at``.
+
+    Of each window, the first ``held`` words are its text's, and padding follows.
+    """
     steps = 3 * size
     out = np.zeros((repeats, len(at)), np.uint64)
     for walk in range(-(-repeats // PER_WALK)):
@@ -66,7 +69,7 @@ def signatures(words: np.ndarray, at: np.ndarray, size: int, repeats: int) -> np
         last = max(max(s) for s in sampled.values())
         position = np.zeros(len(at), np.int64)
         for step in range(last + 1):
-            word = np.where(position < size, words[np.minimum(at + position, len(words) - 1)], _PAD)
+            word = np.where(position < held, words[np.minimum(at + position, len(words) - 1)], _PAD)
             for r in own:
                 if step in sampled[r]:
                     out[r] = mixed(out[r] + word * np.uint64(2 * r + 1))
@@ -115,10 +118,13 @@ class ItemIndex:
         for k, item in enumerate(self.items):
             self.known[_pairs(item)] = True
             size = max(len(item) // SIZE_STEP * SIZE_STEP, LEAST_WORDS)
-            found.setdefault(size, []).append((signatures(item, np.zeros(1, np.int64), size, self.repeats)[0], k))
+            # A text may lack the item's first words, so a match can begin at any of the next.
+            at = np.arange(int(edit_share * len(item)) + 1)
+            made = signatures(item, at, size, self.repeats, np.minimum(len(item) - at, size))
+            found.setdefault(size, []).append((np.unique(made), k))
         for size, rows in found.items():
             marks = np.concatenate([s for s, _ in rows])
-            owner = np.repeat([k for _, k in rows], self.repeats)
+            owner = np.repeat([k for _, k in rows], [len(s) for s, _ in rows])
             order = np.argsort(marks, kind="stable")
             self.by_size[size] = marks[order], owner[order]
 
@@ -135,13 +141,17 @@ class ItemIndex:
         known = np.concatenate([[0], np.cumsum(self.known[_pairs(words)], dtype=np.int32)])
         pairs: set[tuple[int, int]] = set()
         for size, (marks, owner) in self.by_size.items():
-            if len(words) < size:
-                continue
             # Each edit breaks two word pairs at most, so a match keeps the others.
             least = size - 1 - 2 * int(self.edit_share * (size + SIZE_STEP))
-            inner = known[size - 1:] - known[:len(known) - size + 1]
+            inner = known[size - 1:] - known[:max(len(known) - size + 1, 0)]
             at = np.flatnonzero((inner >= least) & (left[:len(inner)] >= size))
-            made = signatures(words, at, size, self.repeats)
+            # An item with dropped words may end its text before the window is full.  A dropped word
+            # breaks one pair and takes one away, so the same number is kept.
+            short = np.arange(max(size - int(self.edit_share * size), 1), size)
+            last = (first[1:, None] - short)[np.diff(first)[:, None] >= short]
+            last = last[known[last + left[last] - 1] - known[last] >= least]
+            at = np.concatenate([at, last])
+            made = signatures(words, at, size, self.repeats, np.minimum(left[at], size))
             low = np.searchsorted(marks, made)
             hit = marks[np.minimum(low, len(marks) - 1)] == made
             for window, r in zip(*np.nonzero(hit)):

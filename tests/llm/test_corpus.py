@@ -58,6 +58,20 @@ def test_leaks_with_changed_words_and_clean_texts(spark):
     assert first["text"][first["leaks"][0]["start"]:first["leaks"][0]["end"]] == items[0][1]
 
 
+def test_leaks_that_lack_words_at_a_texts_start_or_end(spark):
+    rng = random.Random(7)
+    prose = lambda n: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+    items = [prose(n) for n in (10, 23, 40, 60)]
+    rows = []
+    for i, item in enumerate(items):
+        most = len(item) // 5
+        for own in (item[most:], item[:-most], *(item[:k] + item[k + 1:] for k in range(0, len(item), 5))):
+            rows += [(i, " ".join(own)), (i, " ".join(prose(30) + own)), (i, " ".join(own + prose(30)))]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "item long, text string"), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")).collect()
+    assert np.mean([[x["item_id"] for x in r["leaks"]] == [r["item"]] for r in found]) >= 0.98
+
+
 def test_leaks_of_many_items_take_several_passes(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEM_BYTES", 60)
     items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(6)]
