@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 from cinelake.llm import decontamination, language_id, ngram_join, packing, personal_data
 from cinelake.session import cut_lineage
 
-# Share of a text's letters that its language must hold; below, no language prevails.
-LEAST_LANGUAGE = 0.5
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a language, and set ``lang`` to the one found.
 
+    A text in several languages stays, under the one that holds most of its letters.
     The labels given with the documents train the model.  Without any label
     no language can be found, and all texts with a letter are kept as they are.
     """
@@ -38,7 +36,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), model, keep=["row"])
-    kept = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE))
+    kept = found.where(F.col("lang_pred") != language_id.UNKNOWN)
     return kept.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 

@@ -139,6 +139,16 @@ def test_damaged_archives_are_refused():
         list(warc.records(gzip.compress(record)))
 
 
+def test_texts_in_several_languages_stay(spark):
+    rng = random.Random(8)
+    parts = {"en": ["the", "ing", "wh", "sh"], "fr": ["eau", "oi", "que", "ai"], "fi": ["kk", "yy", "ää", "nen"]}
+    prose = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
+    rows = [(i, prose(lang, 80), lang) for i, lang in enumerate([*parts] * 10)]
+    rows.append((90, f"{prose('fr', 30)} {prose('en', 44)} {prose('fi', 30)}", None))
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {i: lang or "en" for i, _, lang in rows}
+
+
 def test_pipeline_drops_and_hides_what_it_should(spark, scratch_dir):
     rng = random.Random(6)
     word = lambda parts: "".join(rng.choices(parts, k=rng.randint(1, 3)))
