@@ -25,11 +25,11 @@ from cinelake.llm.text import hashes, map_texts, mixed, runs, utf8
 
 # Share of an item's words that may be inserted, dropped or replaced.
 EDIT_SHARE = 0.2
-# Shorter items can't be told from ordinary phrases and are never reported.
+# Shorter items can't be told from ordinary phrases inside a line, so only a whole line or text can equal them.
 LEAST_WORDS = 8
 # Outputs that make up a signature, and the share of outputs that differ after the allowed edits.
 SAMPLED = 5
-DIFFERING = 0.5
+DIFFERING = 0.4
 RECALL = 0.95
 # Signatures taken from one random walk.
 PER_WALK = 4
@@ -97,6 +97,14 @@ def alignment(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(begin[end]), end
 
 
+def _sequences(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place on."""
+    out = np.full(len(at), size, np.uint64)
+    for k in range(size):
+        out = mixed(out * np.uint64(3) + words[at + k])
+    return out
+
+
 class ItemIndex:
     """Signatures and words of a bounded set of benchmark items."""
 
@@ -108,23 +116,33 @@ class ItemIndex:
         starts, ends = runs(_WORD[data], offsets)
         hashed = hashes(data, starts, ends)
         first = np.searchsorted(starts, offsets)
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words and their hash: short items
         for k, id_ in enumerate(ids):
-            if first[k + 1] - first[k] >= LEAST_WORDS:
+            size = int(first[k + 1] - first[k])
+            if size:
+                if size < LEAST_WORDS:
+                    mark = int(_sequences(hashed, first[k:k + 1], size)[0])
+                    self.short.setdefault(size, {}).setdefault(mark, []).append(len(self.items))
                 self.ids.append(id_)
                 self.items.append(hashed[first[k]:first[k + 1]])
         self.known = np.zeros(1 << _FILTER_BITS, bool)
         self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        found: dict[int, list[tuple[np.ndarray, int]]] = {}
+        members: dict[int, list[int]] = {}
         for k, item in enumerate(self.items):
+            if len(item) < LEAST_WORDS:
+                continue
             self.known[_pairs(item)] = True
             size = max(len(item) // SIZE_STEP * SIZE_STEP, LEAST_WORDS)
-            # A text may lack the item's first words, so a match can begin at any of the next.
-            at = np.arange(int(edit_share * len(item)) + 1)
-            made = signatures(item, at, size, self.repeats, np.minimum(len(item) - at, size))
-            found.setdefault(size, []).append((np.unique(made), k))
-        for size, rows in found.items():
-            marks = np.concatenate([s for s, _ in rows])
-            owner = np.repeat([k for _, k in rows], [len(s) for s, _ in rows])
+            members.setdefault(size, []).append(k)
+        for size, own in members.items():
+            # A text may lack an item's first words, so a match can begin at any of the next.
+            lengths = np.array([len(self.items[k]) for k in own])
+            starts = (edit_share * lengths).astype(np.int64) + 1
+            skipped = np.concatenate([np.arange(n) for n in starts])
+            at = np.repeat(np.cumsum(lengths) - lengths, starts) + skipped
+            held = np.minimum(np.repeat(lengths, starts) - skipped, size)
+            marks = signatures(np.concatenate([self.items[k] for k in own]), at, size, self.repeats, held).ravel()
+            owner = np.repeat(own, starts * self.repeats)
             order = np.argsort(marks, kind="stable")
             self.by_size[size] = marks[order], owner[order]
 
@@ -159,7 +177,8 @@ class ItemIndex:
                 while k < len(marks) and marks[k] == made[window, r]:
                     pairs.add((int(owner[k]), int(at[window])))
                     k += 1
-        points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)]) if pairs else None
+        whole = self.whole_lines(data, starts, words, first) if self.short else []
+        points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)]) if pairs or whole else None
         covered: dict[int, int] = {}  # by item: up to where its last match reaches
         for k, at in sorted(pairs):
             if at < covered.get(k, 0):
@@ -168,13 +187,37 @@ class ItemIndex:
             slack = int(self.edit_share * len(item))
             doc = int(np.searchsorted(first, at, side="right")) - 1
             lo, hi = max(first[doc], at - slack), min(first[doc + 1], at + len(item) + slack)
+            if np.count_nonzero(np.isin(item, words[lo:hi])) < len(item) - slack:
+                continue  # each of the item's words that is missing here is an edit
             edits, begin, end = alignment(item, words[lo:hi])
+            if 0 < edits <= slack:
+                # The stretch may have cut the match off, by no more words than there are edits.
+                lo, hi = max(first[doc], lo + begin - edits), min(first[doc + 1], lo + end + edits)
+                edits, begin, end = alignment(item, words[lo:hi])
             if edits <= slack:
                 covered[k] = lo + end
                 base = points[offsets[doc]]
                 out[doc].append((k, int(points[starts[lo + begin]] - base), int(points[ends[lo + end - 1]] - base), edits))
+        for k, begin, end in whole:
+            doc = int(np.searchsorted(first, begin, side="right")) - 1
+            base = points[offsets[doc]]
+            out[doc].append((k, int(points[starts[begin]] - base), int(points[ends[end - 1]] - base), 0))
         return [sorted(found, key=lambda m: (m[1], m[0])) for found in out]
 
+    def whole_lines(self, data: np.ndarray, starts: np.ndarray, words: np.ndarray,
+                    first: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item, first word, end) of the short items that a whole line or text equals."""
+        lines = np.searchsorted(starts, np.flatnonzero((data == 10) | (data == 13)))
+        lines = np.unique(np.concatenate([first, lines]))
+        begin, end = (np.concatenate([lines[a], first[a]]) for a in (slice(None, -1), slice(1, None)))
+        found = set()
+        for size, items in self.short.items():
+            at = begin[end - begin == size]
+            marks = _sequences(words, at, size)
+            for i in np.flatnonzero(np.isin(marks, np.fromiter(items, np.uint64))):
+                found.update((k, int(at[i]), int(at[i]) + size) for k in items[int(marks[i])])
+        return sorted(found)
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, item_key: str = "item_id", text: str = "text",
                keep: Sequence[str] | None = None, edit_share: float = EDIT_SHARE,
@@ -182,8 +225,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, item_key: str = "item_id", tex
     """``docs`` with ``leaks``: the benchmark items in each text, with start, end (code points) and word edits.
 
     Case and punctuation don't count.  A null or empty text, or one without
-    an item, has an empty array; items that are null or have fewer than
-    ``LEAST_WORDS`` words are never found.  Equal items are all reported.
+    an item, has an empty array.  Items with fewer than ``LEAST_WORDS`` words are
+    found where a whole line or text equals them, and those without a word
+    never.  Equal items are all reported.
     Items are broadcast in parts of about ``ITEM_BYTES`` of text, each with a
     pass over ``docs``.  An input column of the name ``leaks`` is replaced;
     ``keep`` names the input columns to return, all by default.

@@ -49,7 +49,7 @@ def test_leaks_with_changed_words_and_clean_texts(spark):
                 own[at] = word()
             rows.append((len(rows), " ".join([*prose(rng.randint(0, 50)), *own, *prose(9)]), i))
     clean = [*(" ".join(prose(100)) for _ in range(30)), None, "", "too short", " ".join(items[0][1].split()[:10])]
-    rows += [(len(rows) + k, t, None) for k, t in enumerate(clean)]
+    rows += [(len(rows) + k, t, 92 if t == "too short" else None) for k, t in enumerate(clean)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, item long")
     found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     hit = [[x["item_id"] for x in r["leaks"]] == [r["item"]] for r in found if r["item"] is not None]
@@ -72,6 +72,15 @@ def test_leaks_that_lack_words_at_a_texts_start_or_end(spark):
     assert np.mean([[x["item_id"] for x in r["leaks"]] == [r["item"]] for r in found]) >= 0.98
 
 
+def test_short_items_are_found_as_whole_lines_and_texts(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "yes"), (3, "?"), (4, "who wrote hamlet")]
+    texts = {"who wrote\nHAMLET": [(1, 0, 16), (4, 0, 16)], "Quiz é\r\n- Who wrote Hamlet?\nYes, he did": [(1, 10, 26), (4, 10, 26)],
+             "I know who wrote Hamlet": [], "Who wrote": [], "?": [], "a\nYes!": [(2, 2, 5)], "": []}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["text"]: [(x["item_id"], x["start"], x["end"]) for x in r["leaks"]] for r in found.collect()} == texts
+
+
 def test_leaks_of_many_items_take_several_passes(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEM_BYTES", 60)
     items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(6)]
