@@ -44,13 +44,16 @@ def map_texts(docs: DataFrame, text: str, added: StructType,
     """
     new = {f.name.lower() for f in added}
     kept = [c for c in docs.columns if c.lower() not in new and (keep is None or c in keep)]
-    source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias("_text"))
+    own = "_text"
+    while own in {c.lower() for c in kept} | new:
+        own += "_"
+    source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias(own))
     schema = StructType([*source.schema.fields[:-1], *added.fields])
     arrow = to_arrow_schema(StructType(added.fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text", slice_bytes):
+            for part in slices(batch, own, slice_bytes):
                 texts = part.column(part.num_columns - 1)
                 columns = [a.cast(f.type) for a, f in zip(compute(texts), arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=schema.names)
