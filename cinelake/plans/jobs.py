@@ -17,8 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import analytics, graph, ingest, integrity, learned, maintenance, ratings, recommend, \
-    similarity, views
+from cinelake.operators import analytics, backtest, catalog_update, graph, ingest, integrity, learned, maintenance, \
+    ratings, recommend, restore, similarity, views
 from cinelake.plans import nightly
 from cinelake.schemas import SCHEMAS
 from cinelake.sources.files import read_title_dump, write_csv
@@ -43,6 +43,8 @@ DELETE_MOVIE_IDS = (1, 2, 3)
 DELETE_GENRE_IDS = (1, 2)
 # First day whose rating requests the second of two nights applies.
 SPLIT = dt.date(2024, 1, 1)
+# Date up to which the recommenders know everything when they are judged by later watches.
+CUTOFF = dt.date(2024, 1, 1)
 # Fewest valid ratings a movie needs to enter the top-rated list.
 MIN_RATINGS = 20
 
@@ -118,6 +120,11 @@ def unwatched_watchlist(spark: SparkSession, path: str) -> DataFrame:
 
 # ---- recommendations --------------------------------------------------------
 
+def recommender_backtest(spark: SparkSession, path: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Recommend from what was known at ``cutoff`` and count what was watched later."""
+    return backtest.recommender_backtest(load_tables(spark, path), cutoff)
+
+
 def genre_avg_ratings(spark: SparkSession, path: str) -> DataFrame:
     return recommend.genre_avg_ratings(load_tables(spark, path))
 
@@ -174,7 +181,7 @@ def follow_feed(spark: SparkSession, path: str) -> DataFrame:
 def sql_parameters() -> dict[str, object]:
     """The job parameters, for filling in the DuckDB check SQL of each query."""
     return {"as_of_year": AS_OF.year, "user_id": USER_ID, "k": recommend.K, "min_ratings": MIN_RATINGS,
-            "now": NOW.isoformat(sep=" "),
+            "now": NOW.isoformat(sep=" "), "cutoff": CUTOFF.isoformat(), "cutoff_year": CUTOFF.year,
             "user_ids": ", ".join(map(str, DELETE_USER_IDS)),
             "movie_ids": ", ".join(map(str, DELETE_MOVIE_IDS)),
             "genre_ids": ", ".join(map(str, DELETE_GENRE_IDS))}
@@ -447,6 +454,31 @@ def ingest_catalog(spark: SparkSession, path: str, out: str | None = None) -> Da
     return built["catalog"]
 
 
+def update_catalog(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Build the catalog from the first title dump, bring it up to date with the next one and write its tables."""
+    root = out or work_dir(spark, "update_catalog")
+    later = read_title_dump(spark, f"{path.rstrip('/')}/title_basics_next.parquet")
+    start = cut_lineage(catalog_update.first_catalog(_dump(spark, path)))
+    genre = ingest.assign_ids(catalog_update.genre_names(start), ["name"], 0).select("id", "name")
+    catalog = write_result(spark, catalog_update.update_catalog(start, later), "catalog", f"{root}/catalog")
+    for name, table in catalog_update.catalog_tables(catalog, cut_lineage(catalog_update.extend_genres(genre, catalog))).items():
+        table.write.mode("overwrite").parquet(f"{root}/{name}")
+    rejects = ingest.title_dump_rejects(ingest.clean_titles(later)).withColumn("reason", F.concat(F.lit("invalid_"), "field"))
+    rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return catalog.where("change IS NOT NULL").select("tconst", "movie_id", "change", *catalog_update.VALUES)
+
+
+def restore_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load the stored tables into new ones that keep every constraint; report the refused rows."""
+    root = out or work_dir(spark, "restore_tables")
+    exported, loaded, refused = load_tables(spark, path), Tables(), {}
+    for name in restore.LOAD_ORDER:
+        checked = cut_lineage(restore.check_rows(exported[name], name, loaded))
+        loaded = loaded.replace(**{name: write_result(spark, restore.loaded_rows(checked), name, f"{root}/{name}.parquet")})
+        refused[name] = write_result(spark, restore.refused_rows(checked), name, f"{root}/refused/{name}")
+    return restore.refusal_report(refused)
+
+
 # ---- ratings --------------------------------------------------------------------------
 
 def resolve_names(spark: SparkSession, path: str) -> DataFrame:
@@ -464,6 +496,10 @@ def give_rating(spark: SparkSession, path: str, out: str | None = None) -> DataF
     root = out or work_dir(spark, "give_rating")
     t = _layered(spark, path, out, ("ratings", "watch_history"))
     outcomes = _append(ratings.rating_outcomes(t), f"{root}/rating_outcomes")
+    return _store_outcomes(t, outcomes, root)
+
+
+def _store_outcomes(t: Tables, outcomes: DataFrame, root: str) -> DataFrame:
     parts = ratings.split_outcomes(t, outcomes)
     append_table(parts["watch_history"], f"{root}/watch_history", "watch_history", t)
     append_table(parts["ratings"], f"{root}/ratings", "ratings", t)
@@ -471,6 +507,17 @@ def give_rating(spark: SparkSession, path: str, out: str | None = None) -> DataF
     return parts["outcomes"]
 
 
+def repair_rejected_requests(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Apply the stored requests, then those rejected only because a name or title is spelt differently."""
+    root = out or work_dir(spark, "repair_rejected_requests")
+    t = _layered(spark, path, root, ("ratings", "watch_history"))
+    outcomes = _append(ratings.rating_outcomes(t), f"{root}/rating_outcomes")
+    _store_outcomes(t, outcomes, root)
+    t = _layered(spark, path, root, ("ratings", "watch_history"))
+    repaired = _append(ratings.repair_rejected(t, outcomes), f"{root}/repaired_outcomes")
+    return _store_outcomes(t, repaired, f"{root}").select("request_id", "user_id", "movie_id", "rating", "outcome")
+
+
 def add_to_watch_history(spark: SparkSession, path: str, now: dt.datetime = NOW, out: str | None = None) -> DataFrame:
     """Append history rows for rated pairs that have none, stamped ``now``."""
     root = out or work_dir(spark, "add_to_watch_history")
@@ -586,7 +633,7 @@ def consecutive_nights(spark: SparkSession, path: str, split: dt.date = SPLIT, a
     t = load_tables(spark, path)
     dump = _dump(spark, path)
     new_titles = read_title_dump(spark, f"{path.rstrip('/')}/title_basics_next.parquet").join(dump, "tconst", "left_anti")
-    early = F.col("requested_at") < F.lit(split).cast("timestamp_ntz")
+    early = F.coalesce(F.col("requested_at") < F.lit(split).cast("timestamp_ntz"), F.lit(False))
     nightly.nightly_refresh(spark, t, dump, t.rating_requests.where(early), as_of, f"{root}/night_1")
     nightly.nightly_refresh(spark, nightly.with_night(t, f"{root}/night_1"), new_titles, t.rating_requests.where(~early),
                             as_of, f"{root}/night_2")

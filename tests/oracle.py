@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("users", "user_follows", "movie", "ratings", "genre", "movie_genre", "watch_history",
-          "watchlist", "title_basics", "rating_requests")
+          "watchlist", "title_basics", "title_basics_next", "rating_requests")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
