@@ -29,11 +29,13 @@ CONTAINED_PERCENT = 80
 UNKNOWN = "und"
 
 # Bytes of text for each hash partition, and those handled at once by a task.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 SLICE_BYTES = 8 << 20
 # Counters a merged summary may hold, in multiples of mass over threshold: four lose a quarter of the threshold at most.
 CAPACITY = 4
 GRAM_BYTES = 5
+# Phrases whose letters a task gathers at once.
+PHRASES = 100_000
 # The survivors' filter: bits of a partition, and all partitions' bytes together.
 PART_BITS = 1 << 20
 FILTER_BYTES = 32 << 20
@@ -142,10 +144,10 @@ def frequent_filter(docs: DataFrame, least: int, longest: int) -> tuple[np.ndarr
                     names=["part", "grams", "counts"])
 
     def survivors(table: pa.Table) -> pa.Table:
-        counts = [unpacked(c.as_py(), 4).astype(np.int64) for c in table.column("counts")]
+        counts = lambda: (unpacked(c.as_py(), 4).astype(np.int64) for c in table.column("counts"))
         grams = (unpacked(g.as_py(), GRAM_BYTES) for g in table.column("grams"))
-        capacity = CAPACITY * (sum(int(c.sum()) for c in counts) // least + 1)
-        held, lower, error = merge_summaries(zip(grams, counts), capacity)
+        capacity = CAPACITY * (sum(int(c.sum()) for c in counts()) // least + 1)
+        held, lower, error = merge_summaries(zip(grams, counts()), capacity)
         page = np.zeros(bits, bool)
         page[filter_places(held[lower + error >= least], bits)] = True
         return pa.table({"part": table.column("part")[:1], "page": pa.array([np.packbits(page).tobytes()], pa.binary())})
@@ -196,7 +198,9 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
                     alive = np.zeros(len(hashed), bool)
                     alive[at] = True
                     _, first, counts = np.unique(hashed[at], return_index=True, return_counts=True)
-                    yield rows(names[found.text[at[first]]], found.phrases(at[first], n), n, counts)
+                    for i in range(0, len(first), PHRASES):
+                        some_at = at[first[i:i + PHRASES]]
+                        yield rows(names[found.text[some_at]], found.phrases(some_at, n), n, counts[i:i + PHRASES])
 
     def rows(langs: np.ndarray, phrases: pa.Array, n: int, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), phrases, pa.array(np.full(len(langs), n, np.int32)),
