@@ -10,8 +10,10 @@ are all that a group holds, and it holds a bounded number of sequences.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -22,15 +24,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from cinelake.llm.text import slices
+from cinelake.llm.text import hashes, slices, utf8, words
 from cinelake.session import cut_lineage
 
 CAPACITY = 4096
 END_ID = 1
 # Groups whose underfull sequences are packed together in one round.
 FANOUT = 16
-# Distinct words whose ids a worker remembers before it starts anew.
-CACHED_WORDS = 1_000_000
+# Bytes of text tokenised at once; the more there are, the fewer distinct words each holds for its length.
+TEXT_BYTES = 8 << 20
+# Distinct words whose ids a worker remembers, and as many that it met before these.
+CACHED_WORDS = 700_000
+# Words of small Latin letters (a-z, U+00DF to U+00FF without the division sign) in UTF-8, and signs that follow words.
+PLAIN = re.compile(b"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+SIGNS = b".,;:!?)"
 
 PLACES = [StructField("piece", IntegerType()), StructField("start", LongType()), StructField("length", LongType()),
           StructField("ids_crc32", LongType()), StructField("sequence_id", LongType()),
@@ -41,29 +48,71 @@ class WordTokenizer:
     """Ids of texts for tokenizers that never join characters across ASCII white space.
 
     Such a text's ids are those of its words in a row, so each distinct word
-    is tokenised once and remembered as packed 32-bit ids.
+    is tokenised once and remembered as packed 32-bit ids.  What the
+    tokenizer does with signs after a word, and with words of small Latin
+    letters, is tried once; if it allows, a word and its signs are known
+    apart, and plain words skip the steps that wouldn't change them.
     """
 
     def __init__(self, file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_file(file)
+        self.tokenizer, self.plain = Tokenizer.from_file(file), Tokenizer.from_file(file)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # Ids of words seen lately, and of those seen before them.
         self.known: dict[bytes, bytes] = {}
-        capitals, small = (self.tokenizer.encode(" ".join(map(chr, range(a, a + 26))), add_special_tokens=False).ids
-                           for a in (ord("A"), ord("a")))
+        self.earlier: dict[bytes, bytes] = {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        capitals, small = (ids(" ".join(map(chr, range(a, a + 26)))) for a in (ord("A"), ord("a")))
         self.fold = bytes.lower if capitals == small else bytes  # words that differ in A-Z alone then share an entry
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [self.fold(t.encode()).split() for t in texts]
+        letters = "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+        tried = ["a", "word", "straße", "tokenization", *(letters[i:i + 3] for i in range(len(letters)))]
+        self.has_plain = all(self.plain.encode(w, add_special_tokens=False).ids == ids(w) for w in tried)
+        self.signs = SIGNS if all(ids(w + s) == ids(w) + ids(s) for w in tried for s in (".", ",", "?!", ");", "...")) else b""
+
+    def tokenize(self, new: Iterable[bytes]) -> None:
+        """Remember the ids of new words."""
+        plain, other = [], []
+        for word in new:
+            (plain if self.has_plain and PLAIN.fullmatch(word) else other).append(word)
+        for tokenizer, some in ((self.plain, plain), (self.tokenizer, other)):
+            found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.known.update(zip(some, (array("I", e.ids).tobytes() for e in found)))
+
+    def learn(self, wanted: set[bytes]) -> None:
+        """Bring the ids of the ``wanted`` words into ``known``."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+            self.known, self.earlier = {}, self.known
+        new = wanted.difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update((w, self.earlier[w]) for w in again)
+        new -= again
+        # Signs are only cut from a plain word, so that what is left can't join them in another way.
+        ends = [(w, stem, w[len(stem):]) for w in new if (stem := w.rstrip(self.signs)) != w and PLAIN.fullmatch(stem)]
+        new.difference_update([w for w, _, _ in ends])
+        new.update([stem for _, stem, _ in ends], {sign for _, _, sign in ends})
+        self.tokenize(new.difference(self.known))
+        ids = self.known
+        ids.update([(w, ids[stem] + ids[sign]) for w, stem, sign in ends])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers; no text may be null."""
+        data, offsets = utf8(texts)
+        starts, ends, first = words(data, offsets)
+        _, at, which = np.unique(hashes(data, starts, ends, self.fold == bytes.lower), return_index=True, return_inverse=True)
+        folded = self.fold(data.tobytes())
+        distinct = [folded[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+        self.learn(set(distinct))
+        found = [self.known[word] for word in distinct]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begin = np.cumsum(sizes) - sizes
+        stops = np.concatenate([[0], np.cumsum(sizes[which])])
+        ids = ids[np.repeat(begin[which] - stops[:-1], sizes[which]) + np.arange(stops[-1])].tobytes()
+        bounds = (stops[first] * 4).tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 @cache
@@ -131,9 +180,9 @@ def tokenize_and_pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
         encode = _tokenizer(tokenizer_file).encode
         row = 0
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_text", TEXT_BYTES):
                 keys.append(part.column(0))
-                for ids in encode(part.column(1).to_pylist()):
+                for ids in encode(part.column(1)):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at:at + 4 * capacity]
