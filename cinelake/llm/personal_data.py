@@ -49,7 +49,13 @@ _FLAG = np.zeros(256, bool)
 _FLAG[list(b"0123456789@")] = True
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _DIGIT = re.compile(r"[0-9]")
-_EDGE = re.compile(r"^[^0-9A-Za-z+(]+|[^0-9A-Za-z]+$")
+# The same matches without going over a long run of characters again for each of its members: an IP address can only
+# begin where a run of digits does, and an e-mail address is looked for around each @.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+_LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
+_BEFORE = re.compile(r"[^0-9A-Za-z+(]*")
+_AFTER = re.compile(r"[^0-9A-Za-z]*")
 
 
 def luhn(digits: str) -> bool:
@@ -62,16 +68,38 @@ def valid(kind: str, found: str) -> bool:
     """The condition that text of a kind's form must meet."""
     digits = _NOT_DIGIT.sub("", found)
     if kind == "ip":
-        return bool(IP.fullmatch(found)) and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        parts = [p.lstrip("0") for p in found.split(".")]
+        return bool(_IP.fullmatch(found)) and all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
     if kind == "card":
         return 12 <= len(digits) <= 19 and luhn(digits)
     return bool(EMAIL.fullmatch(found)) if kind == "email" else 9 <= len(digits) <= 15
 
 
+def addresses(word: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the leftmost matches of ``EMAIL`` that don't overlap."""
+    free = 0  # where the next address may begin
+    at = word.find("@")
+    while at >= 0:
+        start = free + len(word[free:at].rstrip(_LOCAL))
+        domain = _DOMAIN.match(word, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = word.find("@", free)
+
+
+def core_of(token: str) -> tuple[int, str]:
+    """``token`` without the signs around it, and where that begins."""
+    start = _BEFORE.match(token).end()
+    core = token[start:]
+    core = core[:len(core) - _AFTER.match(core[::-1]).end()]
+    return (start if core else 0), core
+
+
 def pattern_spans(text: str, at_words: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """(start, end, kind) of all valid pattern matches; ``at_words`` are the words that hold an ``@``."""
-    out = [(start + m.start(), start + m.end(), 0) for start, end in at_words for m in EMAIL.finditer(text[start:end])]
-    for k, pattern in ((1, IP), (2, CARD), (3, PHONE)):
+    out = [(start + a, start + b, 0) for start, end in at_words for a, b in addresses(text[start:end])]
+    for k, pattern in ((1, _IP), (2, CARD), (3, PHONE)):
         out += [(m.start(), m.end(), k) for m in pattern.finditer(text) if valid(KINDS[k], m[0])]
     return sorted(out, key=lambda s: (s[0], s[2]))
 
@@ -107,11 +135,8 @@ class Nodes:
         reach, at, before = 0, 0, None
         owner: tuple[int, int, int] | None = None
         for s, e in zip(begin, close):
-            token = text[s:e]
-            cut = _EDGE.match(token)
-            start = s + (cut.end() if cut and cut.start() == 0 and token[:1] not in "0123456789+(" else 0)
-            core = _EDGE.sub("", token)
-            start = s + token.find(core) if core else s
+            offset, core = core_of(text[s:e])
+            start = s + offset
             end = start + len(core)
             while at < len(base) and base[at][0] < end:
                 if base[at][1] > reach:
@@ -207,8 +232,11 @@ class SkipChainField:
             else:
                 open_span = (nodes.doc[i], nodes.start[i], nodes.end[i], kind)
             found.append(open_span)
+        text, last = "", -1
         for doc, start, end, kind in found:
-            if valid(KINDS[kind], texts[doc].as_py()[start:end]):
+            if doc != last:
+                text, last = texts[doc].as_py(), doc
+            if valid(KINDS[kind], text[start:end]):
                 out[doc].append((start, end, kind, True))
         return [sorted(s, key=lambda x: (x[0], x[2])) for s in out]
 
