@@ -30,9 +30,9 @@ UNKNOWN = "und"
 
 # Bytes of text for each hash partition, and those handled at once by a task.
 PART_BYTES = 16 << 20
-SLICE_BYTES = 8 << 20
-# Counters a merged summary may hold, in multiples of mass over threshold: four lose a quarter of the threshold at most.
-CAPACITY = 4
+SLICE_BYTES = 3 << 20
+# Counters a merged summary may hold, in multiples of mass over threshold: two lose half of the threshold at most.
+CAPACITY = 2
 GRAM_BYTES = 5
 # Phrases whose letters a task gathers at once.
 PHRASES = 100_000
