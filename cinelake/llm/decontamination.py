@@ -6,7 +6,9 @@ has enough word pairs of items, is embedded by a random walk: each step outputs
 the current word, and a hash of it decides whether to move on.  Sequences a few
 edits apart soon walk in step again, so most of their outputs agree.  Sampling
 a few steps gives a signature, and enough repetitions make a match of close
-sequences nearly certain.  An exact alignment then decides.
+sequences nearly certain.  Over a long item the walks drift apart, so it is
+looked up by pieces, of which at least one holds no more than its share of
+the edits.  An exact alignment of the whole item then decides.
 """
 
 from __future__ import annotations
@@ -35,15 +37,38 @@ RECALL = 0.95
 PER_WALK = 4
 # Items whose sizes fall into the same steps share their windows.
 SIZE_STEP = 4
-# Text of the items that is broadcast at once; more items take more passes over the documents.
-ITEM_BYTES = 32_000_000
+# Words of a piece; items less than twice as long are not cut.
+PIECE_WORDS = 20
+# Text of the items that is broadcast at once; more items take more passes over the documents.  The index takes up to
+# 25 times as much memory in each worker.
+ITEM_BYTES = 6_000_000
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+# Texts in these characters have no spaces, so each is a word: U+3040 to U+9FFF, and Thai and Lao.
+_IDEOGRAPHS = 0x3040, 0x9FFF
+_THAI_LAO = 0x0E00, 0x0EFF
+# Their punctuation and the full-width forms: U+3000 to U+303F and U+FF00 to U+FFEF.
+_SIGNS = ((0x3000, 0x303F), (0xFF00, 0xFFEF))
 _PAD = np.uint64(0x5851F42D4C957F2D)
 _FILTER_BITS = 22
 
 
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words: runs of letters and digits, and single characters of scripts without spaces."""
+    letters = _WORD[data]
+    at = np.flatnonzero((data[:-2] & 0xF0) == 0xE0) if len(data) > 2 else np.empty(0, np.int64)  # characters of three bytes
+    if not len(at):
+        return runs(letters, offsets)
+    point = (data[at].astype(np.int32) & 15) << 12 | (data[at + 1].astype(np.int32) & 63) << 6 | data[at + 2] & 63
+    between = lambda bounds: (point >= bounds[0]) & (point <= bounds[1])
+    signs = at[between(_SIGNS[0]) | between(_SIGNS[1])]
+    for k in range(3):
+        letters[signs + k] = False
+    single = at[between(_IDEOGRAPHS) | between(_THAI_LAO)]
+    return runs(letters, np.unique(np.concatenate([offsets, single, single + 3])))
+
+
 def _pairs(words: np.ndarray) -> np.ndarray:
     """A place in the filter for each two words in a row."""
     return mixed(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - _FILTER_BITS)
@@ -113,7 +138,7 @@ class ItemIndex:
         self.edit_share = edit_share
         self.ids, self.items = [], []
         data, offsets = utf8(pa.array([t or "" for t in texts], pa.large_string()))
-        starts, ends = runs(_WORD[data], offsets)
+        starts, ends = split_words(data, offsets)
         hashed = hashes(data, starts, ends)
         first = np.searchsorted(starts, offsets)
         self.short: dict[int, dict[int, list[int]]] = {}  # by number of words and their hash: short items
@@ -126,39 +151,41 @@ class ItemIndex:
                 self.ids.append(id_)
                 self.items.append(hashed[first[k]:first[k + 1]])
         self.known = np.zeros(1 << _FILTER_BITS, bool)
-        self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        members: dict[int, list[int]] = {}
+        # By size of the windows: sorted signatures, and for each its item and where in the item it begins.
+        self.by_size: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        members: dict[int, list[tuple[int, int, int]]] = {}  # by size: item, begin and length of what is looked up
         for k, item in enumerate(self.items):
             if len(item) < LEAST_WORDS:
                 continue
             self.known[_pairs(item)] = True
+            if len(item) >= 2 * PIECE_WORDS:
+                begins = {*range(0, len(item) - PIECE_WORDS, PIECE_WORDS), len(item) - PIECE_WORDS}
+                members.setdefault(PIECE_WORDS, []).extend((k, begin, PIECE_WORDS) for begin in begins)
+                continue
+            # A text may lack an item's first words, so a match can begin at any of the next.
             size = max(len(item) // SIZE_STEP * SIZE_STEP, LEAST_WORDS)
-            members.setdefault(size, []).append(k)
+            members.setdefault(size, []).extend((k, n, len(item) - n) for n in range(int(edit_share * len(item)) + 1))
+        first = np.cumsum([0, *map(len, self.items)])
         for size, own in members.items():
-            # A text may lack an item's first words, so a match can begin at any of the next.
-            lengths = np.array([len(self.items[k]) for k in own])
-            starts = (edit_share * lengths).astype(np.int64) + 1
-            skipped = np.concatenate([np.arange(n) for n in starts])
-            at = np.repeat(np.cumsum(lengths) - lengths, starts) + skipped
-            held = np.minimum(np.repeat(lengths, starts) - skipped, size)
-            marks = signatures(np.concatenate([self.items[k] for k in own]), at, size, self.repeats, held).ravel()
-            owner = np.repeat(own, starts * self.repeats)
+            item, begin, length = np.array(own, np.int64).T
+            marks = signatures(np.concatenate(self.items), first[item] + begin, size, self.repeats, np.minimum(length, size)).ravel()
             order = np.argsort(marks, kind="stable")
-            self.by_size[size] = marks[order], owner[order]
+            source = order // self.repeats
+            self.by_size[size] = marks[order], item[source].astype(np.int32), begin[source].astype(np.int32)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple[int, int, int, int]]]:
         """(item, start, end, edits) of the items found in each text; places in code points."""
         out: list[list[tuple[int, int, int, int]]] = [[] for _ in range(len(texts))]
         data, offsets = utf8(texts)
-        starts, ends = runs(_WORD[data], offsets)
+        starts, ends = split_words(data, offsets)
         if not len(starts) or not self.items:
             return out
         words = hashes(data, starts, ends)
         first = np.searchsorted(starts, offsets)
         left = np.repeat(first[1:], np.diff(first)) - np.arange(len(starts))  # words to the text's end
         known = np.concatenate([[0], np.cumsum(self.known[_pairs(words)], dtype=np.int32)])
-        pairs: set[tuple[int, int]] = set()
-        for size, (marks, owner) in self.by_size.items():
+        pairs: set[tuple[int, int, int]] = set()
+        for size, (marks, owner, begins) in self.by_size.items():
             # Each edit breaks two word pairs at most, so a match keeps the others.
             least = size - 1 - 2 * int(self.edit_share * (size + SIZE_STEP))
             inner = known[size - 1:] - known[:max(len(known) - size + 1, 0)]
@@ -175,24 +202,25 @@ class ItemIndex:
             for window, r in zip(*np.nonzero(hit)):
                 k = low[window, r]
                 while k < len(marks) and marks[k] == made[window, r]:
-                    pairs.add((int(owner[k]), int(at[window])))
+                    pairs.add((int(owner[k]), int(at[window]), int(begins[k])))
                     k += 1
         whole = self.whole_lines(data, starts, words, first) if self.short else []
         points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)]) if pairs or whole else None
         covered: dict[int, int] = {}  # by item: up to where its last match reaches
-        for k, at in sorted(pairs):
+        for k, at, begins_at in sorted(pairs):
             if at < covered.get(k, 0):
                 continue
             item = self.items[k]
             slack = int(self.edit_share * len(item))
             doc = int(np.searchsorted(first, at, side="right")) - 1
-            lo, hi = max(first[doc], at - slack), min(first[doc + 1], at + len(item) + slack)
+            whole_at = at - begins_at  # where the item begins if nothing before the match was dropped or added
+            lo, hi = max(first[doc], whole_at - slack, covered.get(k, 0)), min(first[doc + 1], whole_at + len(item) + slack)
             if np.count_nonzero(np.isin(item, words[lo:hi])) < len(item) - slack:
                 continue  # each of the item's words that is missing here is an edit
             edits, begin, end = alignment(item, words[lo:hi])
             if 0 < edits <= slack:
                 # The stretch may have cut the match off, by no more words than there are edits.
-                lo, hi = max(first[doc], lo + begin - edits), min(first[doc + 1], lo + end + edits)
+                lo, hi = max(first[doc], lo + begin - edits, covered.get(k, 0)), min(first[doc + 1], lo + end + edits)
                 edits, begin, end = alignment(item, words[lo:hi])
             if edits <= slack:
                 covered[k] = lo + end

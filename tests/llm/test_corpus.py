@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -72,6 +73,32 @@ def test_leaks_that_lack_words_at_a_texts_start_or_end(spark):
     assert np.mean([[x["item_id"] for x in r["leaks"]] == [r["item"]] for r in found]) >= 0.98
 
 
+@pytest.mark.parametrize("size", [23, 40, 60, 100, 200])
+def test_long_items_with_a_fifth_of_their_words_changed(size):
+    rng = random.Random(size)
+    prose = lambda n: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+    items = [prose(size) for _ in range(60)]
+    index = decontamination.ItemIndex(list(range(60)), [" ".join(item) for item in items])
+    for change in ("drop", "insert", "replace"):
+        texts = []
+        for item in items:
+            at = set(rng.sample(range(size), size // 5))
+            own = [w for i, word in enumerate(item) for w in
+                   ([word] if i not in at else [] if change == "drop" else prose(1) + [word] * (change == "insert"))]
+            texts.append(" ".join(prose(rng.randint(0, 40)) + own + prose(rng.randint(0, 40))))
+        found = [[k for k, *_ in leaks] for leaks in index.leaks(pa.array(texts))]
+        assert np.mean([f == [i] for i, f in enumerate(found)]) >= 0.9, change
+
+
+def test_repeated_items_and_scripts_without_spaces():
+    """Made-up questions; the last text only shares a few characters with one."""
+    items = ["中国的首都是哪一座城市,它有多少人口?", "ประเทศไทยมีกี่จังหวัด", " ".join(f"w{i}" for i in range(50))]
+    texts = ["他问道:「中国的首都是哪一座城市、它有多少人口。」然后走了", "ถามว่าประเทศไทยมีกี่จังหวัดครับ", f"{items[2]} {items[2]}", "中国的首都很大"]
+    found = decontamination.ItemIndex([0, 1, 2], items).leaks(pa.array(texts))
+    assert [[k for k, *_ in leaks] for leaks in found] == [[0], [1], [2, 2], []]
+    assert texts[0][found[0][0][1]:found[0][0][2]] == "中国的首都是哪一座城市、它有多少人口"
+
+
 def test_short_items_are_found_as_whole_lines_and_texts(spark):
     items = [(1, "Who wrote Hamlet?"), (2, "yes"), (3, "?"), (4, "who wrote hamlet")]
     texts = {"who wrote\nHAMLET": [(1, 0, 16), (4, 0, 16)], "Quiz é\r\n- Who wrote Hamlet?\nYes, he did": [(1, 10, 26), (4, 10, 26)],
