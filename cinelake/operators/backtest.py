@@ -28,18 +28,20 @@ def most_watched_for_all(t: Tables, k: int = K) -> DataFrame:
     """For each user, the ``k`` stored movies with the most watchers that the user hasn't watched; ties by smaller id.
 
     Nobody misses more of the first positions than they have watched, so a
-    user reads only ``k`` positions and one more for each movie watched.
+    user reads only ``k`` positions and one more for each movie watched.  The
+    first ``k`` reach all users by a broadcast of ``k`` rows.
     """
     watched = t.watch_history.select("user_id", "movie_id").distinct()
     watchers = watched.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     stored = watchers.join(t.movie.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
     places = dense_positions(stored, [], [F.desc("n"), F.asc("movie_id")]).select("movie_id", "pos")
-    # Most users watch few movies; the first places serve them all and are few enough for every task.
     seen = watched.join(t.users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     upto = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("x"))
-    wanted = t.users.select(F.col("id").alias("user_id")).distinct().join(upto, "user_id", "left").select(
-        "user_id", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("x", F.lit(0)))).alias("pos"))
-    unseen = wanted.join(places, "pos").join(seen, ["user_id", "movie_id"], "left_anti")
+    pos = lambda first, last: F.explode(F.sequence(F.lit(first), last)).alias("pos")
+    first = t.users.select(F.col("id").alias("user_id")).distinct().select("user_id", pos(1, F.lit(k)))
+    later = upto.select("user_id", pos(k + 1, F.lit(k) + F.col("x")))
+    given = first.join(F.broadcast(places.where(F.col("pos") <= k)), "pos").unionByName(later.join(places, "pos"))
+    unseen = given.join(seen, ["user_id", "movie_id"], "left_anti")
     order = Window.partitionBy("user_id").orderBy("pos")
     return unseen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user_id", "movie_id")
 

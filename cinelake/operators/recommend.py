@@ -111,9 +111,10 @@ def movie_recommend_all(t: Tables, as_of: dt.date, k: int = K) -> DataFrame:
     Each genre's released movies are ranked once by (year desc, id) into a
     position.  A user can lose at most ``x`` candidates, the number of
     movies of their favourite genre they have seen, so the first ``k + x``
-    positions always hold their top ``k``.  Only those positions are
-    generated and joined, which keeps the work linear in users plus seen
-    pairs instead of users times catalog.
+    positions always hold their top ``k``.  Everyone reads the first ``k``,
+    which are few enough for every task; only the ``x`` later ones are joined
+    by position.  So the work is linear in users plus seen pairs instead of
+    users times catalog.
     """
     users = t.users.select(F.col("id").alias("user_id"))
     genre = t.genre.select(F.col("id").alias("genre_id"), "name")
@@ -127,10 +128,10 @@ def movie_recommend_all(t: Tables, as_of: dt.date, k: int = K) -> DataFrame:
     seen_in_fav = (seen.join(fav, "user_id")
                    .join(positions.select("genre_id", "movie_id"), ["genre_id", "movie_id"], "left_semi")
                    .groupBy("user_id").agg(F.count(F.lit(1)).alias("x")))
-    wanted = (fav.join(seen_in_fav, "user_id", "left")
-              .select("user_id", "genre_id",
-                      F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("x", F.lit(0)))).alias("pos")))
-    cands = exclude_seen(wanted.join(positions, ["genre_id", "pos"]), seen)
+    first = fav.join(positions.where(F.col("pos") <= k), "genre_id")
+    later = fav.join(seen_in_fav, "user_id").select(
+        "user_id", "genre_id", F.explode(F.sequence(F.lit(k + 1), F.lit(k) + F.col("x"))).alias("pos"))
+    cands = exclude_seen(first.unionByName(later.join(positions, ["genre_id", "pos"])), seen)
     per_user = Window.partitionBy("user_id").orderBy("pos")
     return (cands.withColumn("rank", F.row_number().over(per_user))
             .where(F.col("rank") <= k)

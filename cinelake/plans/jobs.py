@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import analytics, backtest, catalog_update, graph, ingest, integrity, learned, maintenance, \
-    ratings, recommend, restore, similarity, views
+    ratings, recommend, restore, similarity, title_search, views
 from cinelake.plans import nightly
 from cinelake.schemas import SCHEMAS
 from cinelake.sources.files import read_title_dump, write_csv
@@ -355,6 +355,10 @@ def follow_components(spark: SparkSession, path: str, out: str | None = None) ->
     return write_result(spark, graph.follow_components(load_tables(spark, path)), "follow_components", out)
 
 
+def follow_cores(spark: SparkSession, path: str) -> DataFrame:
+    return graph.follow_cores(load_tables(spark, path))
+
+
 def follow_influence_rank(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write the PageRank of every user."""
     return write_result(spark, graph.follow_influence_rank(load_tables(spark, path)), "follow_influence_rank", out)
@@ -413,6 +417,12 @@ def title_variants(spark: SparkSession, path: str) -> DataFrame:
     return ingest.title_variants(load_tables(spark, path).movie)
 
 
+def misspelt_titles(spark: SparkSession, path: str) -> DataFrame:
+    """Nearest stored titles of the unknown ones in the rating requests and the title dump."""
+    t = load_tables(spark, path)
+    return title_search.misspelt_titles({"request": t.rating_requests, "dump": ingest.clean_titles(_dump(spark, path))}, t.movie)
+
+
 def load_movies(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Append the dump's valid movie rows to ``movie`` with new ids; quarantine the rest."""
     root = out or work_dir(spark, "load_movies")
@@ -558,7 +568,8 @@ def stream_give_rating(spark: SparkSession, path: str, out: str | None = None) -
 def stream_requests_per_hour(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Count the request feed per hour as it streams; write and return the final counts."""
     root = out or work_dir(spark, "stream_requests_per_hour")
-    return write_result(spark, request_stream.hourly_requests(spark, _logged_feed(spark, path, root)), "hourly_requests")
+    counts = request_stream.hourly_requests(spark, _logged_feed(spark, path, root))
+    return write_result(spark, counts, "hourly_requests", f"{root}/hourly_requests")
 
 
 def stream_trending_titles(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

@@ -10,19 +10,25 @@ and only the clean rows are written.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from cinelake.functions.facts import default_timestamp
 from cinelake.schemas import FOREIGN_KEYS, MAX_RATING, PRIMARY_KEYS, REQUIRED_COLUMNS, SCHEMAS, UNIQUE_COLUMNS
 from cinelake.session import cut_lineage
 from cinelake.tables import Tables
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select and cast ``df`` to the declared schema of table ``name``."""
+def conform(df: DataFrame, name: str, now: dt.datetime | None = None) -> DataFrame:
+    """Select and cast ``df`` to the declared schema of table ``name``; an omitted time is ``now``."""
     schema = SCHEMAS[name]
+    for field in schema.fields:
+        if field.dataType == TimestampNTZType():
+            df = default_timestamp(df, field.name, now or dt.datetime.now())
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -48,16 +54,19 @@ def with_violations(new: DataFrame, name: str, t: Tables) -> DataFrame:
     return checked.select(*new.columns, reason.alias("reason"))
 
 
-def append_table(df: DataFrame, folder: str, name: str, t: Tables, on_error: str = "raise") -> DataFrame:
+def append_table(df: DataFrame, folder: str, name: str, t: Tables, on_error: str = "raise",
+                 now: dt.datetime | None = None) -> DataFrame:
     """Validate ``df`` as rows of table ``name`` in ``t`` and append them under ``folder``.
 
+    A time column that ``df`` lacks is filled with ``now``; a null time stays null.
+
     Returns the rejected rows with their reason, none if everything was
     written.  Each append lands in its own run folder, so a reader of
     ``folder`` sees it whole or not at all.
     """
     if on_error not in ("raise", "reject"):
         raise ValueError(f"unknown on_error {on_error!r}")
-    checked = cut_lineage(with_violations(conform(df, name), name, t))
+    checked = cut_lineage(with_violations(conform(df, name, now), name, t))
     bad = checked.where(F.col("reason").isNotNull())
     if on_error == "raise" and not bad.isEmpty():
         raise ValueError(f"rows for {name} break a declared constraint ({bad.first()['reason']}); nothing was written")

@@ -8,8 +8,6 @@ that Spark repeats after a failure changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,15 +44,15 @@ def settle_ratings(t: Tables, log: str, out: str) -> DataFrame:
     A request that arrives late can have a lower id than one already received
     for the same pair, and the lowest id wins.  So decisions are made for the
     log as a whole, against the ratings and history that the feed started
-    from, and written to a new run folder under ``out``: ``ratings`` and
-    ``watch_history`` rows to append, and ``rejects`` with their reason.
+    from.  The results replace those of the run before: ``ratings`` and
+    ``watch_history`` rows that the feed adds, each pair once, and
+    ``rejects`` with their reason.
     """
     spark = t.ratings.sparkSession
-    run = f"{out}/run-{uuid.uuid4().hex[:12]}"
-    rating_outcomes(t, logged_requests(spark, log)).write.parquet(f"{run}/rating_outcomes")
-    parts = split_outcomes(t, spark.read.parquet(f"{run}/rating_outcomes"))
+    rating_outcomes(t, logged_requests(spark, log)).write.mode("overwrite").parquet(f"{out}/rating_outcomes")
+    parts = split_outcomes(t, spark.read.parquet(f"{out}/rating_outcomes"))
     for name in ("watch_history", "ratings", "rejects"):
-        parts[name].write.parquet(f"{run}/{name}")
+        parts[name].write.mode("overwrite").parquet(f"{out}/{name}")
     return parts["outcomes"]
 
 

@@ -71,9 +71,10 @@ def test_request_streams_equal_the_batch_results(spark, scratch_dir):
     _run_twice(spark, "rating_requests", f"{scratch_dir}/in",
                lambda s: requests.stream_requests(s, log, f"{scratch_dir}/ckpt"))
     want = rating_ops.give_rating(t)["outcomes"].collect()
-    assert_same(requests.settle_ratings(t, log, f"{scratch_dir}/settled").collect(), want)
-    appended = spark.read.parquet(f"{scratch_dir}/settled/*/ratings").count()
-    assert appended == sum(1 for r in want if r["outcome"] == "accepted")
+    for _ in range(2):  # settling again stores nothing twice
+        assert_same(requests.settle_ratings(t, log, f"{scratch_dir}/settled").collect(), want)
+        stored = spark.read.parquet(f"{scratch_dir}/settled/ratings")
+        assert stored.count() == sum(1 for r in want if r["outcome"] == "accepted")
     batch = duck(data_dir(SCALE))
     assert_same(requests.hourly_requests(spark, log).collect(),
                 batch.execute(requests.STREAM_REQUESTS_PER_HOUR_SQL).fetchall())
