@@ -29,7 +29,7 @@ CONTAINED_PERCENT = 80
 UNKNOWN = "und"
 
 # Bytes of text for each hash partition, and those handled at once by a task.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 SLICE_BYTES = 3 << 20
 # Counters a merged summary may hold, in multiples of mass over threshold: two lose half of the threshold at most.
 CAPACITY = 2
@@ -37,7 +37,7 @@ GRAM_BYTES = 5
 # Phrases whose letters a task gathers at once.
 PHRASES = 100_000
 # The survivors' filter: bits of a partition, and all partitions' bytes together.
-PART_BITS = 1 << 20
+PART_BITS = 1 << 18
 FILTER_BYTES = 32 << 20
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -86,6 +86,14 @@ def gram_keys(hashed: np.ndarray, parts: int) -> np.ndarray:
     return parts_of(hashed, parts).astype(np.uint64) << np.uint64(8 * GRAM_BYTES) | hashed & low
 
 
+def in_bytes(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same counts in single bytes; a key with a larger one is repeated."""
+    times = (counts + 254) // 255
+    small = np.full(times.sum(), 255)
+    small[np.cumsum(times) - 1] = counts - 255 * (times - 1)
+    return np.repeat(keys, times), small
+
+
 def within(grams: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
     """A summary cut to ``capacity`` counters, and by how much every count was lowered for that."""
     if len(grams) <= capacity:
@@ -134,17 +142,17 @@ def frequent_filter(docs: DataFrame, least: int, longest: int) -> tuple[np.ndarr
             for some in slices(batch, "text", SLICE_BYTES):
                 found = Grams(some.column("text"), some.column("lang").to_pylist(), longest)
                 keys = gram_keys(np.concatenate([h[v] for h, v in zip(found.hashed, found.valid)]), parts)
-                keys, counts = np.unique(keys, return_counts=True)
+                keys, counts = in_bytes(*np.unique(keys, return_counts=True))
                 part = (keys >> np.uint64(8 * GRAM_BYTES)).astype(np.int64)
                 first = np.flatnonzero(np.diff(part, prepend=-1))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(part[first]),
                     pa.array([packed(k, GRAM_BYTES) for k in np.split(keys, first[1:])[:len(first)]], pa.binary()),
-                    pa.array([packed(c, 4) for c in np.split(counts, first[1:])[:len(first)]], pa.binary())],
+                    pa.array([packed(c, 1) for c in np.split(counts, first[1:])[:len(first)]], pa.binary())],
                     names=["part", "grams", "counts"])
 
     def survivors(table: pa.Table) -> pa.Table:
-        counts = lambda: (unpacked(c.as_py(), 4).astype(np.int64) for c in table.column("counts"))
+        counts = lambda: (unpacked(c.as_py(), 1).astype(np.int64) for c in table.column("counts"))
         grams = (unpacked(g.as_py(), GRAM_BYTES) for g in table.column("grams"))
         capacity = CAPACITY * (sum(int(c.sum()) for c in counts()) // least + 1)
         held, lower, error = merge_summaries(zip(grams, counts()), capacity)

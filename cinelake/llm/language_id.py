@@ -38,7 +38,7 @@ SCRIPT_STARTS = (
     (0x0E00, 8), (0x0E80, 0), (0x10A0, 9), (0x1100, 10), (0x1200, 0), (0x1E00, 1), (0x1F00, 2), (0x2000, 0),
     (0x3040, 11), (0x3100, 0), (0x3400, 12), (0xA000, 0), (0xAC00, 10), (0xD7B0, 0), (0xF900, 12), (0xFB00, 1),
     (0xFB1D, 5), (0xFB50, 6), (0xFE00, 0), (0xFE70, 6), (0xFF00, 0), (0xFF21, 1), (0xFF66, 11), (0xFFA0, 10),
-    (0xFFE0, 0), (0x20000, 12), (0x32000, 0))
+    (0xFFE0, 0), (0x20000, 12), (0x34000, 0))
 
 SPAN = StructType([StructField("start", IntegerType()), StructField("end", IntegerType()),
                    StructField("lang", StringType())])
@@ -50,7 +50,7 @@ LABELS = StructType([StructField("lang_pred", StringType()), StructField("score"
 def _letters() -> np.ndarray:
     """Lower-case form of every letter, 0 for other code points."""
     table = np.zeros(0x110000, np.uint32)
-    for i in range(0x32000):
+    for i in range(0x34000):
         c = chr(i)
         if c.isalpha():
             low = c.lower()
@@ -146,9 +146,10 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
     order = np.argsort(-count, kind="stable")
     begin = first[:-1][order]
     active = np.searchsorted(-count[order], -np.arange(count.max(initial=0)), side="left")
-    came = np.empty(scores.shape, np.int8)
+    small = np.min_scalar_type(scores.shape[1])
+    came = np.empty(scores.shape, small)
     total = np.zeros((len(count), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=small)
     for step, n in enumerate(active):
         at = begin[:n] + step
         now = total[:n]

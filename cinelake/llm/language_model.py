@@ -93,6 +93,10 @@ class Mixture:
             expected *= (n / expected.sum(axis=1))[:, None]
             total = np.stack([np.bincount(bucket, e, CONTEXT_BUCKETS) for e in expected.T], axis=1) + [0, 1e-3, 1e-3]
             self.weights[seen] = (total / total.sum(axis=1, keepdims=True))[seen]
+        # A bucket without a held-out token takes the weights of the nearest one that has some.
+        self.weights = self.weights[seen[np.abs(seen[:, None] - np.arange(CONTEXT_BUCKETS)).argmin(axis=0)]]
+        if seen[0]:
+            self.weights[0] = [0.0, *self.weights[0, 1:] / self.weights[0, 1:].sum()]  # no pair follows an unseen word
 
     def log10(self, context: np.ndarray, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The log10 probability of tokens, from the counts of the word before, of both and of the token."""

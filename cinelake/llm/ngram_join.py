@@ -251,8 +251,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     reachable over links.  A null text, or one without words, has no links.
     Keys must be whole numbers.  A row without a key belongs to the component
     of equal texts, or to none (null), and links nothing itself.  Different
-    texts under one key may count as linked.
+    texts under one key may count as linked.  ``percent`` must be 50 or more,
+    as sets are only compared with those of up to twice their size.
     """
+    if percent < 50:
+        raise ValueError("percent must be 50 or more")
     source = docs.select(F.col(key).cast("bigint").alias("_key"), F.col(text).cast("string").alias("_text"))
     classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(source, "_text", n))
 

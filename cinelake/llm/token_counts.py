@@ -69,6 +69,8 @@ class LongestMatch:
                 while back not in row:  # a leaf: its token is complete as well
                     done[node] += done[back]
                     back = fail[back]
+                if int((self.step[row[back]] & np.uint32(255)).max()) + done[node] > 255:
+                    raise ValueError("a piece of the vocabulary is made of more than 255 others")
                 self.step[i] = self.step[row[back]] + np.uint32(done[node])
                 self.rest[i] = done[node] + self.rest[row[back]]
             for byte, child in children[node].items():

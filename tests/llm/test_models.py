@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.llm import language_id, language_model, personal_data, quality_classifier, quality_rules
+from cinelake.llm import language_id, language_model, ngram_join, personal_data, quality_classifier, quality_rules, token_counts
 
 ODD = [None, "", " \n\t", "x", "!!!", "word " * 4000, "12 34", "é"]
 
@@ -144,3 +144,24 @@ def test_language_model_counts_exactly_and_beats_single_words(spark, prose):
     assert all(r["score"] > 0.6 * r["base_score"] for r in held_out)
     assert language_model.score_texts(docs.limit(0), "learned").count() == 0
     assert {r["score"] for r in language_model.score_texts(docs.withColumn("learned", F.lit(False)), "learned").collect()} == {0.0}
+
+
+def test_viterbi_with_more_languages_than_a_byte_holds():
+    scores = np.full((40, 300), -9.0)
+    wanted = np.arange(40) // 10 * 90 + 20
+    scores[np.arange(40), wanted] = 0
+    assert language_id.viterbi(scores, np.array([0, 25, 40]), 2.0).tolist() == wanted.tolist()
+
+
+def test_buckets_without_held_out_tokens_use_their_neighbours_weights():
+    cells = np.array([[3, 2, 9, 40], [3, language_model.LEVELS, 5, 10], [7, 1, 9, 90]])
+    weights = language_model.Mixture(cells, 10_000, 500).weights
+    assert np.allclose(weights.sum(axis=1), 1) and (weights[12] == weights[7]).all() and weights[12, 0] > 0.5
+    assert weights[0, 0] == 0 and (weights[4] == weights[3]).all()
+
+
+def test_operators_refuse_what_they_cannot_do(spark):
+    with pytest.raises(ValueError):
+        token_counts.LongestMatch([b"a", b"a" * 400 + b"b"])
+    with pytest.raises(ValueError):
+        ngram_join.similar_groups(spark.createDataFrame([(1, "a")], "doc_id long, text string"), percent=40)
