@@ -34,6 +34,8 @@ SLICE_BYTES = 3 << 20
 # Counters a merged summary may hold, in multiples of mass over threshold: two lose half of the threshold at most.
 CAPACITY = 2
 GRAM_BYTES = 5
+# Shares in which a language's phrases are ranked first.
+SHARES = 200
 # Phrases whose letters a task gathers at once.
 PHRASES = 100_000
 # The survivors' filter: bits of a partition, and all partitions' bytes together.
@@ -245,10 +247,13 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, fi
     own = best.join(longer, ["lang", "phrase"], "left").where(
         F.col("_longer").isNull() | (F.col("_longer").cast("decimal(20,0)") * 100 < F.col("a").cast("decimal(20,0)") * CONTAINED_PERCENT))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
+    # A language's phrases are first ranked in shares, so that its last ranking has a bounded number of rows.
+    for share in ("_share", F.lit(0)):
+        order = Window.partitionBy("lang", share).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        own = own.withColumn("_share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))) \
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
     total = counts.where("words = 0").select("lang", "n")
-    return ranked.join(total, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l",
+    return own.join(total, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l",
                                              "cut.r", "n", "cut.score")
 
 

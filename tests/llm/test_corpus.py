@@ -210,3 +210,22 @@ def test_pipeline_drops_and_hides_what_it_should(spark, scratch_dir):
     assert kept["personal_data"][53].endswith(" <email>")
     packed = Counter(r["doc_id"] for r in corpus_pipeline.run(spark, scratch_dir).collect())
     assert set(packed) == set(kept["personal_data"])
+
+
+def test_stages_with_shared_ids_odd_columns_and_no_rows(spark, scratch_dir):
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choices("abcdefghij", k=4)) for _ in range(60))
+    a, b, c = prose(), prose(), prose()
+    rows = [(1, a), (5, a + " more"), (5, b), (5, b), (7, c), (7, c + " end"), (None, a), (8, None), (8, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, "en", 1, 2, "x") for i, t in rows], "doc_id long, text string, lang string, key int, row int, _text string")
+    found = corpus_pipeline.drop_near_copies(spark, docs, scratch_dir)
+    assert found.columns == docs.columns
+    kept = Counter((r["doc_id"], r["text"]) for r in found.collect())
+    assert kept.pop((7, c), 0) + kept.pop((7, c + " end"), 0) == 1
+    assert kept == Counter({(1, a): 1, (5, b): 1, (None, a): 1, (8, None): kept[8, None], (9, ""): 1}) and kept[8, None] >= 1
+    spark.createDataFrame([(1, a)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    empty = docs.limit(0).withColumn("n_chars", docs["key"].cast("long"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, empty, scratch_dir)
+        assert left.count() == 0 and left.columns == empty.columns
+    assert corpus_pipeline.pack(spark, empty, scratch_dir).count() == 0
