@@ -43,26 +43,39 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the text with the smallest id of each group of near copies.
 
-    Of rows with the same id, one stays.  Rows without an id can't be told
-    apart, so all of them stay.
+    Different texts that share an id are told apart, and their hashes come
+    after all ids; of rows with the same id and text, one stays.  Rows
+    without an id can't be named, so all of them stay, as do all rows with a null or
+    empty text.
     """
-    groups = ngram_join.similar_groups(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row")).join(
+        ngram_join.small_keys(shared).withColumn("_shared", F.lit(True)), "doc_id", "left")
+    own = F.lit(1 << 62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 61))
+    rows = rows.select(F.when(F.col("_shared"), own).otherwise(F.col("doc_id").cast("bigint")).alias("key"), "text", "row")
+    groups = ngram_join.similar_groups(rows, "key").where("key IS NOT NULL").groupBy("key").agg(
         F.min("component_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    other = cut_lineage(groups.where("first != doc_id OR n > 1"))
-    single = docs.join(ngram_join.small_keys(other.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(ngram_join.small_keys(other.where("first = doc_id").select("doc_id")), "doc_id", "left_semi")
-    return single.select(*docs.columns).unionByName(repeated.dropDuplicates(["doc_id"]).select(*docs.columns))
+    other = cut_lineage(groups.where("first != key OR n > 1"))
+    single = rows.join(ngram_join.small_keys(other.select("key")), "key", "left_anti").select("row")
+    copies = rows.join(ngram_join.small_keys(other.where("first = key").select("key")), "key", "left_semi")
+    return single.unionByName(copies.dropDuplicates(["key"]).select("row")).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that hold an item of the table ``benchmark``, exactly or with a few words changed."""
+    """Drop texts that hold an item of the table ``benchmark``, exactly or with a few words changed.
+
+    Null and empty texts hold none, and repeated rows are judged alike.
+    """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = decontamination.find_leaks(docs.select(F.struct("*").alias("row"), "text"), items, keep=["row"])
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and bring ``n_chars`` in line with the text."""
+    """Replace personal data by its kind, and bring ``n_chars`` in line with the text.
+
+    No row is dropped; null and empty texts stay as they are.
+    """
     return personal_data.redact(docs, personal_data.train(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
