@@ -32,9 +32,9 @@ END_ID = 1
 # Groups whose underfull sequences are packed together in one round.
 FANOUT = 16
 # Bytes of text tokenised at once; the more there are, the fewer distinct words each holds for its length.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 3 << 20
 # Distinct words whose ids a worker remembers, and as many that it met before these.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 # Words of small Latin letters (a-z, U+00DF to U+00FF without the division sign) in UTF-8, and signs that follow words.
 PLAIN = re.compile(b"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 SIGNS = b".,;:!?)"
