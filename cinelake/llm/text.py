@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Bytes of text handled at once by a task.
 SLICE_BYTES = 1 << 21
@@ -47,12 +47,17 @@ def map_texts(docs: DataFrame, text: str, added: StructType,
     own = "_text"
     while own in {c.lower() for c in kept} | new:
         own += "_"
-    source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias(own))
-    schema = StructType([*source.schema.fields[:-1], *added.fields])
+    # A text column that is returned as well crosses over to Python only once.
+    again = kept.index(text) if text in kept and docs.schema[text].dataType == StringType() else None
+    own_text = [F.col(f"`{text}`").cast("string").alias(own)] if again is None else []
+    source = docs.select(*[F.col(f"`{c}`") for c in kept], *own_text)
+    schema = StructType([*source.schema.fields[:len(kept)], *added.fields])
     arrow = to_arrow_schema(StructType(added.fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if again is not None:
+                batch = pa.RecordBatch.from_arrays([*batch.columns, batch.column(again)], names=[*batch.schema.names, own])
             for part in slices(batch, own, slice_bytes):
                 texts = part.column(part.num_columns - 1)
                 columns = [a.cast(f.type) for a, f in zip(compute(texts), arrow, strict=True)]
