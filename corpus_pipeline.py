@@ -25,6 +25,16 @@ from cinelake.llm import decontamination, language_id, ngram_join, packing, pers
 from cinelake.session import cut_lineage
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns in one, so that their names can't clash with new ones."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
+
+
+def _columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a language, and set ``lang`` to the one found.
 
@@ -35,9 +45,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), model, keep=["row"])
+    found = language_id.identify(_with_row(docs), model, keep=["row", "text"])
     kept = found.where(F.col("lang_pred") != language_id.UNKNOWN)
-    return kept.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
+    return _columns(kept.withColumn("row", F.col("row").withField("lang", F.col("lang_pred"))), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +77,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts hold none, and repeated rows are judged alike.
     """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.find_leaks(docs.select(F.struct("*").alias("row"), "text"), items, keep=["row"])
-    return found.where(F.size("leaks") == 0).select("row.*")
+    found = decontamination.find_leaks(_with_row(docs), items, keep=["row", "text"])
+    return _columns(found.where(F.size("leaks") == 0), docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
