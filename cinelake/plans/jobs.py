@@ -17,11 +17,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import analytics, backtest, catalog_update, graph, ingest, integrity, learned, maintenance, \
-    ratings, recommend, restore, similarity, title_search, views
+from cinelake.operators import analytics, backtest, catalog_update, exports, graph, histories, ingest, integrity, \
+    learned, maintenance, merge, ratings, recommend, restore, similarity, title_search, views
 from cinelake.plans import nightly
 from cinelake.schemas import SCHEMAS
 from cinelake.sources.files import read_title_dump, write_csv
+from cinelake.streaming import delays as delay_stream
 from cinelake.streaming import genres as genre_stream
 from cinelake.streaming import history as history_stream
 from cinelake.streaming import requests as request_stream
@@ -45,6 +46,8 @@ DELETE_GENRE_IDS = (1, 2)
 SPLIT = dt.date(2024, 1, 1)
 # Date up to which the recommenders know everything when they are judged by later watches.
 CUTOFF = dt.date(2024, 1, 1)
+# First day of the activity that recommendation changes are reported for.
+SINCE = dt.date(2024, 12, 1)
 # Fewest valid ratings a movie needs to enter the top-rated list.
 MIN_RATINGS = 20
 
@@ -125,6 +128,24 @@ def recommender_backtest(spark: SparkSession, path: str, cutoff: dt.date = CUTOF
     return backtest.recommender_backtest(load_tables(spark, path), cutoff)
 
 
+def recommendation_changes(spark: SparkSession, path: str, since: dt.date = SINCE, as_of: dt.date = AS_OF,
+                           out: str | None = None) -> DataFrame:
+    """Bring the stored genre recommendations up to date and publish only what changed.
+
+    The recommendations that the last run left in ``out`` are the old ones;
+    the first run builds them from the activity before ``since``.
+    """
+    root = out or work_dir(spark, "recommendation_changes")
+    t = load_tables(spark, path)
+    new = cut_lineage(recommend.movie_recommend_all(t, as_of))
+    old = read_if_present(spark, f"{root}/recommendations", new.schema)
+    if old.isEmpty():
+        old = recommend.movie_recommend_all(exports.known_before(t, since), as_of)
+    changes = write_result(spark, exports.recommendation_changes(old, new), "changes", f"{root}/changes")
+    new.write.mode("overwrite").parquet(f"{root}/recommendations")
+    return changes
+
+
 def genre_avg_ratings(spark: SparkSession, path: str) -> DataFrame:
     return recommend.genre_avg_ratings(load_tables(spark, path))
 
@@ -528,6 +549,14 @@ def repair_rejected_requests(spark: SparkSession, path: str, out: str | None = N
     return _store_outcomes(t, repaired, f"{root}").select("request_id", "user_id", "movie_id", "rating", "outcome")
 
 
+def merge_movies(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Merge movies with the same normalised title; write all tables and return the rows that refer to movies."""
+    root = out or work_dir(spark, "merge_movies")
+    t = load_tables(spark, path)
+    merged = merge.merge_movies(t, cut_lineage(merge.same_title_merges(t.movie)))
+    return merge.references({name: write_result(spark, rows, name, f"{root}/{name}.parquet") for name, rows in merged.items()})
+
+
 def add_to_watch_history(spark: SparkSession, path: str, now: dt.datetime = NOW, out: str | None = None) -> DataFrame:
     """Append history rows for rated pairs that have none, stamped ``now``."""
     root = out or work_dir(spark, "add_to_watch_history")
@@ -559,6 +588,14 @@ def _logged_feed(spark: SparkSession, path: str, root: str) -> str:
     return f"{root}/requests"
 
 
+def watch_to_rating_delay(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Match watches with ratings of the following 24 hours while both stream in."""
+    root = out or work_dir(spark, "watch_to_rating_delay")
+    run_to_end(delay_stream.stream_delays(_table_stream(spark, path, "watch_history"), _table_stream(spark, path, "ratings"),
+                                          root, f"{root}/_checkpoint"))
+    return delay_stream.stored_delays(spark, root)
+
+
 def stream_give_rating(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Apply the rating request feed as a stream; return every request's outcome."""
     root = out or work_dir(spark, "stream_give_rating")
@@ -593,6 +630,18 @@ def similar_movies(spark: SparkSession, path: str, out: str | None = None) -> Da
     return write_result(spark, similarity.similar_movies(load_tables(spark, path)), "similar_movies", out)
 
 
+def watched_together(spark: SparkSession, path: str, min_share: float = histories.MIN_SHARE) -> DataFrame:
+    return histories.watched_together(load_tables(spark, path).watch_history, min_share)
+
+
+def next_watch(spark: SparkSession, path: str) -> DataFrame:
+    return histories.next_watch(load_tables(spark, path).watch_history)
+
+
+def taste_neighbours(spark: SparkSession, path: str) -> DataFrame:
+    return histories.taste_neighbours(load_tables(spark, path).watch_history)
+
+
 def learned_rating_model(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Train the rating model, save it, and return predictions for the held-out pairs."""
     root = out or work_dir(spark, "learned_rating_model")
@@ -610,6 +659,14 @@ def learned_recommend_all(spark: SparkSession, path: str, out: str | None = None
     return write_result(spark, learned.learned_recommend_all(t, model), "recommendations", f"{root}/recommendations")
 
 
+# ---- exports -------------------------------------------------------------------------
+
+def user_data_export(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write every user's record, in order of the id so that reading one user's skips the rest."""
+    records = exports.user_data_export(load_tables(spark, path))
+    return write_result(spark, records.repartitionByRange("user_id").sortWithinPartitions("user_id"), "user_data_export", out)
+
+
 # ---- SQL surface and the scheduled refresh ---------------------------------------------
 
 def register_sql(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
