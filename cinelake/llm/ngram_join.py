@@ -18,8 +18,10 @@ are ever expanded into all pairs.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -104,61 +106,110 @@ def reaches(overlap: int, a: int, b: int, percent: int) -> bool:
     return 100 * overlap >= percent * (a + b - overlap)
 
 
+def first_members(size: int | np.ndarray, percent: int) -> int | np.ndarray:
+    """How many first members a set has to show: any similar set has one of them among its own."""
+    return size - -(-size * percent // 100) + 1
+
+
+def first_of_smaller(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many suffice for the smaller set of a pair, which has to share more of its members."""
+    return size - -(-2 * size * percent // (100 + percent)) + 1
+
+
+class Node(NamedTuple):
+    """A path that some sets share: its n-grams, the shortest and longest of the sets, and the rank after the last of them."""
+
+    grams: np.ndarray
+    shortest: int
+    longest: int
+    stop: int
+    starts: list[int]  # first rank below each child; sets of lower rank end here
+    children: list[Node]
+
+
 class PrefixTree:
-    """Ordered sets that share the path of their common beginning."""
-
-    def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-        # A node: its n-grams, shortest and longest set below, sets that end here, children.
-        self.root = (np.empty(0, np.uint64), 0, 0, [], [])
-        work = [(self.root, order, 0)]
+    """Ordered sets that share the path of their common beginning.
+
+    A probe is led only to sets that have one of their first members in
+    common with it, at places that leave enough members to share.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent = percent
+        self.order = order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
+        self.root = Node(np.empty(0, np.uint64), 0, 0, len(sets), [], [])
+        work = [(self.root, 0, 0)]
         while work:
-            parent, members, depth = work.pop()
-            lo = 0
-            while lo < len(members):
-                first = sets[members[lo]]
+            parent, lo, depth = work.pop()
+            while lo < parent.stop:
+                first = sets[order[lo]]
                 if len(first) == depth:
-                    parent[3].append(members[lo])
                     lo += 1
                     continue
                 hi = lo + 1
-                while hi < len(members) and sets[members[hi]][depth] == first[depth]:
+                while hi < parent.stop and sets[order[hi]][depth] == first[depth]:
                     hi += 1
-                last = sets[members[hi - 1]]
+                last = sets[order[hi - 1]]
                 limit = min(len(first), len(last), depth + SEGMENT)
                 differ = np.flatnonzero(first[depth:limit] != last[depth:limit])
                 end = depth + int(differ[0]) if len(differ) else limit
-                sizes = [len(sets[m]) for m in members[lo:hi]]
-                node = (first[depth:end], min(sizes), max(sizes), [], [])
-                parent[4].append(node)
-                work.append((node, members[lo:hi], end))
+                sizes = [len(sets[m]) for m in order[lo:hi]]
+                node = Node(first[depth:end], min(sizes), max(sizes), hi, [], [])
+                parent.starts.append(lo)
+                parent.children.append(node)
+                work.append((node, lo, end))
                 lo = hi
-
-    def similar(self, probe: np.ndarray, percent: int, skip) -> Iterator[int]:
-        """Members similar to ``probe``; sets for which ``skip`` is true are passed over."""
+        self.size = np.array([len(sets[m]) for m in order])
+        lead = first_members(self.size, percent)
+        rank = np.repeat(np.arange(len(sets)), lead)
+        left = self.size[rank] - np.arange(len(rank)) + np.repeat(np.cumsum(lead) - lead, lead)
+        grams = np.concatenate([sets[m][:n] for m, n in zip(order, lead.tolist())])
+        by_gram = np.argsort(grams, kind="stable")
+        self.grams, self.rank, self.left = grams[by_gram], rank[by_gram], left[by_gram]
+
+    def candidates(self, probe: np.ndarray) -> list[int]:
+        """Ranks of the sets that a first member doesn't rule out: from it on, both have enough members left."""
         size = len(probe)
-        work = [(self.root, 0, 0, 0)]
+        lead = probe[:first_members(size, self.percent)]
+        begin = np.searchsorted(self.grams, lead)
+        count = np.searchsorted(self.grams, lead, side="right") - begin
+        at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+        left = np.minimum(self.left[at], np.repeat(size - np.arange(len(lead)), count))
+        rank = self.rank[at]
+        return np.unique(rank[(100 + self.percent) * left >= self.percent * (size + self.size[rank])]).tolist()
+
+    def similar(self, probe: np.ndarray, skip: Callable[[int], bool]) -> Iterator[int]:
+        """Members similar to ``probe``; sets for which ``skip`` is true are passed over."""
+        size, percent = len(probe), self.percent
+        ranks = self.candidates(probe)
+        work = [(self.root, 0, 0, 0, len(ranks))]
         while work:
-            (grams, _, _, ending, children), overlap, depth, _ = work.pop()
-            for member in ending:
-                if reaches(overlap, size, depth, percent) and not skip(member):
-                    yield member
-            for child in children:
-                segment, shortest, longest = child[:3]
+            node, overlap, depth, lo, hi = work.pop()
+            while lo < hi:
+                below = bisect_right(node.starts, ranks[lo]) - 1
+                if below < 0:
+                    member = self.order[ranks[lo]]
+                    if reaches(overlap, size, depth, percent) and not skip(member):
+                        yield member
+                    lo += 1
+                    continue
+                child = node.children[below]
+                segment = child.grams
                 at = np.searchsorted(probe, segment)
                 shared = overlap + int(np.count_nonzero(probe[np.minimum(at, size - 1)] == segment))
                 end = depth + len(segment)
                 ahead = size - int(np.searchsorted(probe, segment[-1], side="right"))
+                next_ = bisect_left(ranks, child.stop, lo, hi)
                 # At best, all that is left of the shorter of both is shared.
-                if reaches(shared + min(ahead, longest - end), size, max(shortest, end), percent):
-                    work.append((child, shared, end, 0))
+                if reaches(shared + min(ahead, child.longest - end), size, max(child.shortest, end), percent):
+                    work.append((child, shared, end, lo, next_))
+                lo = next_
 
 
 def tree_matches(sets: list[np.ndarray], targets: list[int], percent: int) -> Callable:
     """Matches of whole sets, by a prefix tree over the targets."""
-    tree = PrefixTree([sets[i] for i in targets])
-    return lambda i, skip: tree.similar(sets[i], percent, skip)
+    tree = PrefixTree([sets[i] for i in targets], percent)
+    return lambda i, skip: tree.similar(sets[i], skip)
 
 
 def outlines(grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -275,7 +326,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
                         seen.add(mark)
                         new[i] = True
                 # Similar sets share one of so many first members.
-                lead = np.where(new, size - -(-size * percent // 100) + 1, 0)
+                lead = np.where(new, first_members(size, percent), 0)
                 begin = np.concatenate([[0], np.cumsum(lead)])
                 at = np.repeat(first[:-1] - begin[:-1], lead) + np.arange(begin[-1])
                 drawn, at_outline = outlines(grams, first)
@@ -295,7 +346,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
         F.min("_key").alias("_class")))
     distinct = described.where(F.size("_first") > 0)
 
-    grouped = cut_lineage(_share_first(distinct))
+    grouped = cut_lineage(_share_first(distinct, percent))
     near = connected_components(_join_groups(grouped, _pick(distinct.select("_key", F.col("_outline").alias("_set")), grouped),
                                              outline_matches, percent))
     near = cut_lineage(near.select(F.col("component").alias("_leader"), F.col("node").alias("_key")))
@@ -325,19 +376,23 @@ def _pick(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(small_keys(members.select("_key").distinct()), "_key", "left_semi")
 
 
-def _share_first(distinct: DataFrame) -> DataFrame:
-    """(_leader, _key) for each set and each of its first members that another set has too.
+def _share_first(distinct: DataFrame, percent: int) -> DataFrame:
+    """(_leader, _key) for each set and each of its first members that may link it to another set.
+
+    Another set must have the member too, and one of them so early that it
+    can be the smaller set of a similar pair.  So pages of one template, each with enough
+    words of its own, don't meet at all.
 
     The leader is the smallest key that has the member.  Blocks of sets ask
     for their members with the smallest key of their own, so even a member
     that very many sets share reaches its partition once for each block.
     """
     parts = int((distinct.agg(F.sum(F.size("_first"))).first()[0] or 0) // BLOCK_NGRAMS) + 1
-    blocks = distinct.select("_key", "_set_a", "_set_b", "_first", F.pmod("_set_a", F.lit(parts)).alias("_block")).repartition(
+    blocks = distinct.select("_key", "n_shingles", "_set_a", "_set_b", "_first", F.pmod("_set_a", F.lit(parts)).alias("_block")).repartition(
         "_block")
 
     def members(table: pa.Table) -> tuple[np.ndarray, ...]:
-        """Distinct members in order, the keys that have them, and where each member's keys begin."""
+        """Distinct members in order, the keys that have them, where each member's keys begin, and whether one has it early."""
         table = table.combine_chunks().sort_by([(c, "ascending") for c in ("_set_a", "_set_b", "_key")])
         a, b = (np.asarray(table[c]) for c in ("_set_a", "_set_b"))
         new = np.ones(len(a), bool)  # several tasks may have handed on the same set
@@ -347,35 +402,40 @@ def _share_first(distinct: DataFrame) -> DataFrame:
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         grams = np.asarray(lists.flatten()).view(np.uint64)
         grams = (grams << np.uint64(CLASS_BITS)) | (grams >> np.uint64(64 - CLASS_BITS))  # spreads over the partitions
-        keys = np.repeat(np.asarray(table["_key"]), np.diff(np.asarray(lists.offsets)))
+        count = np.diff(np.asarray(lists.offsets))
+        keys = np.repeat(np.asarray(table["_key"]), count)
+        place = np.arange(len(keys)) - np.repeat(np.cumsum(count) - count, count)
+        early = place < np.repeat(first_of_smaller(np.asarray(table["n_shingles"]), percent), count)
         order = np.lexsort((keys, grams))
         grams, keys = grams[order], keys[order]
         first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-        return grams[first], keys, first
+        return grams[first], keys, first, np.logical_or.reduceat(early[order], first)
 
     def ask(table: pa.Table) -> pa.Table:
-        grams, keys, first = members(table)
+        grams, keys, first, early = members(table)
         low, high = keys[first], keys[np.append(first[1:], len(keys)) - 1]
         at = np.searchsorted(parts_of(grams, parts), np.arange(parts + 1))
         cut = lambda x: pa.array([packed(x[a:b]) for a, b in zip(at, at[1:])], pa.binary())
         return pa.table([pa.array(range(parts), pa.int64()), pa.array([table["_block"][0].as_py()] * parts, pa.int64()),
-                         cut(grams), cut(low), cut(high != low)], names=["_part", "_block", "grams", "low", "more"])
+                         cut(grams), cut(low), cut((high != low) + 2 * early)], names=["_part", "_block", "grams", "low", "more"])
 
     def answer(table: pa.Table) -> pa.Table:
-        """Whether another set has the member, and the smallest key of all that have it."""
+        """Whether the member may link its sets, and the smallest key of all that have it."""
         rows = table.to_pylist()
         grams, low, more = (np.concatenate([unpacked(r[c]) for r in rows]) for c in ("grams", "low", "more"))
         found, where, count = np.unique(grams, return_inverse=True, return_counts=True)
         least = np.full(len(found), np.iinfo(np.int64).max)
         np.minimum.at(least, where, low.view(np.int64))
-        shared = ((count > 1)[where]) | (more > 0)
+        early = np.zeros(len(found), bool)
+        early[where[more >= 2]] = True
+        shared = ((count > 1)[where] | (more % 2 > 0)) & early[where]
         at = np.concatenate([[0], np.cumsum([len(r["grams"]) // 8 for r in rows])])
         leaders = [packed(least[where[a:b]][shared[a:b]]) for a, b in zip(at, at[1:])]
         return pa.table([table["_part"], table["_block"], pa.array([np.packbits(shared[a:b]).tobytes() for a, b in zip(at, at[1:])]),
                          pa.array(leaders, pa.binary()), pa.array([b""] * len(rows), pa.binary())], names=table.column_names)
 
     def group(table: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, keys, first = members(table)
+        grams, keys, first, _ = members(table)
         at = np.searchsorted(parts_of(grams, parts), np.arange(parts + 1))
         leader, shared = np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
         for row in answers.to_pylist():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cinelake.llm import ngram_join
@@ -64,3 +65,22 @@ def test_no_rows_and_missing_keys(spark):
                                  "doc_id long, text string")
     found = sorted(map(tuple, ngram_join.similar_groups(docs).collect()), key=str)
     assert found == [(7, 2, 7), (7, 2, 7), (None, 1, None), (None, 2, 7)]
+
+
+def test_template_pages_are_told_apart_without_comparing_pairs(spark):
+    """Pages that share 160 words: linked if both have few words of their own, and only then looked at."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    template = [word() for _ in range(160)]
+    texts = {i: " ".join(template + [word() for _ in range(rng.randint(15, 60))]) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.similar_groups(docs).collect()}
+    assert found == brute_force(texts)
+
+    own = np.uint64(1 << 40)  # a page's own members come first, as they are rare
+    sets = [np.concatenate([np.arange(n, dtype=np.uint64) + np.uint64(1000 * i), own + np.arange(160, dtype=np.uint64)])
+            for i, n in enumerate(rng.choices(range(15, 61), k=200))]
+    tree = ngram_join.PrefixTree(sets, 75)
+    for i, probe in enumerate(sets):
+        similar = {j for j, other in enumerate(sets) if 100 * 160 >= 75 * (len(probe) + len(other) - 160)} | {i}
+        assert set(tree.similar(probe, lambda j: False)) == similar == {tree.order[r] for r in tree.candidates(probe)}
