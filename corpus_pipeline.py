@@ -109,3 +109,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = cut_lineage(stage(spark, docs, sf_dir))
     return docs
+
+
+# The stages that drop documents, and why they do.
+REASONS = {
+    "language": "no language identified",
+    "near_copies": "near copy of a kept document",
+    "benchmarks": "holds a benchmark item",
+}
+
+
+def survivors_by_source(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each dropping stage does to each source: (source, step, stage, reason, entered, dropped, dropped_share).
+
+    A crawl can thus be judged before it is trained on.  Each source of
+    ``documents`` has a row for every such stage, also if nothing of it is
+    left to enter; then ``dropped_share`` is null.  Documents without a source
+    count together under null.  A document counts once, where it is dropped.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    stages = [(name, stage) for name, stage in STAGES if name in REASONS]
+    per_source = lambda rows, step: rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")).withColumn("after", F.lit(step))
+    counts = per_source(docs, 0)
+    for step, (_, stage) in enumerate(stages, 1):
+        docs = cut_lineage(stage(spark, docs, sf_dir))
+        counts = counts.unionByName(per_source(docs, step))
+    left = [F.coalesce(F.sum(F.when(F.col("after") == i, F.col("n"))), F.lit(0)).alias(f"left_{i}") for i in range(len(stages) + 1)]
+    rows = [F.struct(F.lit(i).alias("step"), F.lit(name).alias("stage"), F.lit(REASONS[name]).alias("reason"),
+                     F.col(f"left_{i - 1}").alias("entered"), (F.col(f"left_{i - 1}") - F.col(f"left_{i}")).alias("dropped"))
+            for i, (name, _) in enumerate(stages, 1)]
+    return counts.groupBy("source").agg(*left).select("source", F.inline(F.array(*rows))).withColumn(
+        "dropped_share", F.try_divide("dropped", "entered"))
