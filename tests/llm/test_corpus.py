@@ -229,3 +229,22 @@ def test_stages_with_shared_ids_odd_columns_and_no_rows(spark, scratch_dir):
         left = stage(spark, empty, scratch_dir)
         assert left.count() == 0 and left.columns == empty.columns
     assert corpus_pipeline.pack(spark, empty, scratch_dir).count() == 0
+
+
+def test_survivors_by_source(spark, scratch_dir):
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    item, a, b = prose(40), prose(60), prose(60)
+    rows = [(1, a, "x"), (2, a, "y"), (3, b, "x"), (4, f"{prose(10)} {item}", "x"), (5, "...", "gone"), (6, b + " more", None),
+            (7, prose(60), None), (8, None, "y")]
+    docs = spark.createDataFrame([(i, t, "en", source, len(t or "")) for i, t, source in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    found = {(r["source"], r["stage"]): (r["step"], r["entered"], r["dropped"], r["dropped_share"])
+             for r in corpus_pipeline.survivors_by_source(spark, scratch_dir).collect()}
+    assert found == {
+        ("x", "language"): (1, 3, 0, 0.0), ("x", "near_copies"): (2, 3, 0, 0.0), ("x", "benchmarks"): (3, 3, 1, 1 / 3),
+        ("y", "language"): (1, 2, 1, 0.5), ("y", "near_copies"): (2, 1, 1, 1.0), ("y", "benchmarks"): (3, 0, 0, None),
+        ("gone", "language"): (1, 1, 1, 1.0), ("gone", "near_copies"): (2, 0, 0, None), ("gone", "benchmarks"): (3, 0, 0, None),
+        (None, "language"): (1, 2, 0, 0.0), (None, "near_copies"): (2, 2, 1, 0.5), (None, "benchmarks"): (3, 1, 0, 0.0)}
