@@ -1,47 +1,65 @@
 """Find the stored titles that misspelt ones were probably meant to be, without comparing all pairs.
 
-A stored title is cut into one stretch more than edits are allowed, so at
-least one stretch is free of edits.  It stands in the misspelt title
-too, shifted by no more places than there are edits.  Titles meet on such
-stretches, and only those that meet are compared letter by letter.
+A stored title is cut into several stretches.  Edits touch no more
+stretches than there are edits, and all the others stand in the misspelt
+title too, shifted by what the edits before them added.  Titles meet on the
+letters of all untouched stretches together, so a common beginning or
+ending alone brings no titles together, and only those that meet are
+compared letter by letter.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.session import cut_lineage
 
 MOST_EDITS = 2
+# Stretches of a stored title for each allowed edit.
+STRETCHES = 3
+
+
+def _places(most_edits: int, growths: range) -> Column:
+    """One row for each choice of touched stretches and of the code points that each gains, or loses if negative."""
+    numbers = combinations(range(STRETCHES * most_edits), most_edits)
+    gains = [g for g in product(growths, repeat=most_edits) if sum(map(abs, g)) <= most_edits]
+    return F.explode(F.array(*[F.struct(F.array(*map(F.lit, n)).alias("touched"), F.array(*map(F.lit, g)).alias("gained"))
+                               for n, g in product(numbers, gains)]))
 
 
-def _stretch(text: str, length: Column, number: Column, most_edits: int, shift: Column | None = None) -> Column:
-    """Hash of a stretch's letters, its number and the stored title's length; null if the shifted stretch leaves the text."""
-    first = F.floor(length * number / (most_edits + 1)).cast("int")
-    size = F.floor(length * (number + 1) / (most_edits + 1)).cast("int") - first
-    at = first if shift is None else first + shift
-    inside = (at >= 0) & (at + size <= F.char_length(text))
-    return F.when(inside, F.xxhash64(length, number, F.substring(F.col(text), at + 1, size)))
+def _keyed(texts: DataFrame, most_edits: int, growths: range) -> DataFrame:
+    """``texts`` with ``_key``, a hash of the untouched stretches, for each of the places where edits can be."""
+    parallel = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    touched, gained = ([F.col(f"_place.{name}")[i] for i in range(most_edits)] for name in ("touched", "gained"))
+    length = F.char_length("text") - reduce(Column.__add__, gained)
+    border = lambda number: F.floor(length * number / (STRETCHES * most_edits)).cast("int")
+    parts, fits, at, shift = [], length >= 0, F.lit(0), F.lit(0)
+    for number, gain in zip(touched, gained):
+        parts.append(F.substring(F.col("text"), at + 1, border(number) + shift - at))
+        fits &= border(number + 1) - border(number) + gain >= 0
+        shift += gain
+        at = border(number + 1) + shift
+    parts.append(F.substring(F.col("text"), at + 1, F.char_length("text")))
+    return (texts.repartition(parallel).select("text", _places(most_edits, growths).alias("_place")).where(fits)
+            .select("text", F.xxhash64(length, F.col("_place.touched"), *parts).alias("_key")))
 
 
 def nearest_texts(asked: DataFrame, stored: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     """(text, nearest, edits): the stored texts with the fewest edits from each asked one, if that is ``most_edits`` at most.
 
     Both inputs have a column ``text`` with distinct values.  An edit inserts,
-    deletes or replaces one code point.
+    deletes or replaces one code point.  A text has many keys, so few texts
+    are much work: they are dealt to all tasks first, and then by key, so
+    that the keys' real size decides how they are joined.
     """
-    stretches = F.explode(F.sequence(F.lit(0), F.lit(most_edits)))
-    indexed = stored.select(F.col("text").alias("nearest"), stretches.alias("_i")).select(
-        "nearest", _stretch("nearest", F.char_length("nearest"), F.col("_i"), most_edits).alias("_key"))
-    near = F.sequence(F.lit(-most_edits), F.lit(most_edits))
-    probes = asked.select("text", stretches.alias("_i")).select("*", F.explode(near).alias("_longer")) \
-        .select("*", F.explode(near).alias("_shift")).where(F.char_length("text") + F.col("_longer") >= 0)
-    length = F.char_length("text") + F.col("_longer")
-    probes = probes.select("text", _stretch("text", length, F.col("_i"), most_edits, F.col("_shift")).alias("_key")) \
-        .where("_key IS NOT NULL").distinct()
-    compared = probes.join(indexed, "_key").select("text", "nearest").distinct().withColumn(
-        "edits", F.levenshtein("text", "nearest", most_edits)).where("edits >= 0")
+    indexed = _keyed(stored, most_edits, range(1)).withColumnRenamed("text", "nearest").repartition("_key")
+    probes = _keyed(asked, most_edits, range(-most_edits, most_edits + 1)).repartition("_key")
+    compared = (probes.join(indexed, "_key").withColumn("edits", F.levenshtein("text", "nearest", most_edits))
+                .where("edits >= 0").select("text", "nearest", "edits").distinct())
     fewest = F.min("edits").over(Window.partitionBy("text"))
     return compared.withColumn("_fewest", fewest).where("edits = _fewest").drop("_fewest")
 

@@ -38,6 +38,14 @@ def test_misspelt_titles_equal_comparing_all(spark):
     assert len(rows) == len(set(rows)) and set(rows) == expected and expected
 
 
+def test_titles_with_a_common_beginning_do_not_meet(spark):
+    letters = lambda i: "".join(chr(97 + i // 7 ** k % 7 * 3) for k in range(4)) * 5
+    frame = lambda rows: spark.createDataFrame([(t,) for t in rows], "text string")
+    stored, asked = (frame([f"The Northern Frontier of {letters(i)}" for i in range(a, a + 1000)]) for a in (0, 1000))
+    keys = lambda df, growths: title_search._keyed(df, 2, growths).select("_key")
+    assert keys(asked, range(-2, 3)).join(keys(stored, range(1)), "_key").count() < 1000
+
+
 def peel(nodes, edges):
     """Core numbers by taking away a node with the fewest neighbours, again and again."""
     near = {n: set() for n in nodes}
