@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.operators import histories
 from cinelake.schemas import SCHEMAS
@@ -63,6 +64,12 @@ def test_neighbours_equal_comparing_all(spark):
     assert {p for p, (_, s) in want.items() if s == 1} <= set(got)
 
 
+def test_one_movie_that_all_have_watched_makes_no_users_alike(spark):
+    users = spark.range(1, 2001).selectExpr("array(0L, id * 4, id * 4 + 1, id * 4 + 2, id * 4 + 3) AS movies")
+    keys = users.select(F.explode(histories._band_keys("movies", histories.BANDS)).alias("key")).groupBy("key").count()
+    assert keys.where("count > 1").isEmpty()
+
+
 def test_next_watch_beats_the_most_watched_movie_and_ignores_what_it_predicts(spark):
     history = load_tables(spark, data_dir("sf0.01")).watch_history
     got = histories.next_watch(history).collect()
