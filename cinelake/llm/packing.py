@@ -33,8 +33,10 @@ END_ID = 1
 FANOUT = 16
 # Bytes of text tokenised at once; the more there are, the fewer distinct words each holds for its length.
 TEXT_BYTES = 3 << 20
-# Distinct words whose ids a worker remembers, and as many that it met before these.
-CACHED_WORDS = 400_000
+# Distinct words whose ids a worker remembers (about 30 MB); past these it starts afresh.
+CACHED_WORDS = 800_000
+# Words that the tokenizer takes at once; what it returns for each is far larger than the word's ids.
+WORDS_AT_ONCE = 2_000
 # Words of small Latin letters (a-z, U+00DF to U+00FF without the division sign) in UTF-8, and signs that follow words.
 PLAIN = re.compile(b"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 SIGNS = b".,;:!?)"
@@ -48,7 +50,8 @@ class WordTokenizer:
     """Ids of texts for tokenizers that never join characters across ASCII white space.
 
     Such a text's ids are those of its words in a row, so each distinct word
-    is tokenised once and remembered as packed 32-bit ids.  What the
+    is tokenised once.  Its ids are remembered in flat arrays under the word's
+    hash, which take a fraction of the memory of a dictionary.  What the
     tokenizer does with signs after a word, and with words of small Latin
     letters, is tried once; if it allows, a word and its signs are known
     apart, and plain words skip the steps that wouldn't change them.
@@ -61,9 +64,7 @@ class WordTokenizer:
         self.tokenizer, self.plain = Tokenizer.from_file(file), Tokenizer.from_file(file)
         self.plain.normalizer = None
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        # Ids of words seen lately, and of those seen before them.
-        self.known: dict[bytes, bytes] = {}
-        self.earlier: dict[bytes, bytes] = {}
+        self.forget()
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         capitals, small = (ids(" ".join(map(chr, range(a, a + 26)))) for a in (ord("A"), ord("a")))
         self.fold = bytes.lower if capitals == small else bytes  # words that differ in A-Z alone then share an entry
@@ -72,46 +73,82 @@ class WordTokenizer:
         self.has_plain = all(self.plain.encode(w, add_special_tokens=False).ids == ids(w) for w in tried)
         self.signs = SIGNS if all(ids(w + s) == ids(w) + ids(s) for w in tried for s in (".", ",", "?!", ");", "...")) else b""
 
+    def forget(self) -> None:
+        """Start without any known word."""
+        self.known = np.empty(0, np.uint64)  # hashes in order
+        self.begin, self.size = np.empty(0, np.int64), np.empty(0, np.int32)  # where each one's ids are
+        self.ids = np.empty(0, "<u4")
+
+    def remember(self, hashed: np.ndarray, size: np.ndarray, ids: np.ndarray) -> None:
+        """Add words by their hashes; ``ids`` holds those of all of them in a row."""
+        known = np.concatenate([self.known, hashed])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])[order]
+        self.size = np.concatenate([self.size, size.astype(np.int32)])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+    def is_new(self, hashed: np.ndarray) -> np.ndarray:
+        if not len(self.known):
+            return np.ones(len(hashed), bool)
+        return self.known[np.minimum(np.searchsorted(self.known, hashed), len(self.known) - 1)] != hashed
+
+    def recall(self, hashed: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the known words ``hashed[which]`` in a row, and how many each has."""
+        at = np.searchsorted(self.known, hashed)
+        size = self.size[at].astype(np.int64)[which]
+        before = np.cumsum(size) - size
+        return self.ids[np.repeat(self.begin[at][which] - before, size) + np.arange(size.sum())], size
+
     def tokenize(self, new: Iterable[bytes]) -> None:
-        """Remember the ids of new words."""
+        """Remember the ids of words, except those known already."""
+        new = list(new)
+        ends = np.cumsum([len(w) for w in new], dtype=np.int64)
+        starts = np.concatenate([[0], ends])[:-1]
+        hashed = hashes(np.frombuffer(b"".join(new), np.uint8), starts, ends, False)
         plain, other = [], []
-        for word in new:
-            (plain if self.has_plain and PLAIN.fullmatch(word) else other).append(word)
+        for i in np.flatnonzero(self.is_new(hashed)).tolist():
+            (plain if self.has_plain and PLAIN.fullmatch(new[i]) else other).append(i)
+        size, ids = [], array("I")
         for tokenizer, some in ((self.plain, plain), (self.tokenizer, other)):
-            found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update(zip(some, (array("I", e.ids).tobytes() for e in found)))
+            for at in range(0, len(some), WORDS_AT_ONCE):
+                part = [new[i].decode() for i in some[at:at + WORDS_AT_ONCE]]
+                for found in tokenizer.encode_batch_fast(part, add_special_tokens=False):
+                    own = found.ids
+                    size.append(len(own))
+                    ids.extend(own)
+        self.remember(hashed[plain + other], np.array(size, np.int64), np.array(ids, "<u4"))
 
-    def learn(self, wanted: set[bytes]) -> None:
-        """Bring the ids of the ``wanted`` words into ``known``."""
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.earlier = {}, self.known
-        new = wanted.difference(self.known)
-        again = new.intersection(self.earlier)
-        self.known.update((w, self.earlier[w]) for w in again)
-        new -= again
+    def learn(self, hashed: np.ndarray, new: list[bytes]) -> None:
+        """Remember the ids of new words, whose hashes are given."""
         # Signs are only cut from a plain word, so that what is left can't join them in another way.
-        ends = [(w, stem, w[len(stem):]) for w in new if (stem := w.rstrip(self.signs)) != w and PLAIN.fullmatch(stem)]
-        new.difference_update([w for w, _, _ in ends])
-        new.update([stem for _, stem, _ in ends], {sign for _, _, sign in ends})
-        self.tokenize(new.difference(self.known))
-        ids = self.known
-        ids.update([(w, ids[stem] + ids[sign]) for w, stem, sign in ends])
+        ends = [(i, stem, w[len(stem):]) for i, w in enumerate(new)
+                if (stem := w.rstrip(self.signs)) != w and PLAIN.fullmatch(stem)]
+        cut = [i for i, _, _ in ends]
+        whole = set(new).difference([new[i] for i in cut])
+        self.tokenize(whole.union([stem for _, stem, _ in ends], [sign for _, _, sign in ends]))
+        if not ends:
+            return
+        parts = [part for _, *both in ends for part in both]
+        stops = np.cumsum([len(p) for p in parts], dtype=np.int64)
+        pieces = hashes(np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], stops])[:-1], stops, False)
+        ids, size = self.recall(pieces, np.arange(len(pieces)))
+        self.remember(hashed[cut], size.reshape(-1, 2).sum(axis=1), ids)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; no text may be null."""
         data, offsets = utf8(texts)
         starts, ends, first = words(data, offsets)
-        _, at, which = np.unique(hashes(data, starts, ends, self.fold == bytes.lower), return_index=True, return_inverse=True)
-        folded = self.fold(data.tobytes())
-        distinct = [folded[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-        self.learn(set(distinct))
-        found = [self.known[word] for word in distinct]
-        ids = np.frombuffer(b"".join(found), "<u4")
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        begin = np.cumsum(sizes) - sizes
-        stops = np.concatenate([[0], np.cumsum(sizes[which])])
-        ids = ids[np.repeat(begin[which] - stops[:-1], sizes[which]) + np.arange(stops[-1])].tobytes()
-        bounds = (stops[first] * 4).tolist()
+        hashed, at, which = np.unique(hashes(data, starts, ends, self.fold == bytes.lower), return_index=True, return_inverse=True)
+        if len(self.known) > CACHED_WORDS:
+            self.forget()
+        new = self.is_new(hashed)
+        if new.any():
+            spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist())
+            self.learn(hashed[new], [self.fold(data[a:b].tobytes()) for a, b in spans])
+        ids, size = self.recall(hashed, which)
+        bounds = (np.concatenate([[0], np.cumsum(size)])[first] * 4).tolist()
+        ids = ids.tobytes()
         return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
