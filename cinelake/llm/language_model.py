@@ -14,6 +14,8 @@ block where others knew an n-gram as well.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,8 @@ STEPS = 4
 LEVELS = 64 * STEPS
 CONTEXT_BUCKETS = 40
 EM_ROUNDS = 60
+# Tokens scored at once, besides the rest of a text that has begun; each takes some hundred bytes.
+SCORED_TOKENS = 1 << 17
 
 REQUESTS = "_part bigint, _block bigint, words binary, word_counts binary, pairs binary, pair_counts binary"
 CELL = "array<struct<context:int,pair:int,word:int,n:bigint>>"
@@ -163,6 +167,24 @@ class Block:
         return total[place], (total - own)[place]
 
 
+def score_counted(batches: Iterator[pa.RecordBatch], mixture: Mixture) -> Iterator[pa.RecordBatch]:
+    """Replace each text's counts, in the second and third column, by its score in the last one."""
+    for batch in batches:
+        offsets = np.asarray(batch.column(1).offsets).astype(np.int64)[:-1]
+        pieces = (offsets - offsets[:1]) // SCORED_TOKENS
+        cuts = [*np.flatnonzero(np.diff(pieces, prepend=-1)), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            piece = batch.slice(a, b - a)
+            begin = np.asarray(piece.column(1).offsets).astype(np.int64)
+            begin = begin - begin[0]
+            word, pair = (np.asarray(piece.column(k).flatten()) for k in (1, 2))
+            context = np.concatenate([[0], word[:-1]])
+            context[begin[:-1]] = word[begin[1:] - 1]
+            scores = np.add.reduceat(mixture.log10(context, pair, word), begin[:-1])
+            yield pa.RecordBatch.from_arrays([piece.column(0), *piece.columns[3:], pa.array(scores)],
+                                             names=["_key", "_learned", "n_tokens", "n_known", "_log_counts", "score"])
+
+
 def score_texts(docs: DataFrame, learned: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, learned, n_tokens, n_known, train_tokens, base_score, score) of each row of ``docs``.
 
@@ -227,20 +249,9 @@ def score_texts(docs: DataFrame, learned: str, key: str = "doc_id", text: str =
     cells = counted.select(F.inline("_cells")).groupBy("context", "pair", "word").agg(F.sum("n")).collect()
     mixture = Mixture(np.array([tuple(r) for r in cells], np.int64), train_tokens, vocabulary)
 
-    def score(batches):
-        for batch in batches:
-            word, pair = (batch.column(k) for k in (1, 2))
-            begin = np.asarray(word.offsets).astype(np.int64)
-            word, pair = (np.asarray(x.flatten()) for x in (word, pair))
-            begin = begin - begin[0]
-            context = np.concatenate([[0], word[:-1]])
-            context[begin[:-1]] = word[begin[1:] - 1]
-            scores = np.add.reduceat(mixture.log10(context, pair, word), begin[:-1]) if len(word) else np.empty(0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[3:], pa.array(scores)],
-                                             names=["_key", "_learned", "n_tokens", "n_known", "_log_counts", "score"])
-
     scored = counted.select("_key", "_words", "_pairs", "_learned", "n_tokens", "n_known", "_log_counts").mapInArrow(
-        score, f"_key {key_type}, _learned boolean, n_tokens bigint, n_known bigint, _log_counts double, score double")
+        lambda batches: score_counted(batches, mixture),
+        f"_key {key_type}, _learned boolean, n_tokens bigint, n_known bigint, _log_counts double, score double")
     divisor = float(np.log10(train_tokens + vocabulary + 1))
     return scored.select(F.col("_key").alias(key), F.col("_learned").alias(learned), "n_tokens", "n_known",
                          F.lit(train_tokens).cast("bigint").alias("train_tokens"),

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +162,28 @@ def test_buckets_without_held_out_tokens_use_their_neighbours_weights():
     assert weights[0, 0] == 0 and (weights[4] == weights[3]).all()
 
 
+def test_many_texts_are_scored_with_little_memory():
+    rng = np.random.default_rng(4)
+    mixture = language_model.Mixture(np.array([[3, 2, 9, 40], [7, 1, 9, 90]]), 10_000, 500)
+    begin = np.cumsum([0, *rng.integers(1, 600, 6000), 300_000, 1])
+    word = rng.integers(0, 200, begin[-1])
+    pair = word // 3
+    counts = [pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(x)) for x in (word, pair)]
+    other = pa.array(np.arange(len(begin) - 1))
+    batch = pa.RecordBatch.from_arrays([other, *counts, *[other] * 4], names=list("abcdefg"))
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(language_model.score_counted([batch.slice(5), batch.slice(0, 0)], mixture))
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+    assert found["_key"].to_pylist() == list(range(5, len(other)))
+    for i in (0, 700, 5994, 5995, 5996):
+        a, b = begin[i + 5], begin[i + 6]
+        alone = mixture.log10(np.array([word[b - 1], *word[a:b - 1]]), pair[a:b], word[a:b])
+        assert found["score"][i].as_py() == pytest.approx(alone.sum())
+
+
 def test_operators_refuse_what_they_cannot_do(spark):
     with pytest.raises(ValueError):
         token_counts.LongestMatch([b"a", b"a" * 400 + b"b"])
