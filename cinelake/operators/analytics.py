@@ -14,6 +14,9 @@ from cinelake.functions.facts import distinct_pairs, exact_mean, tenths, valid_r
 from cinelake.operators.recommend import genre_links
 from cinelake.tables import Tables
 
+# Movies whose watcher sketches a task holds at once.
+SKETCHES_PER_TASK = 4_000
+
 
 def _movie_ids(t: Tables) -> DataFrame:
     return t.movie.select(F.col("id").alias("movie_id"))
@@ -202,8 +205,16 @@ def user_rating_bias(t: Tables) -> DataFrame:
 
 
 def approx_distinct_watchers(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct watchers per movie (1% standard error by default)."""
-    return t.watch_history.groupBy("movie_id").agg(
+    """HyperLogLog++ estimate of distinct watchers per movie (1% standard error by default).
+
+    A movie's sketch takes about 13 KB however few its watchers are.  So the
+    watches move, not the sketches, and each task gets a bounded number of
+    movies.
+    """
+    watches = t.watch_history.select("movie_id", "user_id")
+    movies = watches.agg(F.approx_count_distinct("movie_id")).first()[0]
+    parts = max(watches.sparkSession.sparkContext.defaultParallelism, movies // SKETCHES_PER_TASK + 1)
+    return watches.repartition(parts, "movie_id").groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("watchers"))
 
 

@@ -6,8 +6,11 @@ import math
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from cinelake.operators import analytics
 from cinelake.plans import jobs
+from cinelake.tables import Tables
 from tests.conftest import data_dir
 from tests.oracle import duck
 
@@ -24,6 +27,14 @@ def test_approx_distinct_watchers_within_five_percent(spark):
         assert math.floor(0.95 * n) <= got[movie] <= math.ceil(1.05 * n), (movie, n, got[movie])
 
 
+def test_no_task_holds_the_watcher_sketches_of_many_movies(spark):
+    watches = spark.range(40_000).select((F.col("id") % 20_000).alias("movie_id"), F.col("id").alias("user_id"))
+    got = analytics.approx_distinct_watchers(Tables(watch_history=watches)).withColumn("task", F.spark_partition_id())
+    rows = got.groupBy("task").agg(F.count(F.lit(1)), F.min("watchers"), F.max("watchers")).collect()
+    assert sum(r[1] for r in rows) == 20_000 and max(r[1] for r in rows) < 5_000
+    assert all(1 <= r[2] <= r[3] <= 3 for r in rows)
+
+
 def test_approx_rating_quantiles_rank_error(spark):
     folder = data_dir(SCALE)
     got = {r["name"]: r for r in jobs.approx_rating_quantiles(spark, folder).collect()}
