@@ -88,22 +88,27 @@ def follow_cores(t: Tables) -> DataFrame:
     number for which that holds among the neighbours' present ones.  The
     numbers only fall, and once none does, they are the cores.  Neighbours
     are counted by number before they meet, so popular users stay small.
+    The edges stay in their partitions; only numbers move in each round.
     """
     e = follow_edges(t, self_follows=False)
     edges = e.select(F.col("follower_id").alias("user_id"), F.col("followed_id").alias("other")).unionByName(
         e.select(F.col("followed_id").alias("user_id"), F.col("follower_id").alias("other")))
-    edges = cut_lineage(edges.distinct())
-    cores = cut_lineage(edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("core")))
+    parts = int(t.users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.distinct().repartition(parts, "other").sortWithinPartitions("other").persist(StorageLevel.DISK_ONLY)
     as_high = F.sum("n").over(Window.partitionBy("user_id").orderBy(F.desc("_theirs")))
-    while True:
-        theirs = edges.join(cores.select(F.col("user_id").alias("other"), F.col("core").alias("_theirs")), "other")
-        counted = theirs.groupBy("user_id", "_theirs").agg(F.count(F.lit(1)).alias("n"))
-        held = counted.withColumn("_held", F.least("_theirs", as_high)).groupBy("user_id").agg(F.max("_held").alias("_held"))
-        new = cut_lineage(cores.join(held, "user_id").select("user_id", F.least("core", "_held").alias("core"),
-                                                             (F.col("_held") < F.col("core")).alias("fell")))
-        cores = new.select("user_id", "core")
-        if new.where("fell").isEmpty():
-            break
+    try:
+        cores = cut_lineage(edges.groupBy(F.col("other").alias("user_id")).agg(F.count(F.lit(1)).alias("core")))
+        while True:
+            theirs = edges.join(cores.select(F.col("user_id").alias("other"), F.col("core").alias("_theirs")), "other")
+            counted = theirs.groupBy("user_id", "_theirs").agg(F.count(F.lit(1)).alias("n"))
+            held = counted.withColumn("_held", F.least("_theirs", as_high)).groupBy("user_id").agg(F.max("_held").alias("_held"))
+            new = cut_lineage(cores.join(held, "user_id").select("user_id", F.least("core", "_held").alias("core"),
+                                                                 (F.col("_held") < F.col("core")).alias("fell")))
+            cores = new.select("user_id", "core")
+            if new.where("fell").isEmpty():
+                break
+    finally:
+        edges.unpersist()
     users = t.users.select(F.col("id").alias("user_id")).distinct()
     return users.join(cores, "user_id", "left").select("user_id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from cinelake.operators import graph, maintenance, title_search
 from cinelake.sources.tables_io import append_table
 from cinelake.tables import Tables
@@ -75,6 +77,15 @@ def test_cores_equal_peeling(spark):
     assert {r["core"] for r in graph.follow_cores(empty).collect()} == {0}
 
 
+def test_follow_edges_stay_in_place_while_cores_settle(spark, monkeypatch):
+    plans, cut = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or cut(df))
+    t = Tables(users=spark.range(1, 30), user_follows=spark.range(1, 29).select(
+        F.col("id").alias("follower_id"), (F.col("id") + 1).alias("followed_id")))
+    assert {r["core"] for r in graph.follow_cores(t).collect()} == {1}
+    assert len(plans) > 2 and all("InMemoryTableScan" in p for p in plans)
+
+
 def test_insert_ignore_keeps_stored_rows_and_adds_each_key_once(spark):
     stored = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
     new = maintenance.insert_ignore(stored, spark.createDataFrame([("a",), ("c",), ("c",), ("A",)], "name string"), ["name"])
