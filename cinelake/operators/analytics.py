@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.functions.blocks import join_spread
 from cinelake.functions.facts import distinct_pairs, exact_mean, tenths, valid_ratings
 from cinelake.operators.recommend import genre_links
 from cinelake.tables import Tables
@@ -46,12 +47,12 @@ def genre_popularity(t: Tables) -> DataFrame:
     """Per genre: linked movies, valid ratings, raters, mean rating and watchers."""
     links = genre_links(t).join(_movie_ids(t), "movie_id", "left_semi").select("movie_id", "genre_id")
     n_movies = links.groupBy("genre_id").agg(F.count(F.lit(1)).alias("n_movies"))
-    rated = (valid_ratings(t.ratings).select("user_id", "movie_id", tenths("rating").alias("tenths"))
-             .join(links, "movie_id"))
+    valid = valid_ratings(t.ratings).select("user_id", "movie_id", tenths("rating").alias("tenths"))
+    rated = join_spread(valid, links, "movie_id", "user_id", t.ratings)
     ratings = rated.groupBy("genre_id").agg(F.count(F.lit(1)).alias("n_ratings"),
                                             F.sum("tenths").alias("sum_tenths"),
                                             F.countDistinct("user_id").alias("n_raters"))
-    watchers = (t.watch_history.select("user_id", "movie_id").join(links, "movie_id")
+    watchers = (join_spread(t.watch_history.select("user_id", "movie_id"), links, "movie_id", "user_id", t.watch_history)
                 .select("genre_id", "user_id").distinct()
                 .groupBy("genre_id").agg(F.count(F.lit(1)).alias("n_watchers")))
     genre = t.genre.select(F.col("id").alias("genre_id"), "name")

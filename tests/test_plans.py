@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 
@@ -61,3 +62,10 @@ def test_valid_rating_filter_and_pruning_reach_the_scan(spark):
     plan = physical_plan(recommend.genre_avg_ratings(load_tables(spark, data_dir("sf0.001"))))
     assert "LessThanOrEqual(rating,5.0)" in plan
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:decimal(2,1)>" in plan
+
+
+@pytest.mark.parametrize("name, build", [
+    ("genre_popularity", analytics.genre_popularity)])
+def test_ratings_of_a_popular_movie_are_spread(spark, name, build):
+    plan = physical_plan(build(load_tables(spark, data_dir("sf0.001"))))
+    assert re.search(r"hashpartitioning\(movie_id#\d+L, _i#\d+L", plan), name

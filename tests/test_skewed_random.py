@@ -194,3 +194,14 @@ def test_joins_in_blocks_equal_plain_joins(spark, monkeypatch):
     for rows in (5_000, 9):
         monkeypatch.setattr(blocks, "BLOCK_ROWS", rows)
         assert sorted(map(tuple, blocks.join_in_blocks(left, right, "k", "a", "b").collect())) == plain
+
+
+def test_spread_joins_equal_plain_joins(spark, monkeypatch):
+    from cinelake.functions import blocks
+
+    many = spark.range(400).select(F.when(F.col("id") < 300, 0).otherwise(F.col("id") % 5).alias("k"), F.col("id").alias("a"))
+    few = spark.range(9).select((F.col("id") % 4).alias("k"), F.col("id").alias("b"))
+    monkeypatch.setattr(blocks, "SPREAD_ROWS", 20)
+    joined = blocks.join_spread(many, few, "k", "a", many)
+    assert sorted(map(tuple, joined.select("k", "a", "b").collect())) == sorted(map(tuple, many.join(few, "k").select("k", "a", "b").collect()))
+    assert joined.where("k = 0").select(F.spark_partition_id()).distinct().count() > 1
