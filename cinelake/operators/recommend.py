@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.functions.blocks import join_spread
 from cinelake.functions.facts import distinct_pairs, exact_mean, exclude_seen, existing, tenths, valid_ratings
 from cinelake.functions.ids import dense_positions
 from cinelake.operators.views import as_text, get_ids
@@ -34,11 +35,11 @@ def genre_avg_ratings(t: Tables, ratings: DataFrame | None = None) -> DataFrame:
 
     A rating counts fully in every genre of its movie.  The aggregation is
     split into a partial and a final step, so a prolific user never lands
-    in one task with all their rows.
+    in one task with all their rows; neither does a very popular movie.
     """
-    r = valid_ratings(t.ratings if ratings is None else ratings)
-    per = (r.select("user_id", "movie_id", tenths("rating").alias("tenths"))
-           .join(genre_links(t), "movie_id")
+    r = valid_ratings(t.ratings if ratings is None else ratings).select("user_id", "movie_id", tenths("rating").alias("tenths"))
+    links = genre_links(t)
+    per = ((join_spread(r, links, "movie_id", "user_id", t.ratings) if ratings is None else r.join(links, "movie_id"))
            .groupBy("user_id", "name")
            .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("tenths").alias("sum_tenths")))
     return per.select("user_id", "name", "n_ratings",
