@@ -238,8 +238,10 @@ def follow_feed(t: Tables, k: int = K) -> DataFrame:
     the edges fan them out.
     """
     edges = follow_edges(t, self_follows=False)
-    items = (existing(valid_ratings(t.ratings.where(F.col("rated_date").isNotNull())), "movie_id", t.movie)
-             .select(F.col("user_id").alias("followed_id"), "movie_id", "rating", "rated_date")
+    dated = valid_ratings(t.ratings.where(F.col("rated_date").isNotNull())).select(
+        F.col("user_id").alias("followed_id"), "movie_id", "rating", "rated_date")
+    movies = t.movie.select(F.col("id").alias("movie_id")).distinct()
+    items = (join_spread(dated, movies, "movie_id", "followed_id", t.ratings)
              .join(edges.select("followed_id").distinct(), "followed_id", "left_semi"))
     own = Window.partitionBy("followed_id").orderBy(F.desc("rated_date"), F.asc("movie_id"))
     latest = items.withColumn("r", F.row_number().over(own)).where(F.col("r") <= k).drop("r")

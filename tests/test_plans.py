@@ -66,7 +66,7 @@ def test_valid_rating_filter_and_pruning_reach_the_scan(spark):
 
 @pytest.mark.parametrize("name, build", [
     ("genre_popularity", analytics.genre_popularity), ("genre_avg_ratings", recommend.genre_avg_ratings),
-    ("highest_rated_genre_all", recommend.highest_rated_genre_all)])
+    ("highest_rated_genre_all", recommend.highest_rated_genre_all), ("follow_feed", recommend.follow_feed)])
 def test_ratings_of_a_popular_movie_are_spread(spark, name, build):
     plan = physical_plan(build(load_tables(spark, data_dir("sf0.001"))))
     assert re.search(r"hashpartitioning\(movie_id#\d+L, _i#\d+L", plan), name
