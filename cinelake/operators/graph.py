@@ -21,6 +21,8 @@ from cinelake.tables import Tables
 
 # Followed ids that one row of the ranking's edges holds.
 EDGE_BLOCK = 10_000
+# Two-step paths through one user from which suggestions count them per group of followers.
+HUB_PATHS = 200_000
 
 
 def most_followed_users(t: Tables, k: int = 10) -> DataFrame:
@@ -55,16 +57,43 @@ def follow_suggestions(t: Tables, k: int = 10) -> DataFrame:
     """Per user, the ``k`` users most followed by the people they follow, not yet followed.
 
     The two-step paths are counted with a partial aggregation on (user,
-    candidate) right after the join, and the paths through a heavily followed
-    user are spread over tasks in blocks.
+    candidate) right after the join.  Those through hubs, users with more
+    than ``HUB_PATHS`` paths, aren't written out for every user: all who
+    follow the same hubs get the same counts from them, so these are ranked
+    once.  A user with ``x`` other candidates, follows and themselves on that
+    list finds their best among its first ``k + x``.
     """
     e = follow_edges(t, self_follows=False)
+    pair = ["user_id", "suggested_id"]
+    known = e.select(F.col("follower_id").alias("user_id"), F.col("followed_id").alias("suggested_id"))
+    count = lambda df, key, name: df.groupBy(F.col(key).alias("via")).agg(F.count(F.lit(1)).alias(name))
+    # A hub has thousands of edges, so there are few enough of them for every task.
+    hubs = F.broadcast(count(e, "followed_id", "n_in").join(count(e, "follower_id", "n_out"), "via")
+                       .where(F.col("n_in") * F.col("n_out") > HUB_PATHS).select("via"))
     first = e.select(F.col("follower_id").alias("user_id"), F.col("followed_id").alias("via"))
     second = e.select(F.col("follower_id").alias("via"), F.col("followed_id").alias("suggested_id"))
-    scores = (join_in_blocks(first, second, "via", "user_id", "suggested_id").where(F.col("user_id") != F.col("suggested_id"))
-              .groupBy("user_id", "suggested_id").agg(F.count(F.lit(1)).alias("score")))
-    known = e.select(F.col("follower_id").alias("user_id"), F.col("followed_id").alias("suggested_id"))
-    fresh = scores.join(known, ["user_id", "suggested_id"], "left_anti")
+    near = cut_lineage(join_in_blocks(first.join(hubs, "via", "left_anti"), second.join(hubs, "via", "left_anti"), "via", *pair)
+                       .where(F.col("user_id") != F.col("suggested_id")).groupBy(*pair).agg(F.count(F.lit(1)).alias("score")))
+
+    followers = first.join(hubs, "via", "left_semi").groupBy("user_id").agg(F.sort_array(F.collect_list("via")).alias("hubs"))
+    groups = followers.groupBy("hubs").agg(F.min("user_id").alias("group_id"))
+    members = cut_lineage(followers.join(groups, "hubs").select("user_id", "group_id"))
+    through = join_in_blocks(groups.select("group_id", F.explode("hubs").alias("via")), second.join(hubs, "via", "left_semi"),
+                             "via", "group_id", "suggested_id")
+    best = Window.partitionBy("group_id").orderBy(F.desc("hub_score"), F.asc("suggested_id"))
+    shared = cut_lineage(through.groupBy("group_id", "suggested_id").agg(F.count(F.lit(1)).alias("hub_score"))
+                         .withColumn("pos", F.row_number().over(best)))
+
+    both = near.join(members, "user_id", "left").join(shared.drop("pos"), ["group_id", "suggested_id"], "left").select(
+        *pair, (F.col("score") + F.coalesce("hub_score", F.lit(0))).alias("score"), F.col("hub_score").isNotNull().alias("listed"))
+    both = cut_lineage(both)
+    own = both.where("listed").select(*pair).unionByName(known).groupBy("user_id").agg(F.count(F.lit(1)).alias("x"))
+    lengths = shared.groupBy("group_id").agg(F.max("pos").alias("length"))
+    wanted = members.join(own, "user_id").join(lengths, "group_id").select(
+        "user_id", "group_id", F.explode(F.sequence(F.lit(1), F.least(F.lit(k + 1) + F.col("x"), "length").cast("int"))).alias("pos"))
+    only_hubs = (wanted.join(shared, ["group_id", "pos"]).where(F.col("user_id") != F.col("suggested_id"))
+                 .join(near, pair, "left_anti").select(*pair, F.col("hub_score").alias("score")))
+    fresh = both.drop("listed").unionByName(only_hubs).join(known, pair, "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("suggested_id"))
     return (fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int"), "suggested_id", "score"))

@@ -161,6 +161,14 @@ def test_follow_suggestions_brute_force(spark, seed):
     assert got == want
 
 
+@pytest.mark.parametrize("paths", [0, 3, 30])
+def test_follow_suggestions_through_hubs(spark, monkeypatch, paths):
+    t = tables(spark, make_catalog(3))
+    plain = sorted(map(tuple, graph.follow_suggestions(t).collect()))
+    monkeypatch.setattr(graph, "HUB_PATHS", paths)
+    assert plain and sorted(map(tuple, graph.follow_suggestions(t).collect())) == plain
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_similar_movies_brute_force(spark, seed):
     rows = make_catalog(seed)
