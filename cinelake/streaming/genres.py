@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cinelake.functions.blocks import join_spread
 from cinelake.functions.facts import exact_mean, tenths
 from cinelake.operators.recommend import FAVOURITE_GENRE_CTES, genre_links
 from cinelake.schemas import MAX_RATING
@@ -49,7 +50,7 @@ def stream_favourite_genre(t: Tables, ratings_stream: DataFrame, sink: str, chec
         write_batch(valid.select("user_id", "movie_id"), f"{sink}/pairs", batch_id)
         counted = read_batches(spark, f"{sink}/pairs", PAIRS).where(F.col("batch_id") == batch_id)
         rated = valid.join(counted.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi")
-        delta = (rated.select("user_id", "movie_id", tenths("rating").alias("t")).join(links, "movie_id")
+        delta = (join_spread(rated.select("user_id", "movie_id", tenths("rating").alias("t")), links, "movie_id", "user_id", counted)
                  .groupBy("user_id", "name").agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("sum_tenths")))
         write_batch(delta, f"{sink}/totals", batch_id)
         touched = read_batches(spark, f"{sink}/totals", TOTALS).where(F.col("batch_id") == batch_id).select(

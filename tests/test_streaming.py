@@ -7,7 +7,9 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from cinelake.functions import blocks
 from cinelake.operators import ratings as rating_ops
 from cinelake.operators import recommend
 from cinelake.schemas import SCHEMAS
@@ -109,3 +111,21 @@ def test_stream_favourite_genre_equals_batch(spark, scratch_dir):
     got = genres.current_favourites(spark, sink).collect()
     want = recommend.favourite_genres(t).collect()
     assert_same(got, want)
+
+
+def test_stream_favourite_genre_spreads_popular_movies(spark, scratch_dir, monkeypatch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    tasks = []
+
+    def spread(many, few, key, item, counted):
+        top = counted.groupBy(key).count().orderBy(F.desc("count")).first()[key]
+        joined = blocks.join_spread(many, few, key, item, counted)
+        tasks.append(joined.where(F.col(key) == top).select(F.spark_partition_id()).distinct().count())
+        return joined
+
+    monkeypatch.setattr(blocks, "SPREAD_ROWS", 10)
+    monkeypatch.setattr(genres, "join_spread", spread)
+    jobs.stream_favourite_genre(spark, data_dir("sf0.001"), f"{scratch_dir}/out")
+    got = genres.current_favourites(spark, f"{scratch_dir}/out").collect()
+    assert sorted(got) == sorted(recommend.favourite_genres(t).collect())
+    assert max(tasks) > 1
